@@ -94,6 +94,18 @@ class TableStore:
         marks = {r.value for r in rows if r.kind == "mark"}
         return version, tables, marks
 
+    def segments(self, name: str) -> list[str]:
+        """Every committed segment folder of append-only table ``name``, oldest first."""
+        rows = sorted((r.version, r.value) for r in self._log() if r.kind == "segment" and r.name == name)
+        return [value for _, value in rows]
+
+    def read_segments(self, name: str, schema: T.StructType) -> DataFrame:
+        """All committed segments of ``name`` as one DataFrame (empty when none)."""
+        paths = self.segments(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def marks(self) -> set[str]:
         return self.state()[2]
 
@@ -111,12 +123,19 @@ class TableStore:
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
         return write_table(df, path, partition_by, cluster_by)
 
+    def write_segment(self, name: str, df: DataFrame) -> str:
+        """Write new rows of append-only table ``name``; visible once committed."""
+        path = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
     def commit(self, tables: dict[str, str], marks: Iterable[str] = (),
-               keep_others: bool = True) -> int:
-        """Publish ``tables`` (name -> folder) and ``marks`` as the next version."""
+               segments: dict[str, str] | None = None, keep_others: bool = True) -> int:
+        """Publish ``tables`` (name -> folder), new ``segments`` and ``marks`` as the next version."""
         version, current, _ = self.state()
         published = {**current, **tables} if keep_others else dict(tables)
         rows = [(version + 1, "table", n, p) for n, p in sorted(published.items())]
+        rows += [(version + 1, "segment", n, p) for n, p in sorted((segments or {}).items())]
         rows += [(version + 1, "mark", None, m) for m in sorted(set(marks))]
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("errorifexists").parquet(f"{self.log_path}/commit-{version + 1:012d}"))
