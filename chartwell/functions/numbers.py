@@ -39,9 +39,16 @@ def _integer_part(c: Column) -> Column:
     return F.substring_index(c, ".", 1).try_cast("long")
 
 
-def staged_whole(c: Column | str) -> Column:
-    """Warehouse reading of a whole number (reviews, price)."""
-    t = trim_text(c)
+def _text(c: Column | str, trimmed: bool) -> Column:
+    return col_of(c) if trimmed else trim_text(c)
+
+
+def staged_whole(c: Column | str, trimmed: bool = False) -> Column:
+    """Warehouse reading of a whole number (reviews, price).
+
+    ``trimmed=True`` says the text is already trimmed, so it is not trimmed again.
+    """
+    t = _text(c, trimmed)
     return F.when(t.rlike(UNSIGNED_WHOLE), _integer_part(t))
 
 
@@ -49,21 +56,21 @@ def in_year_range(v: Column) -> Column:
     return v.between(YEAR_MIN, YEAR_MAX)
 
 
-def staged_year(c: Column | str) -> Column:
+def staged_year(c: Column | str, trimmed: bool = False) -> Column:
     """Warehouse reading of a list year: a staged whole number in 1-9999."""
-    v = staged_whole(c)
+    v = staged_whole(c, trimmed)
     return F.when(in_year_range(v), v)
 
 
-def decimal_value(c: Column | str) -> Column:
+def decimal_value(c: Column | str, trimmed: bool = False) -> Column:
     """Double value of trimmed text that is an optionally signed decimal number."""
-    t = trim_text(c)
+    t = _text(c, trimmed)
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 
 
-def lenient_year(c: Column | str) -> Column:
+def lenient_year(c: Column | str, trimmed: bool = False) -> Column:
     """Report reading of a year: a signed decimal number with a whole value."""
-    t = trim_text(c)
+    t = _text(c, trimmed)
     return F.when(t.rlike(WHOLE_DECIMAL), _integer_part(F.regexp_replace(t, r"^\+", "")))
 
 

@@ -26,8 +26,15 @@ def col_of(c: Column | str) -> Column:
 
 
 def trim_text(c: Column | str) -> Column:
-    """Remove outer Unicode white space, keeping case and inner spacing."""
-    return F.btrim(col_of(c), F.lit(WHITESPACE))
+    """Remove outer Unicode white space, keeping case and inner spacing.
+
+    Most values need no trimming, so the set-based trim only runs when the
+    first or last character is white space; the check is two one-character
+    lookups in a hash set, cheaper than scanning every value.
+    """
+    c = col_of(c)
+    padded = F.substring(c, 1, 1).isin(*WHITESPACE) | F.substring(c, -1, 1).isin(*WHITESPACE)
+    return F.when(padded, F.btrim(c, F.lit(WHITESPACE))).otherwise(c)
 
 
 def strip_bom(c: Column | str) -> Column:

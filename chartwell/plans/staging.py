@@ -22,7 +22,20 @@ from chartwell.functions import (
     trim_text,
     year_start_date,
 )
-from chartwell.schemas import UNKNOWN
+from chartwell.schemas import BOOK_TEXT_FIELDS, UNKNOWN
+
+
+def trimmed_fields(entries: DataFrame, *fields: str) -> DataFrame:
+    """Trim each named text field once; later steps parse the trimmed text.
+
+    Trimming in its own projection keeps the optimizer from repeating the
+    trim inside every expression that parses the same field.
+    """
+    return entries.select(*[trim_text(f).alias(f) for f in fields])
+
+
+def _staged_rows(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("name").isNotNull() & F.col("author").isNotNull())
 
 
 def stg_bestsellers(entries: DataFrame) -> DataFrame:
@@ -32,42 +45,36 @@ def stg_bestsellers(entries: DataFrame) -> DataFrame:
     years are whole numbers in 1-9999 and ``year_partition_date`` is 1 January
     of the year.
     """
-    year = staged_year("year")
-    return (entries
-            .where(F.col("name").isNotNull() & F.col("author").isNotNull())
-            .select(
-                trim_text("name").alias("name"),
-                trim_text("author").alias("author"),
-                trim_text("genre").alias("genre"),
-                year.alias("year"),
-                year_start_date(year).alias("year_partition_date"),
-                staged_whole("reviews").alias("reviews"),
-                staged_whole("price").alias("price"),
-                decimal_value("user_rating").alias("user_rating"),
-            ))
+    text = trimmed_fields(_staged_rows(entries), *BOOK_TEXT_FIELDS)
+    typed = text.select(
+        "name", "author", "genre",
+        staged_year("year", trimmed=True).alias("year"),
+        staged_whole("reviews", trimmed=True).alias("reviews"),
+        staged_whole("price", trimmed=True).alias("price"),
+        decimal_value("user_rating", trimmed=True).alias("user_rating"),
+    )
+    return typed.select("name", "author", "genre", "year",
+                        year_start_date("year").alias("year_partition_date"),
+                        "reviews", "price", "user_rating")
 
 
 def staged_core(entries: DataFrame, *extra: str) -> DataFrame:
-    """The staged columns most facts read (author, name, genre, year), plus extras."""
-    return (entries
-            .where(F.col("name").isNotNull() & F.col("author").isNotNull())
-            .select(trim_text("author").alias("author"),
-                    trim_text("name").alias("name"),
-                    trim_text("genre").alias("genre"),
-                    staged_year("year").alias("year"),
-                    *extra))
+    """The staged columns most facts read (author, name, genre, year), plus raw ``extra`` fields."""
+    rows = _staged_rows(entries).select(
+        *[trim_text(f).alias(f) for f in ("author", "name", "genre", "year")], *extra)
+    return rows.select("author", "name", "genre", staged_year("year", trimmed=True).alias("year"), *extra)
 
 
 def clean_books(entries: DataFrame) -> DataFrame:
     """Report-side cleaning: every row kept, text trimmed, numbers read leniently."""
-    return entries.select(
-        trim_text("name").alias("name"),
-        trim_text("author").alias("author"),
-        decimal_value("user_rating").alias("user_rating"),
-        decimal_value("reviews").alias("reviews"),
-        decimal_value("price").alias("price"),
-        lenient_year("year").alias("year"),
-        trim_text("genre").alias("genre"),
+    text = trimmed_fields(entries, *BOOK_TEXT_FIELDS)
+    return text.select(
+        "name", "author",
+        decimal_value("user_rating", trimmed=True).alias("user_rating"),
+        decimal_value("reviews", trimmed=True).alias("reviews"),
+        decimal_value("price", trimmed=True).alias("price"),
+        lenient_year("year", trimmed=True).alias("year"),
+        "genre",
     )
 
 

@@ -22,15 +22,18 @@ from pyspark.sql.utils import AnalysisException
 def clustered(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
     """Co-locate rows by partition and clustering keys, sorted within each file.
 
-    Rows are range-partitioned on the keys followed by the remaining columns,
-    so one very common key (a best-selling author) is split across several
-    tasks instead of landing in one; files still come out ordered by the keys.
+    Rows are rebalanced on the partition columns and the leading clustering
+    key: adaptive execution hashes them there and splits any partition that
+    grows past its advisory size, so one very common key (a best-selling
+    author, a dominant genre) is written by several tasks rather than one.
+    Each task then sorts its rows by all keys. Unlike a range partitioning,
+    this needs no extra sampling pass over the input.
     """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    rest = [c for c in df.columns if c not in keys]
-    return df.repartitionByRange(*keys, *rest).sortWithinPartitions(*keys, *rest)
+    spread_keys = [*partition_by, *cluster_by[:1]]
+    return df.hint("rebalance", *spread_keys).sortWithinPartitions(*keys)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),

@@ -34,8 +34,12 @@ from chartwell.sources.tables import TableStore
 RESULT = "result"
 
 
-def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 8) -> DataFrame:
-    """Landed book lines as a stream over the raw zone, oldest files first."""
+def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Landed book lines as a stream over the raw zone, oldest files first.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so catching up after a
+    long stop proceeds in steps of bounded size.
+    """
     return (spark.readStream.schema(CHART_ENTRIES)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(raw_zone.source_path(raw_root, BOOK_SOURCE)))
