@@ -26,7 +26,7 @@ def one(spark, expr, value, dtype="string"):
 
 @pytest.mark.parametrize("text,expected", [
     ("\t Ada Vale ", "Ada Vale"),
-    (" Ada  Vale　", "Ada  Vale"),
+    ("\xa0 Ada  Vale\u3000", "Ada  Vale"),
     ("  ", ""),
     ("Ada", "Ada"),
     (None, None),
