@@ -17,20 +17,14 @@ def dedupe_last_wins(df: DataFrame, key: str, value: str, order: Sequence[str])
     return df.groupBy(key).agg(F.max_by(F.col(value), F.struct(*order)).alias(value))
 
 
-def attach_total(df: DataFrame, measure: str, name: str, source: DataFrame | None = None,
-                 source_measure: Column | None = None) -> DataFrame:
-    """Add the grand total of ``measure`` (or of ``source_measure`` over ``source``) to every row.
+def attach_total(df: DataFrame, measure: str, name: str) -> DataFrame:
+    """Add the grand total of ``measure`` to every row.
 
-    The total is a one-row aggregate joined on a constant key, so it is
-    broadcast with a size bound of one row instead of pulling every row into
-    a single-partition window.
+    The total is a scalar subquery: one aggregate computed once and inlined as
+    a value, instead of a single-partition window over every row.
     """
-    src = df if source is None else source
-    expr = F.sum(measure) if source_measure is None else source_measure
-    total = src.agg(expr.alias(name)).withColumn("__k", F.lit(1))
-    return (df.withColumn("__k", F.lit(1))
-            .join(F.broadcast(total), "__k")
-            .drop("__k"))
+    total = df.agg(F.sum(measure)).scalar()
+    return df.withColumn(name, total)
 
 
 def check_rows(spark_df: DataFrame, check: str, targets: Sequence[tuple[str, Column]]) -> DataFrame:

@@ -38,13 +38,11 @@ def approx_top_authors(staged: DataFrame, share: float = 0.01) -> DataFrame:
     Per-author counts are combined inside each task before the shuffle, so the
     network carries at most one partial count per author and task; the counts
     reported are therefore exact, well within the estimate's tolerance. The
-    total comes from a one-row aggregate joined on a constant key.
+    total is a scalar subquery.
     """
     counts = staged.groupBy("author").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = staged.agg(F.count(F.lit(1)).alias("__total")).withColumn("__k", F.lit(1))
-    return (counts.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k")
-            .where(F.col("approx_rows") >= F.lit(share) * F.col("__total"))
-            .select("author", "approx_rows"))
+    total = staged.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("approx_rows") >= F.lit(share) * total).select("author", "approx_rows")
 
 
 def approx_distinct_titles_by_year(staged: DataFrame) -> DataFrame:

@@ -158,9 +158,9 @@ def dominant_genre_by_year(books: DataFrame, years: Years = None) -> DataFrame:
 def overview_kpis(books: DataFrame, lookup: DataFrame, years: Years = None) -> DataFrame:
     """One row: rows, distinct authors, leading nationality and leading genre.
 
-    All four figures come from one aggregate of rows per (author, genre), so
-    the books are scanned and shuffled once. With no rows the result is
-    ``0, 0, null, null``.
+    All four figures come from one aggregate of rows per (author, genre). The
+    two leaders are scalar subqueries over at most one row each. With no rows
+    the result is ``0, 0, null, null``.
     """
     pairs = in_years(books, years).groupBy("author", "genre").agg(F.count(F.lit(1)).alias("rows"))
     summary = pairs.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("dataset_rows"),
@@ -171,11 +171,10 @@ def overview_kpis(books: DataFrame, lookup: DataFrame, years: Years = None) -> D
     lead_nat = leader(nat_rows, nationality_order()).select(F.col("nationality").alias("leading_nationality"))
     genre_rows = pairs.groupBy("genre").agg(F.sum("rows").alias("bestseller_rows"))
     lead_genre = leader(genre_rows, genre_order()).select(F.col("genre").alias("leading_genre"))
-    one = F.lit(1).alias("__k")
-    return (summary.select("*", one)
-            .join(lead_nat.select("*", one), "__k", "left")
-            .join(lead_genre.select("*", one), "__k", "left")
-            .select("dataset_rows", "distinct_authors", "leading_nationality", "leading_genre"))
+    return summary.select(
+        "dataset_rows", "distinct_authors",
+        lead_nat.scalar().alias("leading_nationality"),
+        lead_genre.scalar().alias("leading_genre"))
 
 
 def year_bounds(books: DataFrame) -> DataFrame:

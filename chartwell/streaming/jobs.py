@@ -34,7 +34,7 @@ from chartwell.sources.tables import TableStore
 RESULT = "result"
 
 
-def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 64) -> DataFrame:
+def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed book lines as a stream over the raw zone, oldest files first.
 
     ``max_files_per_trigger`` bounds each micro-batch, so catching up after a
