@@ -16,11 +16,16 @@ def _flagged_books(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    landed.landed_files(spark, tables_dir))
 
 
-def load_books_typed(spark: SparkSession, tables_dir: str, reject_dir: str | None = None) -> DataFrame:
-    """Conforming book lines with declared types; the rest are written aside with a reason."""
-    flagged = _flagged_books(spark, tables_dir)
-    write_table(quality.rejected_lines(flagged), reject_dir or fresh_dir(spark, "rejected_book_lines"))
-    return quality.typed_books(flagged)
+def load_books_typed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Conforming book lines with declared types; the rest are written aside with a reason.
+
+    Both sides come from one pass: the strict load is written once under
+    ``out_dir`` (split by outcome) and the accepted side is returned from it.
+    """
+    path = out_dir or fresh_dir(spark, "strict_book_load")
+    quality.write_strict_load(_flagged_books(spark, tables_dir), path)
+    accepted, _ = quality.read_strict_load(spark, path)
+    return accepted
 
 
 def rejected_book_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,10 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartwell.functions import fits_decimal, fits_integer, fits_year, normalize_header, strip_bom
 from chartwell.operators.aggregate import check_rows
-from chartwell.schemas import BOOK_HEADER, BOOK_HEADER_NORMALIZED, BOOK_SOURCE, LOOKUP_HEADER, LOOKUP_SOURCE
+from chartwell.schemas import (
+    BOOK_HEADER,
+    BOOK_HEADER_NORMALIZED,
+    BOOK_SOURCE,
+    BOOK_TEXT_FIELDS,
+    LOOKUP_HEADER,
+    LOOKUP_SOURCE,
+)
 
 REJECT_REASONS = ["header", "user_rating", "reviews", "price", "year"]
 
@@ -73,6 +81,35 @@ def rejected_lines(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
 
 
+LOAD_OUTCOME = "outcome"
+
+
+def write_strict_load(flagged: DataFrame, path: str) -> None:
+    """Write every flagged line once, split into ``outcome=accepted`` and ``outcome=rejected``.
+
+    One pass over the landed lines produces both the typed load and the
+    quarantine; each side is then read back with partition pruning. Field text
+    is stored unchanged, so rejected lines keep what was landed.
+    """
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias(LOAD_OUTCOME)
+    stored = flagged.select("source_file", "line_no", "load_id", "reason", *BOOK_TEXT_FIELDS, outcome)
+    (stored.write.mode("errorifexists").partitionBy(LOAD_OUTCOME).parquet(path))
+
+
+def read_strict_load(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """The typed accepted lines and the rejected lines of a written strict load."""
+    schema = T.StructType([
+        T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()),
+        T.StructField("load_id", T.StringType()), T.StructField("reason", T.StringType()),
+        *[T.StructField(f, T.StringType()) for f in BOOK_TEXT_FIELDS],
+        T.StructField(LOAD_OUTCOME, T.StringType()),
+    ])
+    stored = spark.read.schema(schema).parquet(path)
+    accepted = stored.where(F.col(LOAD_OUTCOME) == "accepted")
+    rejected = stored.where(F.col(LOAD_OUTCOME) == "rejected")
+    return typed_books(accepted), rejected_lines(rejected)
+
+
 def flag_lookup_lines(origins: DataFrame, files: DataFrame) -> DataFrame:
     """Lookup lines with ``header_ok`` from their file's header."""
     headers = file_header_ok(files, LOOKUP_SOURCE, LOOKUP_HEADER)
