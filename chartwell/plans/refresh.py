@@ -148,3 +148,27 @@ def build_report_metrics(spark: SparkSession, entries: DataFrame, origins: DataF
     schema = T.StructType([T.StructField("frame", T.StringType()), T.StructField("row_count", T.LongType())])
     rows = [(n, row_count(spark, written[n], frames[n].schema)) for n in REPORT_FRAMES]
     return spark.createDataFrame(rows, schema)
+
+
+FACT_TABLES = ["fct_author_appearances", "fct_nationality_distribution", "fct_genre_overall", "fct_genre_by_year"]
+
+OUTPUT_CHECK_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("exists", T.BooleanType()),
+    T.StructField("row_count", T.LongType()),
+    T.StructField("passed", T.BooleanType()),
+])
+
+
+def check_outputs(spark: SparkSession, store: TableStore, tables=FACT_TABLES) -> DataFrame:
+    """After a refresh: does each published table exist, and does it hold rows?
+
+    Row counts come from the Parquet footers of the current versions.
+    """
+    current = store.state()[1]
+    rows = []
+    for name in tables:
+        path = current.get(name)
+        n = row_count(spark, path) if path else None
+        rows.append((name, path is not None, n, bool(n)))
+    return spark.createDataFrame(rows, OUTPUT_CHECK_SCHEMA)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwell.functions import percent
+from chartwell.functions import percent, year_start_date
 from chartwell.operators.aggregate import attach_total
 from chartwell.operators.ranking import leader, number_rows, rank_in_group, top_n, top_per_group
 from chartwell.plans.warehouse import genre_year_counts
@@ -32,10 +32,19 @@ def genre_order() -> list:
 
 
 def in_years(books: DataFrame, years: Years) -> DataFrame:
+    """Rows whose year lies in the inclusive range (all rows when ``years`` is None).
+
+    On a stored staging table the same range is also put on the year
+    partition date, so the scan skips every partition outside it.
+    """
     if years is None:
         return books
     lo, hi = years
-    return books.where(F.col("year").between(lo, hi))
+    cond = F.col("year").between(lo, hi)
+    if "year_partition_date" in books.columns:
+        cond = cond & F.col("year_partition_date").between(
+            year_start_date(F.lit(lo)), year_start_date(F.lit(hi)))
+    return books.where(cond)
 
 
 def with_nationality(df: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -60,6 +60,27 @@ def test_refresh_builds_every_table_and_reruns_the_same(spark, scratch):
     assert rows(store.read("fct_genre_by_year")) == first
 
 
+def test_output_check_after_a_refresh(spark, scratch):
+    store = TableStore(spark, scratch)
+    assert {r.table_name: r.exists for r in refresh.check_outputs(spark, store).collect()} == {
+        t: False for t in refresh.FACT_TABLES}
+    refresh.refresh_warehouse(spark, golden.entries(spark), golden.origins(spark), files_frame(spark), store)
+    got = {r.table_name: (r.exists, r.row_count, r.passed) for r in refresh.check_outputs(spark, store).collect()}
+    assert got == {"fct_author_appearances": (True, 7, True), "fct_nationality_distribution": (True, 3, True),
+                   "fct_genre_overall": (True, 2, True), "fct_genre_by_year": (True, 6, True)}
+
+
+def test_year_range_prunes_stored_partitions(spark, scratch):
+    from chartwell.plans import reports
+    store = TableStore(spark, scratch)
+    refresh.refresh_warehouse(spark, golden.entries(spark), golden.origins(spark), files_frame(spark), store)
+    stored = store.read("stg_bestsellers")
+    ranged = reports.in_years(stored, (2010, 2010))
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_partition_date" in plan
+    assert ranged.count() == 4
+
+
 def test_refresh_without_a_year_leaves_no_partition(spark, scratch):
     store = TableStore(spark, scratch)
     f, o = files_frame(spark), golden.origins(spark)
