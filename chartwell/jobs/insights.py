@@ -67,6 +67,11 @@ def author_variant_candidates(spark: SparkSession, tables_dir: str) -> DataFrame
     return insights.author_variant_candidates(_staged(spark, tables_dir))
 
 
+def lookup_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each list year's appearances whose author the lookup covers."""
+    return insights.lookup_coverage_by_year(_staged(spark, tables_dir), _lookup(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing batch, rows older than years earlier batches reached."""
     return landing.late_arrivals(landed.chart_entries(spark, tables_dir))
@@ -243,3 +248,12 @@ SOURCE_MANIFEST_SQL = """SELECT coalesce(p.file_name, f.file_name) AS file_name,
        CASE WHEN p.file_name IS NOT NULL THEN p.load_id ELSE f.load_id END AS load_id,
        p.file_name IS NOT NULL AS planned, f.file_name IS NOT NULL AS present
 FROM load_plan p FULL OUTER JOIN landed_files f ON f.file_name = p.file_name"""
+
+LOOKUP_COVERAGE_BY_YEAR_SQL = f"""WITH {STAGED_CTE},
+known AS (SELECT DISTINCT author FROM author_origins WHERE author IS NOT NULL),
+per AS (
+    SELECT s.year, count(*) AS n, count(k.author) AS matched
+    FROM staged s LEFT JOIN known k ON k.author = s.author
+    WHERE s.year IS NOT NULL GROUP BY s.year
+)
+SELECT year, n AS bestseller_rows, matched AS matched_rows, {percent_sql('matched', 'n')} AS coverage_pct FROM per"""

@@ -160,3 +160,20 @@ def author_variant_candidates(staged: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("author")).alias("authors"),
         F.count(F.lit(1)).alias("n_authors"))
     return grouped.where(F.col("n_authors") >= 2)
+
+
+def lookup_coverage_by_year(staged: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per list year: staged rows, rows whose author has a lookup line, and that share.
+
+    Shows whether the nationality enrichment keeps up as new authors chart.
+    Authors are matched exactly as the warehouse joins them (keys untrimmed);
+    each author is flagged once, so repeated lookup keys do not inflate it.
+    """
+    known = lookup.select("author").distinct().withColumn("__known", F.lit(True))
+    per_author = _with_year(staged).groupBy("year", "author").agg(F.count(F.lit(1)).alias("n"))
+    flagged = per_author.join(known, "author", "left")
+    per_year = flagged.groupBy("year").agg(
+        F.sum("n").cast("long").alias("bestseller_rows"),
+        F.sum(F.when(F.col("__known"), F.col("n")).otherwise(0)).cast("long").alias("matched_rows"))
+    return per_year.select("year", "bestseller_rows", "matched_rows",
+                           percent("matched_rows", "bestseller_rows").alias("coverage_pct"))

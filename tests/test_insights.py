@@ -27,6 +27,8 @@ CASES = [
      ["year", "genre", "pct_of_year", "previous_pct", "change_pct"]),
     (jobs.author_variant_candidates, jobs.AUTHOR_VARIANT_CANDIDATES_SQL,
      ["variant_key", "authors", "n_authors"]),
+    (jobs.lookup_coverage_by_year, jobs.LOOKUP_COVERAGE_BY_YEAR_SQL,
+     ["year", "bestseller_rows", "matched_rows", "coverage_pct"]),
     (jobs.late_arrivals, jobs.LATE_ARRIVALS_SQL, ["load_id", "rows", "late_rows", "high_mark"]),
     (jobs.duplicate_lines, jobs.DUPLICATE_LINES_SQL, ["source_file", "line_no", "copies"]),
     (jobs.load_batch_summary, jobs.LOAD_BATCH_SUMMARY_SQL,
