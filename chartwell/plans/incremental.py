@@ -67,6 +67,11 @@ def merge_rows(store: TableStore, staged: DataFrame, marks: Iterable[str]) -> bo
     return True
 
 
+def compact_titles(store: TableStore) -> None:
+    """Fold the appended (author, title) segments into one, keeping every pair once."""
+    store.compact_segments(TITLES, store.read_segments(TITLES, TITLE_PAIRS).distinct())
+
+
 def pending_batches(entries: DataFrame, store: TableStore) -> list[str]:
     """Landing batches present in ``entries`` and not yet merged, ascending.
 

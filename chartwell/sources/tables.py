@@ -98,10 +98,31 @@ class TableStore:
         return version, tables, marks
 
     def segments(self, name: str) -> list[str]:
-        """Every committed segment folder of append-only table ``name``, oldest first."""
-        rows = sorted((r.version, r.value) for r in self._log() if r.kind == "segment" and r.name == name)
+        """Committed segment folders of append-only table ``name``, oldest first.
+
+        Segments committed before the latest compaction of ``name`` are left out.
+        """
+        log = self._log()
+        since = max((r.version for r in log if r.kind == "reset" and r.name == name), default=0)
+        rows = sorted((r.version, r.value) for r in log
+                      if r.kind == "segment" and r.name == name and r.version >= since)
         return [value for _, value in rows]
 
+    def compact_segments(self, name: str, df: DataFrame) -> str:
+        """Replace every segment of ``name`` by one segment holding ``df``.
+
+        ``df`` is usually built from ``read_segments(name)`` (for example the
+        latest row per key); the old segments stay on storage but are no
+        longer read once the compaction is committed.
+        """
+        path = self.write_segment(name, df)
+        version, current, _ = self.state()
+        rows = [(version + 1, "table", n, p) for n, p in sorted(current.items())]
+        rows += [(version + 1, "reset", name, None), (version + 1, "segment", name, path)]
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self.log_path}/commit-{version + 1:012d}"))
+        return path
+
     def read_segments(self, name: str, schema: T.StructType) -> DataFrame:
         """All committed segments of ``name`` as one DataFrame (empty when none)."""
         paths = self.segments(name)

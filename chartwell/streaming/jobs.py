@@ -9,7 +9,8 @@ id, and a batch id already committed is skipped when Spark replays it after a
 failure, so each row counts exactly once.
 
 Aggregations Spark keeps in its state store (counts, minimum landing time)
-run in update mode and upsert the changed keys. Distinct titles per author are
+run in update mode; each micro-batch appends its changed keys to a change
+log and the result is the latest row per key. Distinct titles per author are
 not a streaming aggregate, so that job merges each micro-batch into stored
 facts (``plans.incremental``).
 """
@@ -20,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chartwell.functions import fits_decimal, fits_integer, fits_year, trim_text
 from chartwell.jobs.reference_sql import STAGED_CTE, trim_sql
@@ -31,9 +33,6 @@ from chartwell.session import fresh_dir
 from chartwell.sources import landed, raw_zone
 from chartwell.sources.tables import TableStore
 
-RESULT = "result"
-
-
 def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed book lines as a stream over the raw zone, oldest files first.
 
@@ -45,39 +44,48 @@ def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int =
             .parquet(raw_zone.source_path(raw_root, BOOK_SOURCE)))
 
 
-def upsert_sink(store: TableStore, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink replacing the rows of ``keys`` present in each micro-batch.
+CHANGES = "changes"
+BATCH = "__batch"
 
-    Keys compare null-safely (a null genre is a key). The stored result is
-    rewritten as a new version and published with the batch id as its mark.
+
+def upsert_sink(store: TableStore, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that records each micro-batch's updated rows.
+
+    In update mode every micro-batch carries the new values of the keys it
+    changed. The sink appends them, tagged with the batch id, as one segment
+    of a change log and commits segment and batch mark together, so a batch
+    replayed after a failure is skipped and the cost of a batch grows with
+    its changes, not with the whole result. ``current_result`` reads the
+    latest row of each key.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         mark = f"batch={batch_id}"
         if mark in store.marks():
             return
-        # Materialise the micro-batch once: the stateful plan behind it must
-        # not run twice, and the merge below reads it twice.
-        updates_path = store.write_segment("updates", batch)
-        updates = store.spark.read.schema(batch.schema).parquet(updates_path)
-        current = store.read(RESULT, batch.schema)
-        if current is None:
-            merged = updates
-        else:
-            cond = None
-            for k in keys:
-                c = current[k].eqNullSafe(updates[k])
-                cond = c if cond is None else cond & c
-            merged = current.join(updates, cond, "left_anti").unionByName(updates)
-        store.commit({RESULT: store.write(RESULT, merged, cluster_by=list(keys))}, marks=[mark])
+        path = store.write_segment(CHANGES, batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
+        store.commit({}, marks=[mark], segments={CHANGES: path})
     return sink
 
 
-def _result(store: TableStore, updates: DataFrame) -> DataFrame:
-    """The stored result in the columns of ``updates`` (empty before any batch)."""
-    current = store.read(RESULT, updates.schema)
-    if current is None:
-        return store.spark.createDataFrame([], updates.schema)
-    return current.select(*updates.columns)
+def current_result(store: TableStore, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest recorded row of every key (keys compare null-safely as group keys)."""
+    schema = T.StructType([*updates.schema.fields, T.StructField(BATCH, T.LongType())])
+    changes = store.read_segments(CHANGES, schema)
+    values = [c for c in updates.columns if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values]).select(*updates.columns)
+
+
+def compact_changes(store: TableStore, updates: DataFrame, keys: Sequence[str]) -> None:
+    """Fold the change log into one segment holding the latest row per key.
+
+    Run between stream runs (or from a scheduled job) to keep the number of
+    segments a read has to open small.
+    """
+    latest = current_result(store, updates, keys)
+    tag = store.read_segments(CHANGES, T.StructType([*updates.schema.fields, T.StructField(BATCH, T.LongType())]))
+    last = tag.agg(F.max(BATCH)).scalar()
+    store.compact_segments(CHANGES, latest.withColumn(BATCH, last))
 
 
 def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -99,7 +107,7 @@ def keep_genre_by_year(spark: SparkSession, raw_root: str, store_root: str) -> D
     store = TableStore(spark, store_root)
     run_stream(genre_by_year_updates(book_stream(spark, raw_root)), upsert_sink(store, ["year", "genre"]),
                f"{store_root}/_checkpoint")
-    return _result(store, genre_by_year_updates(book_stream(spark, raw_root)))
+    return current_result(store, genre_by_year_updates(book_stream(spark, raw_root)), ["year", "genre"])
 
 
 def keep_author_appearances(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
@@ -131,7 +139,7 @@ def keep_missing_authors(spark: SparkSession, raw_root: str, origins: DataFrame,
     store = TableStore(spark, store_root)
     run_stream(missing_author_updates(book_stream(spark, raw_root), origins),
                upsert_sink(store, ["author"]), f"{store_root}/_checkpoint")
-    return _result(store, missing_author_updates(book_stream(spark, raw_root), origins))
+    return current_result(store, missing_author_updates(book_stream(spark, raw_root), origins), ["author"])
 
 
 def load_monitor_updates(books: DataFrame, files: DataFrame) -> DataFrame:
@@ -148,7 +156,7 @@ def keep_load_monitor(spark: SparkSession, raw_root: str, files: DataFrame, stor
     store = TableStore(spark, store_root)
     run_stream(load_monitor_updates(book_stream(spark, raw_root), files),
                upsert_sink(store, ["load_id"]), f"{store_root}/_checkpoint")
-    return _result(store, load_monitor_updates(book_stream(spark, raw_root), files))
+    return current_result(store, load_monitor_updates(book_stream(spark, raw_root), files), ["load_id"])
 
 
 def _landed(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:

@@ -135,6 +135,7 @@ def test_incremental_merge_resumes_without_double_counting(spark, scratch):
     assert incremental.merge_pending_batches(entries, _core, store, max_batches=2) == ["2025-01-01", "2025-01-02"]
     # A merge that stopped before its commit leaves nothing behind that counts.
     store.write(incremental.FACTS, spark.range(1))
+    incremental.compact_titles(store)
     assert incremental.merge_pending_batches(entries, _core, store) == ["2025-01-03", "2025-01-04"]
     assert incremental.merge_pending_batches(entries, _core, store) == []
     full = warehouse.fct_author_appearances(staging.stg_bestsellers(entries))
@@ -161,12 +162,17 @@ def test_stream_restart_counts_each_row_once(spark, scratch):
 def test_upsert_sink_skips_a_replayed_batch(spark, scratch):
     store = TableStore(spark, scratch)
     sink = streaming.upsert_sink(store, ["k"])
-    batch = spark.createDataFrame([("a", 1), (None, 2)], "k string, n long")
-    sink(batch, 0)
+    sink(spark.createDataFrame([("a", 1), (None, 2)], "k string, n long"), 0)
     sink(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     sink(spark.createDataFrame([("a", 99)], "k string, n long"), 1)
-    got = {r.k: r.n for r in store.read(streaming.RESULT).collect()}
+    template = spark.createDataFrame([], "k string, n long")
+    got = {r.k: r.n for r in streaming.current_result(store, template, ["k"]).collect()}
     assert got == {"a": 5, None: 2}
+    streaming.compact_changes(store, template, ["k"])
+    assert len(store.segments(streaming.CHANGES)) == 1
+    sink(spark.createDataFrame([(None, 7)], "k string, n long"), 2)
+    got = {r.k: r.n for r in streaming.current_result(store, template, ["k"]).collect()}
+    assert got == {"a": 5, None: 7}
 
 
 BOOK_CSV = (
