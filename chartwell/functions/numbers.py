@@ -43,13 +43,22 @@ def _text(c: Column | str, trimmed: bool) -> Column:
     return col_of(c) if trimmed else trim_text(c)
 
 
+def _is_digit(c: Column) -> Column:
+    return c.between("0", "9")
+
+
 def staged_whole(c: Column | str, trimmed: bool = False) -> Column:
     """Warehouse reading of a whole number (reviews, price).
 
+    Most values are plain digits: when the text starts and ends with a digit,
+    an integral cast decides alone (it rejects signs, inner characters and a
+    decimal point). Only the rest, such as '2019.0', go through the pattern.
     ``trimmed=True`` says the text is already trimmed, so it is not trimmed again.
     """
     t = _text(c, trimmed)
-    return F.when(t.rlike(UNSIGNED_WHOLE), _integer_part(t))
+    plain = _is_digit(F.substring(t, 1, 1)) & _is_digit(F.substring(t, -1, 1))
+    return (F.when(plain & t.try_cast("long").isNotNull(), t.try_cast("long"))
+            .when(t.contains(".") & t.rlike(UNSIGNED_WHOLE), _integer_part(t)))
 
 
 def in_year_range(v: Column) -> Column:
