@@ -31,8 +31,12 @@ UNSIGNED_WHOLE = r"^[0-9]+(\.0*)?$"
 SIGNED_INTEGER = r"^[+-]?[0-9]+$"
 # A plain run of digits.
 DIGITS = r"^[0-9]+$"
-
-YEAR_MIN, YEAR_MAX = 1, 9999
+# A staged year: digits with a value in 1-9999, optionally followed by '.' and zeros.
+STAGED_YEAR = r"^0*[1-9][0-9]{0,3}(\.0*)?$"
+# A strict year: digits with a value in 1-9999 (leading zeros allowed).
+STRICT_YEAR = r"^0*[1-9][0-9]{0,3}$"
+# A strict year that may carry a sign; negative values are never in range.
+STRICT_SIGNED_YEAR = r"^\+?0*[1-9][0-9]{0,3}$"
 
 
 def _integer_part(c: Column) -> Column:
@@ -52,14 +56,15 @@ def staged_whole(c: Column | str, trimmed: bool = False) -> Column:
     return F.when(t.rlike(UNSIGNED_WHOLE), _integer_part(t))
 
 
-def in_year_range(v: Column) -> Column:
-    return v.between(YEAR_MIN, YEAR_MAX)
-
-
 def staged_year(c: Column | str, trimmed: bool = False) -> Column:
-    """Warehouse reading of a list year: a staged whole number in 1-9999."""
-    v = staged_whole(c, trimmed)
-    return F.when(in_year_range(v), v)
+    """Warehouse reading of a list year: a staged whole number in 1-9999.
+
+    The range is part of the pattern, so the expression holds one pattern
+    test and one cast; a small expression keeps whole-stage code generation
+    compact when filters repeat it.
+    """
+    t = _text(c, trimmed)
+    return F.when(t.rlike(STAGED_YEAR), _integer_part(t))
 
 
 def decimal_value(c: Column | str, trimmed: bool = False) -> Column:
@@ -89,5 +94,4 @@ def fits_integer(c: Column | str) -> Column:
 def fits_year(c: Column | str, signed: bool = False) -> Column:
     """Strict check: null, or untrimmed digits whose value lies in 1-9999."""
     c = col_of(c)
-    pattern = SIGNED_INTEGER if signed else DIGITS
-    return c.isNull() | (c.rlike(pattern) & F.coalesce(in_year_range(c.try_cast("long")), F.lit(False)))
+    return c.isNull() | c.rlike(STRICT_SIGNED_YEAR if signed else STRICT_YEAR)
