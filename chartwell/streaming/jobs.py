@@ -11,8 +11,9 @@ failure, so each row counts exactly once.
 Aggregations Spark keeps in its state store (counts, minimum landing time)
 run in update mode; each micro-batch appends its changed keys to a change
 log and the result is the latest row per key. Distinct titles per author are
-not a streaming aggregate, so that job merges each micro-batch into stored
-facts (``plans.incremental``).
+not a streaming aggregate: the (author, title) pairs seen so far live in the
+state store through ``dropDuplicates``, and each micro-batch appends how many
+titles were new; the facts are sums over those appended deltas.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 
 from chartwell.functions import fits_decimal, fits_integer, fits_year, trim_text
 from chartwell.jobs.reference_sql import STAGED_CTE, trim_sql
-from chartwell.plans import incremental, staging
+from chartwell.plans import staging
 from chartwell.plans.audit import lookup_rows
 from chartwell.plans.quality import file_header_ok
 from chartwell.schemas import BOOK_HEADER, BOOK_SOURCE, CHART_ENTRIES
@@ -33,6 +34,7 @@ from chartwell.session import fresh_dir
 from chartwell.sources import landed, raw_zone
 from chartwell.sources.tables import TableStore
 
+
 def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed book lines as a stream over the raw zone, oldest files first.
 
@@ -110,15 +112,88 @@ def keep_genre_by_year(spark: SparkSession, raw_root: str, store_root: str) -> D
     return current_result(store, genre_by_year_updates(book_stream(spark, raw_root)), ["year", "genre"])
 
 
-def keep_author_appearances(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
-    store = TableStore(spark, store_root)
+APPEARANCE_DELTAS = "appearance_deltas"
+TITLE_DELTAS = "title_deltas"
+
+APPEARANCE_DELTA_SCHEMA = T.StructType([
+    T.StructField("author", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("first_year", T.LongType()),
+    T.StructField("last_year", T.LongType()),
+])
+TITLE_DELTA_SCHEMA = T.StructType([
+    T.StructField("author", T.StringType()),
+    T.StructField("new_titles", T.LongType()),
+])
+
 
+def append_sink(store: TableStore, name: str,
+                summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink appending ``summarize(batch)`` as one segment of ``name``.
+
+    Segment and batch mark are committed together; a replayed batch is skipped.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = staging.staged_core(batch).select("author", "name", "year")
-        incremental.merge_rows(store, rows, [f"batch={batch_id}"])
+        mark = f"{name}:batch={batch_id}"
+        if mark in store.marks():
+            return
+        path = store.write_segment(name, summarize(batch))
+        store.commit({}, marks=[mark], segments={name: path})
+    return sink
 
-    run_stream(book_stream(spark, raw_root), sink, f"{store_root}/_checkpoint", "append")
-    return incremental.read_facts(store)
+
+def _appearance_deltas(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("author").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+
+
+def _title_deltas(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("author").agg(F.count(F.lit(1)).alias("new_titles"))
+
+
+def keep_author_appearances(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
+    """Per-author appearances, distinct titles and year span, kept by two streams.
+
+    One stream appends, per micro-batch, each author's rows and year span.
+    The other keeps the (author, title) pairs seen so far in Spark's state
+    store (``dropDuplicates``) and appends, per micro-batch, how many titles
+    each author charted for the first time. Both cost what their micro-batch
+    holds; the facts are the sums over the appended rows.
+    """
+    store = TableStore(spark, store_root)
+    rows = staging.staged_core(book_stream(spark, raw_root)).select("author", "name", "year")
+    run_stream(rows, append_sink(store, APPEARANCE_DELTAS, _appearance_deltas),
+               f"{store_root}/_checkpoint_rows", "append")
+    firsts = rows.where(F.col("name").isNotNull()).dropDuplicates(["author", "name"])
+    run_stream(firsts, append_sink(store, TITLE_DELTAS, _title_deltas),
+               f"{store_root}/_checkpoint_titles", "append")
+    return author_facts(store)
+
+
+def _summed(store: TableStore) -> tuple[DataFrame, DataFrame]:
+    appearances = (store.read_segments(APPEARANCE_DELTAS, APPEARANCE_DELTA_SCHEMA).groupBy("author")
+                   .agg(F.sum("rows").cast("long").alias("rows"), F.min("first_year").alias("first_year"),
+                        F.max("last_year").alias("last_year")))
+    titles = (store.read_segments(TITLE_DELTAS, TITLE_DELTA_SCHEMA).groupBy("author")
+              .agg(F.sum("new_titles").cast("long").alias("new_titles")))
+    return appearances, titles
+
+
+def author_facts(store: TableStore) -> DataFrame:
+    """Current per-author facts from the appended deltas."""
+    appearances, titles = _summed(store)
+    return (appearances.join(titles, "author", "left")
+            .select("author", F.col("rows").alias("bestseller_appearances"),
+                    F.coalesce("new_titles", F.lit(0)).cast("long").alias("distinct_books"),
+                    F.col("first_year").cast("long").alias("first_year"),
+                    F.col("last_year").cast("long").alias("last_year")))
+
+
+def compact_author_deltas(store: TableStore) -> None:
+    """Fold each delta log into one segment with one row per author."""
+    appearances, titles = _summed(store)
+    store.compact_segments(APPEARANCE_DELTAS, appearances)
+    store.compact_segments(TITLE_DELTAS, titles)
 
 
 def missing_author_updates(books: DataFrame, origins: DataFrame) -> DataFrame:
