@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,13 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
+class _LogRow(NamedTuple):
+    version: int
+    kind: str
+    name: str | None
+    value: str | None
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("kind", T.StringType()),
@@ -62,13 +70,21 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+# Every this many commits the log also gets a snapshot of the whole state, so
+# a reader opens one snapshot plus the commits after it, not the whole log.
+SNAPSHOT_EVERY = 25
+
+
 class TableStore:
     """Named tables kept as immutable versions under ``root``.
 
     ``write`` puts a new version in a fresh folder that nobody reads yet;
     ``commit`` publishes a set of versions together, with optional marks
-    (such as merged batch ids) that make re-running a merge idempotent. One
-    writer per store is assumed.
+    (such as merged batch ids) that make re-running a merge idempotent.
+    Append-only tables are kept as segments (``write_segment``), published by
+    a commit and folded by ``compact_segments``. The log under ``_log`` holds
+    one single-file entry per commit and, every ``SNAPSHOT_EVERY`` commits, a
+    snapshot of the whole state. One writer per store is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -79,20 +95,47 @@ class TableStore:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def _log(self) -> list:
+    def _listing(self) -> list[tuple[str, int, str]]:
+        """``(kind, version, file)`` of every log entry; only file names are listed."""
         try:
-            rows = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true")
-                    .parquet(self.log_path).collect())
+            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                     .option("pathGlobFilter", "*.parquet").load(self.log_path).select("path").collect())
         except AnalysisException:
             return []
-        return rows
+        out = []
+        for row in files:
+            folder = row.path.rstrip("/").split("/")[-2]
+            kind, _, number = folder.partition("-")
+            if kind in ("commit", "snapshot") and number.isdigit():
+                out.append((kind, int(number), row.path))
+        return out
+
+    def _log(self) -> tuple[int, list]:
+        """Latest version and the log rows a reader needs (latest snapshot and later commits)."""
+        listing = self._listing()
+        if not listing:
+            return 0, []
+        base = max((v for k, v, _ in listing if k == "snapshot"), default=0)
+        wanted = [p for k, v, p in listing if (k == "snapshot" and v == base) or (k == "commit" and v > base)]
+        latest = max(v for _, v, _ in listing)
+        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(*wanted).collect() if wanted else []
+        return latest, rows
+
+    @staticmethod
+    def _live_segments(rows: list) -> dict[str, list[str]]:
+        live: dict[str, list[str]] = {}
+        resets: dict[str, int] = {}
+        for r in rows:
+            if r.kind == "reset":
+                resets[r.name] = max(resets.get(r.name, 0), r.version)
+        for version, name, value in sorted((r.version, r.name, r.value) for r in rows if r.kind == "segment"):
+            if version >= resets.get(name, 0) and value not in live.setdefault(name, []):
+                live[name].append(value)
+        return live
 
     def state(self) -> tuple[int, dict[str, str], set[str]]:
         """Latest version number, its table folders and every committed mark."""
-        rows = self._log()
-        if not rows:
-            return 0, {}, set()
-        version = max(r.version for r in rows)
+        version, rows = self._log()
         tables = {r.name: r.value for r in rows if r.version == version and r.kind == "table"}
         marks = {r.value for r in rows if r.kind == "mark"}
         return version, tables, marks
@@ -102,11 +145,7 @@ class TableStore:
 
         Segments committed before the latest compaction of ``name`` are left out.
         """
-        log = self._log()
-        since = max((r.version for r in log if r.kind == "reset" and r.name == name), default=0)
-        rows = sorted((r.version, r.value) for r in log
-                      if r.kind == "segment" and r.name == name and r.version >= since)
-        return [value for _, value in rows]
+        return self._live_segments(self._log()[1]).get(name, [])
 
     def compact_segments(self, name: str, df: DataFrame) -> str:
         """Replace every segment of ``name`` by one segment holding ``df``.
@@ -116,11 +155,7 @@ class TableStore:
         longer read once the compaction is committed.
         """
         path = self.write_segment(name, df)
-        version, current, _ = self.state()
-        rows = [(version + 1, "table", n, p) for n, p in sorted(current.items())]
-        rows += [(version + 1, "reset", name, None), (version + 1, "segment", name, path)]
-        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.log_path}/commit-{version + 1:012d}"))
+        self.commit({}, segments={name: path}, resets=[name])
         return path
 
     def read_segments(self, name: str, schema: T.StructType) -> DataFrame:
@@ -153,17 +188,39 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def _write_entry(self, kind: str, version: int, rows: list) -> None:
+        # One file per entry, so an entry is either wholly present or absent.
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self.log_path}/{kind}-{version:012d}"))
+
     def commit(self, tables: dict[str, str], marks: Iterable[str] = (),
-               segments: dict[str, str] | None = None, keep_others: bool = True) -> int:
-        """Publish ``tables`` (name -> folder), new ``segments`` and ``marks`` as the next version."""
-        version, current, _ = self.state()
+               segments: dict[str, str] | None = None, keep_others: bool = True,
+               resets: Iterable[str] = ()) -> int:
+        """Publish ``tables`` (name -> folder), new ``segments`` and ``marks`` as the next version.
+
+        ``resets`` names append-only tables whose earlier segments stop being read.
+        """
+        version, rows = self._log()
+        current = {r.name: r.value for r in rows if r.version == version and r.kind == "table"}
         published = {**current, **tables} if keep_others else dict(tables)
-        rows = [(version + 1, "table", n, p) for n, p in sorted(published.items())]
-        rows += [(version + 1, "segment", n, p) for n, p in sorted((segments or {}).items())]
-        rows += [(version + 1, "mark", None, m) for m in sorted(set(marks))]
-        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.log_path}/commit-{version + 1:012d}"))
-        return version + 1
+        new = version + 1
+        entry = [(new, "table", n, p) for n, p in sorted(published.items())]
+        entry += [(new, "reset", n, None) for n in sorted(set(resets))]
+        entry += [(new, "segment", n, p) for n, p in sorted((segments or {}).items())]
+        entry += [(new, "mark", None, m) for m in sorted(set(marks))]
+        self._write_entry("commit", new, entry)
+        if new % SNAPSHOT_EVERY == 0:
+            self._write_snapshot(new, rows + [_LogRow(*e) for e in entry])
+        return new
+
+    def _write_snapshot(self, version: int, rows: list) -> None:
+        """The whole state at ``version``: its tables, live segments and all marks."""
+        tables = {r.name: r.value for r in rows if r.version == version and r.kind == "table"}
+        snap = [(version, "table", n, p) for n, p in sorted(tables.items())]
+        for name, paths in self._live_segments(rows).items():
+            snap += [(version, "segment", name, p) for p in paths]
+        snap += [(version, "mark", None, m) for m in sorted({r.value for r in rows if r.kind == "mark"})]
+        self._write_entry("snapshot", version, snap)
 
 
 def row_count(spark: SparkSession, path: str, schema: T.StructType | None = None) -> int:

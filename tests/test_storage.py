@@ -48,6 +48,25 @@ def test_table_store_publishes_only_committed_versions(spark, scratch):
     assert store.marks() == {"a"}
 
 
+def test_table_store_snapshots_keep_the_whole_state(spark, scratch):
+    from chartwell.sources import tables
+    store = TableStore(spark, scratch)
+    seg = store.write_segment("s", spark.createDataFrame([(0,)], "n int"))
+    for i in range(1, 2 * tables.SNAPSHOT_EVERY + 3):
+        if i == tables.SNAPSHOT_EVERY + 1:
+            # Fold everything so far into one segment just after the first snapshot.
+            store.compact_segments("s", store.read_segments("s", spark.createDataFrame([], "n int").schema))
+        seg = store.write_segment("s", spark.createDataFrame([(i,)], "n int"))
+        store.commit({"t": f"folder-{i}"}, marks=[f"m{i}"], segments={"s": seg})
+    version, current, marks = store.state()
+    assert version == 2 * tables.SNAPSHOT_EVERY + 3
+    assert current == {"t": f"folder-{2 * tables.SNAPSHOT_EVERY + 2}"}
+    assert marks == {f"m{i}" for i in range(1, 2 * tables.SNAPSHOT_EVERY + 3)}
+    got = sorted(r.n for r in store.read_segments("s", spark.createDataFrame([], "n int").schema).collect())
+    assert got == list(range(1, 2 * tables.SNAPSHOT_EVERY + 3))
+    assert any("snapshot-" in p for _, _, p in store._listing())
+
+
 def test_refresh_builds_every_table_and_reruns_the_same(spark, scratch):
     store = TableStore(spark, scratch)
     e, o, f = golden.entries(spark), golden.origins(spark), files_frame(spark)
