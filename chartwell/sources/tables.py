@@ -168,6 +168,16 @@ class TableStore:
     def marks(self) -> set[str]:
         return self.state()[2]
 
+    def progress(self, name: str) -> int:
+        """The highest batch number committed for ``name`` (-1 when none).
+
+        Streams commit micro-batches in increasing order, so one number per
+        stream is enough to skip a replayed batch; unlike marks it does not
+        grow with the number of batches.
+        """
+        rows = self._log()[1]
+        return max((int(r.value) for r in rows if r.kind == "progress" and r.name == name), default=-1)
+
     def table_path(self, name: str) -> str | None:
         return self.state()[1].get(name)
 
@@ -195,10 +205,11 @@ class TableStore:
 
     def commit(self, tables: dict[str, str], marks: Iterable[str] = (),
                segments: dict[str, str] | None = None, keep_others: bool = True,
-               resets: Iterable[str] = ()) -> int:
+               resets: Iterable[str] = (), progress: dict[str, int] | None = None) -> int:
         """Publish ``tables`` (name -> folder), new ``segments`` and ``marks`` as the next version.
 
-        ``resets`` names append-only tables whose earlier segments stop being read.
+        ``resets`` names append-only tables whose earlier segments stop being read;
+        ``progress`` records the batch number a stream has committed.
         """
         version, rows = self._log()
         current = {r.name: r.value for r in rows if r.version == version and r.kind == "table"}
@@ -208,6 +219,7 @@ class TableStore:
         entry += [(new, "reset", n, None) for n in sorted(set(resets))]
         entry += [(new, "segment", n, p) for n, p in sorted((segments or {}).items())]
         entry += [(new, "mark", None, m) for m in sorted(set(marks))]
+        entry += [(new, "progress", n, str(b)) for n, b in sorted((progress or {}).items())]
         self._write_entry("commit", new, entry)
         if new % SNAPSHOT_EVERY == 0:
             self._write_snapshot(new, rows + [_LogRow(*e) for e in entry])
@@ -220,6 +232,11 @@ class TableStore:
         for name, paths in self._live_segments(rows).items():
             snap += [(version, "segment", name, p) for p in paths]
         snap += [(version, "mark", None, m) for m in sorted({r.value for r in rows if r.kind == "mark"})]
+        latest: dict[str, int] = {}
+        for r in rows:
+            if r.kind == "progress":
+                latest[r.name] = max(latest.get(r.name, -1), int(r.value))
+        snap += [(version, "progress", n, str(b)) for n, b in sorted(latest.items())]
         self._write_entry("snapshot", version, snap)
 
 

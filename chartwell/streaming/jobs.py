@@ -55,17 +55,16 @@ def upsert_sink(store: TableStore, keys: Sequence[str]) -> Callable[[DataFrame,
 
     In update mode every micro-batch carries the new values of the keys it
     changed. The sink appends them, tagged with the batch id, as one segment
-    of a change log and commits segment and batch mark together, so a batch
+    of a change log and commits segment and batch number together, so a batch
     replayed after a failure is skipped and the cost of a batch grows with
     its changes, not with the whole result. ``current_result`` reads the
     latest row of each key.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = f"batch={batch_id}"
-        if mark in store.marks():
+        if batch_id <= store.progress(CHANGES):
             return
         path = store.write_segment(CHANGES, batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
-        store.commit({}, marks=[mark], segments={CHANGES: path})
+        store.commit({}, segments={CHANGES: path}, progress={CHANGES: batch_id})
     return sink
 
 
@@ -131,14 +130,13 @@ def append_sink(store: TableStore, name: str,
                 summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink appending ``summarize(batch)`` as one segment of ``name``.
 
-    Segment and batch mark are committed together; a replayed batch is skipped.
+    Segment and batch number are committed together; a replayed batch is skipped.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        mark = f"{name}:batch={batch_id}"
-        if mark in store.marks():
+        if batch_id <= store.progress(name):
             return
         path = store.write_segment(name, summarize(batch))
-        store.commit({}, marks=[mark], segments={name: path})
+        store.commit({}, segments={name: path}, progress={name: batch_id})
     return sink
 
 
