@@ -72,6 +72,16 @@ def lookup_coverage_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.lookup_coverage_by_year(_staged(spark, tables_dir), _lookup(spark, tables_dir))
 
 
+def title_genre_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles listed under more than one genre."""
+    return insights.title_genre_conflicts(_staged(spark, tables_dir))
+
+
+def genre_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of genre labels that differ only by case, spaces or hyphens."""
+    return insights.genre_label_variants(_staged(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing batch, rows older than years earlier batches reached."""
     return landing.late_arrivals(landed.chart_entries(spark, tables_dir))
@@ -257,3 +267,14 @@ per AS (
     WHERE s.year IS NOT NULL GROUP BY s.year
 )
 SELECT year, n AS bestseller_rows, matched AS matched_rows, {percent_sql('matched', 'n')} AS coverage_pct FROM per"""
+
+TITLE_GENRE_CONFLICTS_SQL = f"""WITH {STAGED_CTE}
+SELECT author, name, count(*) AS appearances, list_sort(list_distinct(list(genre))) AS genres
+FROM staged WHERE genre IS NOT NULL
+GROUP BY author, name HAVING count(DISTINCT genre) >= 2"""
+
+GENRE_LABEL_VARIANTS_SQL = f"""WITH {STAGED_CTE},
+labels AS (SELECT genre, count(*) AS n FROM staged WHERE genre IS NOT NULL GROUP BY genre)
+SELECT lower(regexp_replace(genre, '[\\s_-]', '', 'g')) AS genre_key, list_sort(list(genre)) AS labels,
+       count(*) AS n_labels, CAST(sum(n) AS BIGINT) AS bestseller_rows
+FROM labels GROUP BY 1 HAVING count(*) >= 2"""

@@ -177,3 +177,33 @@ def lookup_coverage_by_year(staged: DataFrame, lookup: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("__known"), F.col("n")).otherwise(0)).cast("long").alias("matched_rows"))
     return per_year.select("year", "bestseller_rows", "matched_rows",
                            percent("matched_rows", "bestseller_rows").alias("coverage_pct"))
+
+
+def title_genre_conflicts(staged: DataFrame) -> DataFrame:
+    """Titles of an author listed under two or more distinct genres.
+
+    The genre facts count such a title once per genre; curators decide which
+    label is right. The distinct labels of one title form a small set.
+    """
+    with_genre = staged.where(F.col("genre").isNotNull())
+    grouped = with_genre.groupBy("author", "name").agg(
+        F.count(F.lit(1)).alias("appearances"),
+        F.array_sort(F.collect_set("genre")).alias("genres"))
+    return grouped.where(F.size("genres") >= 2)
+
+
+def genre_label_variants(staged: DataFrame) -> DataFrame:
+    """Genre labels that differ only by case, spaces, hyphens or underscores.
+
+    'Non Fiction', 'non fiction' and 'Non-Fiction' are separate groups in the
+    genre facts; this lists each family of labels with its rows so curators
+    can map them to one label. Labels are reduced to distinct values first.
+    """
+    labels = (staged.where(F.col("genre").isNotNull())
+              .groupBy("genre").agg(F.count(F.lit(1)).alias("rows")))
+    keyed = labels.withColumn("genre_key", F.lower(F.regexp_replace("genre", r"[\s_-]", "")))
+    grouped = keyed.groupBy("genre_key").agg(
+        F.array_sort(F.collect_list("genre")).alias("labels"),
+        F.count(F.lit(1)).alias("n_labels"),
+        F.sum("rows").cast("long").alias("bestseller_rows"))
+    return grouped.where(F.col("n_labels") >= 2)

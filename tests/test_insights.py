@@ -29,6 +29,9 @@ CASES = [
      ["variant_key", "authors", "n_authors"]),
     (jobs.lookup_coverage_by_year, jobs.LOOKUP_COVERAGE_BY_YEAR_SQL,
      ["year", "bestseller_rows", "matched_rows", "coverage_pct"]),
+    (jobs.title_genre_conflicts, jobs.TITLE_GENRE_CONFLICTS_SQL, ["author", "name", "appearances", "genres"]),
+    (jobs.genre_label_variants, jobs.GENRE_LABEL_VARIANTS_SQL,
+     ["genre_key", "labels", "n_labels", "bestseller_rows"]),
     (jobs.late_arrivals, jobs.LATE_ARRIVALS_SQL, ["load_id", "rows", "late_rows", "high_mark"]),
     (jobs.duplicate_lines, jobs.DUPLICATE_LINES_SQL, ["source_file", "line_no", "copies"]),
     (jobs.load_batch_summary, jobs.LOAD_BATCH_SUMMARY_SQL,
