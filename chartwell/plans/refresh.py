@@ -143,7 +143,7 @@ def build_report_metrics(spark: SparkSession, entries: DataFrame, origins: DataF
         "genre_by_year": reports.genre_trend(books),
         "dominant_genre_by_year": reports.dominant_genre_by_year(books),
     }
-    written = {name: store.write(name, df) for name, df in frames.items()}
+    written = store.write_many(frames)
     store.commit(written)
     schema = T.StructType([T.StructField("frame", T.StringType()), T.StructField("row_count", T.LongType())])
     rows = [(n, row_count(spark, written[n], frames[n].schema)) for n in REPORT_FRAMES]

@@ -11,6 +11,7 @@ carries no partitions (years) left over from earlier versions.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -198,6 +199,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_many(self, frames: dict[str, DataFrame],
+                   layouts: dict[str, tuple[Sequence[str], Sequence[str]]] | None = None,
+                   parallel: int = 4) -> dict[str, str]:
+        """Write several independent tables at once; returns name -> folder.
+
+        Each write is its own Spark job; submitting them from a few threads
+        lets small jobs share the cluster instead of running one after another.
+        Nothing is published until the caller commits the returned folders.
+        """
+        layouts = layouts or {}
+
+        def one(name: str) -> tuple[str, str]:
+            partition_by, cluster_by = layouts.get(name, ((), ()))
+            return name, self.write(name, frames[name], partition_by, cluster_by)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
+            return dict(pool.map(one, list(frames)))
+
     def _write_entry(self, kind: str, version: int, rows: list) -> None:
         # One file per entry, so an entry is either wholly present or absent.
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
