@@ -50,7 +50,7 @@ CHANGES = "changes"
 BATCH = "__batch"
 
 
-def upsert_sink(store: TableStore, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+def change_log_sink(store: TableStore, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink that records each micro-batch's updated rows.
 
     In update mode every micro-batch carries the new values of the keys it
@@ -106,7 +106,7 @@ def genre_by_year_updates(books: DataFrame) -> DataFrame:
 
 def keep_genre_by_year(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
     store = TableStore(spark, store_root)
-    run_stream(genre_by_year_updates(book_stream(spark, raw_root)), upsert_sink(store, ["year", "genre"]),
+    run_stream(genre_by_year_updates(book_stream(spark, raw_root)), change_log_sink(store, ["year", "genre"]),
                f"{store_root}/_checkpoint")
     return current_result(store, genre_by_year_updates(book_stream(spark, raw_root)), ["year", "genre"])
 
@@ -211,7 +211,7 @@ def missing_author_updates(books: DataFrame, origins: DataFrame) -> DataFrame:
 def keep_missing_authors(spark: SparkSession, raw_root: str, origins: DataFrame, store_root: str) -> DataFrame:
     store = TableStore(spark, store_root)
     run_stream(missing_author_updates(book_stream(spark, raw_root), origins),
-               upsert_sink(store, ["author"]), f"{store_root}/_checkpoint")
+               change_log_sink(store, ["author"]), f"{store_root}/_checkpoint")
     return current_result(store, missing_author_updates(book_stream(spark, raw_root), origins), ["author"])
 
 
@@ -228,7 +228,7 @@ def load_monitor_updates(books: DataFrame, files: DataFrame) -> DataFrame:
 def keep_load_monitor(spark: SparkSession, raw_root: str, files: DataFrame, store_root: str) -> DataFrame:
     store = TableStore(spark, store_root)
     run_stream(load_monitor_updates(book_stream(spark, raw_root), files),
-               upsert_sink(store, ["load_id"]), f"{store_root}/_checkpoint")
+               change_log_sink(store, ["load_id"]), f"{store_root}/_checkpoint")
     return current_result(store, load_monitor_updates(book_stream(spark, raw_root), files), ["load_id"])
 
 

@@ -180,9 +180,9 @@ def test_stream_restart_counts_each_row_once(spark, scratch):
     assert rows(streaming.author_facts(TableStore(spark, f"{state}-authors"))) == rows(authors)
 
 
-def test_upsert_sink_skips_a_replayed_batch(spark, scratch):
+def test_change_log_sink_skips_a_replayed_batch(spark, scratch):
     store = TableStore(spark, scratch)
-    sink = streaming.upsert_sink(store, ["k"])
+    sink = streaming.change_log_sink(store, ["k"])
     sink(spark.createDataFrame([("a", 1), (None, 2)], "k string, n long"), 0)
     sink(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
     sink(spark.createDataFrame([("a", 99)], "k string, n long"), 1)
