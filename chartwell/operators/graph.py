@@ -37,6 +37,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every larger end has one edge and no smaller end is also a larger end.
+
+    Answered by one aggregate over both ends of every edge.
+    """
+    ends = (edges.select(F.col("u").alias("x"), F.lit(1).alias("leaf_edges"), F.lit(False).alias("centre"))
+            .unionByName(edges.select(F.col("v").alias("x"), F.lit(0).alias("leaf_edges"),
+                                      F.lit(True).alias("centre"))))
+    per_vertex = ends.groupBy("x").agg(F.sum("leaf_edges").alias("leaf_edges"), F.max("centre").alias("centre"))
+    bad = per_vertex.agg(F.count_if((F.col("leaf_edges") > 1)
+                                    | ((F.col("leaf_edges") >= 1) & F.col("centre"))).alias("bad")).first()
+    return bad["bad"] == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``vertex, component`` for every vertex on an edge; component = its least vertex.
 
@@ -50,10 +64,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                .checkpoint(eager=True))
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        centres = current.select(F.col("v").alias("x")).distinct()
-        leaves = current.select(F.col("u").alias("x")).distinct()
-        if (current.count() == leaves.count()
-                and centres.join(leaves, "x", "left_semi").isEmpty()):
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
