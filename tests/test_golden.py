@@ -100,3 +100,29 @@ def test_counts_sum_to_staged_rows(spark):
     assert warehouse.fct_author_appearances(s).agg(F.sum("bestseller_appearances")).first()[0] == n
     assert warehouse.fct_genre_overall(s).agg(F.sum("bestseller_rows")).first()[0] == n
     assert warehouse.fct_nationality_distribution(s, lookup(spark)).agg(F.sum("bestseller_rows")).first()[0] == n
+
+
+def test_blank_author_is_staged_but_not_audited(spark):
+    books = golden.BOOKS + [("Blank Page", "  ", "4.0", "1", "1", "2010", "Fiction")]
+    e = golden.entries(spark, books)
+    assert "" in {r.author for r in warehouse.dim_authors(staging.stg_bestsellers(e)).collect()}
+    assert rows(audit.coverage_summary(e, golden.origins(spark)))[0][0] == 7
+
+
+def test_padded_lookup_key_matches_only_after_trimming(spark):
+    # A made-up lookup line whose key carries a trailing space.
+    lookup = [r for r in golden.LOOKUP if r[0] != "Bo Renn"] + [("Bo Renn ", "Norland")]
+    e, o = golden.entries(spark), golden.origins(spark, lookup)
+    dim = dict(rows(warehouse.dim_author_nationality(staging.stg_bestsellers(e), staging.raw_lookup(o))))
+    assert dim["Bo Renn"] == "Unknown"
+    enriched = reports.enriched_appearances(staging.clean_books(e), staging.clean_lookup(o))
+    assert {r.nationality for r in enriched.where(F.col("author") == "Bo Renn").collect()} == {"Norland"}
+
+
+def test_repeated_lookup_key_multiplies_rows_but_audit_keeps_the_last(spark):
+    lookup = golden.LOOKUP + [("Ada Vale", "Unknown")]
+    e, o = golden.entries(spark), golden.origins(spark, lookup)
+    dim = rows(warehouse.dim_author_nationality(staging.stg_bestsellers(e), staging.raw_lookup(o)))
+    assert [r for r in dim if r[0] == "Ada Vale"] == [("Ada Vale", "Norland"), ("Ada Vale", "Unknown")]
+    assert len(rows(reports.enriched_appearances(staging.clean_books(e), staging.clean_lookup(o)))) == 14
+    assert "Ada Vale" in {r.author for r in audit.unknown_authors(o).collect()}
