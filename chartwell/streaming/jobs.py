@@ -89,12 +89,17 @@ def compact_changes(store: TableStore, updates: DataFrame, keys: Sequence[str])
     store.compact_segments(CHANGES, latest.withColumn(BATCH, last))
 
 
+def start_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                 output_mode: str = "update"):
+    """Start processing everything that has landed (``availableNow`` trigger); returns the query."""
+    return (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                output_mode: str = "update") -> None:
-    """Process everything that has landed, then stop (``availableNow`` trigger)."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Process everything that has landed, then stop."""
+    start_stream(stream, sink, checkpoint, output_mode).awaitTermination()
 
 
 def genre_by_year_updates(books: DataFrame) -> DataFrame:
@@ -149,37 +154,47 @@ def _title_deltas(batch: DataFrame) -> DataFrame:
     return batch.groupBy("author").agg(F.count(F.lit(1)).alias("new_titles"))
 
 
+def _author_stores(spark: SparkSession, store_root: str) -> tuple[TableStore, TableStore]:
+    # One store per stream, so the two streams can commit at the same time.
+    return TableStore(spark, f"{store_root}/appearances"), TableStore(spark, f"{store_root}/titles")
+
+
 def keep_author_appearances(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
     """Per-author appearances, distinct titles and year span, kept by two streams.
 
     One stream appends, per micro-batch, each author's rows and year span.
     The other keeps the (author, title) pairs seen so far in Spark's state
     store (``dropDuplicates``) and appends, per micro-batch, how many titles
-    each author charted for the first time. Both cost what their micro-batch
-    holds; the facts are the sums over the appended rows.
+    each author charted for the first time. Both run at once and cost what
+    their micro-batches hold; the facts are the sums over the appended rows.
     """
-    store = TableStore(spark, store_root)
+    appearances, titles = _author_stores(spark, store_root)
     rows = staging.staged_core(book_stream(spark, raw_root)).select("author", "name", "year")
-    run_stream(rows, append_sink(store, APPEARANCE_DELTAS, _appearance_deltas),
-               f"{store_root}/_checkpoint_rows", "append")
     firsts = rows.where(F.col("name").isNotNull()).dropDuplicates(["author", "name"])
-    run_stream(firsts, append_sink(store, TITLE_DELTAS, _title_deltas),
-               f"{store_root}/_checkpoint_titles", "append")
-    return author_facts(store)
-
-
-def _summed(store: TableStore) -> tuple[DataFrame, DataFrame]:
-    appearances = (store.read_segments(APPEARANCE_DELTAS, APPEARANCE_DELTA_SCHEMA).groupBy("author")
+    queries = [
+        start_stream(rows, append_sink(appearances, APPEARANCE_DELTAS, _appearance_deltas),
+                     f"{store_root}/_checkpoint_rows", "append"),
+        start_stream(firsts, append_sink(titles, TITLE_DELTAS, _title_deltas),
+                     f"{store_root}/_checkpoint_titles", "append"),
+    ]
+    for query in queries:
+        query.awaitTermination()
+    return author_facts(spark, store_root)
+
+
+def _summed(spark: SparkSession, store_root: str) -> tuple[DataFrame, DataFrame]:
+    appearances_store, titles_store = _author_stores(spark, store_root)
+    appearances = (appearances_store.read_segments(APPEARANCE_DELTAS, APPEARANCE_DELTA_SCHEMA).groupBy("author")
                    .agg(F.sum("rows").cast("long").alias("rows"), F.min("first_year").alias("first_year"),
                         F.max("last_year").alias("last_year")))
-    titles = (store.read_segments(TITLE_DELTAS, TITLE_DELTA_SCHEMA).groupBy("author")
+    titles = (titles_store.read_segments(TITLE_DELTAS, TITLE_DELTA_SCHEMA).groupBy("author")
               .agg(F.sum("new_titles").cast("long").alias("new_titles")))
     return appearances, titles
 
 
-def author_facts(store: TableStore) -> DataFrame:
+def author_facts(spark: SparkSession, store_root: str) -> DataFrame:
     """Current per-author facts from the appended deltas."""
-    appearances, titles = _summed(store)
+    appearances, titles = _summed(spark, store_root)
     return (appearances.join(titles, "author", "left")
             .select("author", F.col("rows").alias("bestseller_appearances"),
                     F.coalesce("new_titles", F.lit(0)).cast("long").alias("distinct_books"),
@@ -187,11 +202,12 @@ def author_facts(store: TableStore) -> DataFrame:
                     F.col("last_year").cast("long").alias("last_year")))
 
 
-def compact_author_deltas(store: TableStore) -> None:
+def compact_author_deltas(spark: SparkSession, store_root: str) -> None:
     """Fold each delta log into one segment with one row per author."""
-    appearances, titles = _summed(store)
-    store.compact_segments(APPEARANCE_DELTAS, appearances)
-    store.compact_segments(TITLE_DELTAS, titles)
+    appearances, titles = _summed(spark, store_root)
+    appearances_store, titles_store = _author_stores(spark, store_root)
+    appearances_store.compact_segments(APPEARANCE_DELTAS, appearances)
+    titles_store.compact_segments(TITLE_DELTAS, titles)
 
 
 def missing_author_updates(books: DataFrame, origins: DataFrame) -> DataFrame:

@@ -176,8 +176,8 @@ def test_stream_restart_counts_each_row_once(spark, scratch):
     want = staged.where(F.col("year").isNotNull()).groupBy("year", "genre").count()
     assert rows(got) == rows(want)
     assert rows(authors) == rows(warehouse.fct_author_appearances(staged))
-    streaming.compact_author_deltas(TableStore(spark, f"{state}-authors"))
-    assert rows(streaming.author_facts(TableStore(spark, f"{state}-authors"))) == rows(authors)
+    streaming.compact_author_deltas(spark, f"{state}-authors")
+    assert rows(streaming.author_facts(spark, f"{state}-authors")) == rows(authors)
 
 
 def test_change_log_sink_skips_a_replayed_batch(spark, scratch):
