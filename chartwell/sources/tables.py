@@ -85,12 +85,14 @@ class TableStore:
     Append-only tables are kept as segments (``write_segment``), published by
     a commit and folded by ``compact_segments``. The log under ``_log`` holds
     one single-file entry per commit and, every ``SNAPSHOT_EVERY`` commits, a
-    snapshot of the whole state. One writer per store is assumed.
+    snapshot of the whole state. One writer per store is assumed: an instance
+    reads the log once and then keeps it current with its own commits.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: tuple[int, list] | None = None
 
     @property
     def log_path(self) -> str:
@@ -113,6 +115,11 @@ class TableStore:
 
     def _log(self) -> tuple[int, list]:
         """Latest version and the log rows a reader needs (latest snapshot and later commits)."""
+        if self._known is None:
+            self._known = self._read_log()
+        return self._known
+
+    def _read_log(self) -> tuple[int, list]:
         listing = self._listing()
         if not listing:
             return 0, []
@@ -240,8 +247,10 @@ class TableStore:
         entry += [(new, "mark", None, m) for m in sorted(set(marks))]
         entry += [(new, "progress", n, str(b)) for n, b in sorted((progress or {}).items())]
         self._write_entry("commit", new, entry)
+        rows = rows + [_LogRow(*e) for e in entry]
+        self._known = (new, rows)
         if new % SNAPSHOT_EVERY == 0:
-            self._write_snapshot(new, rows + [_LogRow(*e) for e in entry])
+            self._write_snapshot(new, rows)
         return new
 
     def _write_snapshot(self, version: int, rows: list) -> None:
