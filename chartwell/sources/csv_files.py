@@ -6,6 +6,8 @@
 - ``read_csv_text``: every column as text, headers normalised the way the
   report reads them (stripped, lower-cased, spaces to '_').
 - ``read_csv_columns``: named columns as text, addressed by exact header.
+- ``read_landed_lines``: landed files as landing-table rows (file, line number,
+  batch, landing time, fields as text).
 
 Quotes are escaped by doubling (``"The ""Long"" Road, Again"``), as in the
 landed files. A UTF-8 byte order mark is dropped by the reader. Quoted line
@@ -88,3 +90,40 @@ def read_csv_columns(spark: SparkSession, path: str | Sequence[str], columns: Se
     if missing:
         raise ValueError(f"columns not in the header: {missing}")
     return df.select(*[(trim_text(F.col(f"`{c}`")) if trim else F.col(f"`{c}`")).alias(c) for c in columns])
+
+
+BOOK_FIELDS = ["name", "author", "user_rating", "reviews", "price", "year", "genre"]
+
+
+def read_landed_lines(spark: SparkSession, path: str | Sequence[str],
+                      fields: Sequence[str] = tuple(BOOK_FIELDS)) -> DataFrame:
+    """Landed CSV files as landing-table rows: file, line number, batch, landing time and text fields.
+
+    Each file is read whole by one task (a file is the unit that landed) and
+    split into lines; ``line_no`` counts from the header as line 1. Fields are
+    parsed from each line as text, in file column order, with doubled-quote
+    escaping; empty fields are null. A leading byte order mark and CRLF line
+    ends are dropped. ``load_id`` comes from a ``load_id=<batch>`` folder in
+    the path when there is one. Quoted line breaks inside a field are not
+    supported by this line-numbered reader; use ``read_csv_columns`` with
+    ``multi_line=True`` for such files.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("source_file"),
+                     F.col("_metadata.file_path").alias("__path"),
+                     F.col("_metadata.file_modification_time").alias("landed_at"),
+                     F.col("value")))
+    text = F.regexp_replace(F.col("value"), "^\ufeff", "")
+    lines = files.select("source_file", "__path", "landed_at",
+                         F.posexplode(F.split(F.regexp_replace(text, "\r\n", "\n"), "\n")).alias("__pos", "__line"))
+    schema = ", ".join(f"`{f}` STRING" for f in fields)
+    body = lines.where((F.col("__pos") > 0) & (F.col("__line") != ""))
+    parsed = body.select(
+        "source_file", (F.col("__pos") + 1).cast("long").alias("line_no"),
+        F.regexp_extract("__path", "load_id=([^/]+)", 1).alias("__load"),
+        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        F.from_csv("__line", schema, {"escape": '"', "ignoreLeadingWhiteSpace": "false",
+                                      "ignoreTrailingWhiteSpace": "false"}).alias("__f"))
+    return parsed.select("source_file", "line_no",
+                         F.when(F.col("__load") != "", F.col("__load")).alias("load_id"),
+                         "landed_at", *[F.col(f"__f.`{f}`").alias(f) for f in fields])

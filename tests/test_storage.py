@@ -235,3 +235,18 @@ def test_csv_columns_with_a_quoted_line_break(spark, scratch):
     got = rows(read_csv_columns(spark, path, ["author"], multi_line=True))
     assert got == [("Ada\nVale",), ("Bo Renn",)]
     assert load_lookup_csv(spark, path, multi_line=True).count() == 2
+
+
+def test_landed_csv_lines_keep_line_numbers_and_batch(spark, scratch):
+    from chartwell.sources.csv_files import read_landed_lines
+    folder = os.path.join(scratch, "load_id=2025-01-02")
+    os.makedirs(folder)
+    _write(folder, "bestsellers_2025-01-02_p000_00001.csv", BOOK_CSV + "Bare,Bo Renn,,12,,2009,\r\n")
+    got = [tuple(r) for r in read_landed_lines(spark, scratch).drop("landed_at").orderBy("line_no").collect()]
+    assert got == [
+        ("bestsellers_2025-01-02_p000_00001.csv", 2, "2025-01-02", "Salt, Iron", "  Ada Vale ", "4.5", "300", "9",
+         "2011", "Fiction"),
+        ("bestsellers_2025-01-02_p000_00001.csv", 3, "2025-01-02", 'The "Long" Road, Again', "Cléo Marsh", "4.1",
+         "80", "0", "2010", "Non Fiction"),
+        ("bestsellers_2025-01-02_p000_00001.csv", 4, "2025-01-02", "Bare", "Bo Renn", None, "12", None, "2009", None),
+    ]
