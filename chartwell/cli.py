@@ -1,7 +1,7 @@
 """Command line: run one published job and save or show its result.
 
-    spark-submit --py-files chartwell.zip -m chartwell.cli fct_genre_by_year /data/landing --out /data/out/genre
-    python -m chartwell.cli --list
+    spark-submit --py-files chartwell.zip chartwell/cli.py fct_genre_by_year /data/landing --out /data/out/genre
+    python -m chartwell --list
 
 Jobs are the public ``(spark, tables_dir)`` functions of ``chartwell.jobs`` and
 ``chartwell.streaming.jobs``. Without ``--out`` the first rows are printed.
