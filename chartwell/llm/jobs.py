@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwell.llm import decontamination, near_duplicates, packing, quality_classifier, token_counts, toxicity
+from chartwell.llm import (decontamination, language_model, licenses, near_duplicates, packing, quality_classifier,
+                           quality_rules, sharding, token_counts, toxicity)
 from chartwell.llm.text import table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -21,6 +22,16 @@ def read_vocabulary(folder: str | None = None) -> str:
         return f.read()
 
 
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document, and whether it passes the fixed and the adaptive rules."""
+    return quality_rules.apply_rules(table(spark, tables_dir, "documents"))
+
+
+def shard_evenly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of eight even shards, equal texts together."""
+    return sharding.shard_documents(table(spark, tables_dir, "documents"), shards=8)
+
+
 def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, quality`` (probability of a good text) and ``kept`` for every document."""
     docs = table(spark, tables_dir, "documents")
@@ -56,3 +67,15 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability and perplexity of every document; a tenth of the ids is held out of training."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0, F.lit(False))
+    return language_model.score_texts(table(spark, tables_dir, "documents"), held_out)
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per licence notice found in a document."""
+    docs = table(spark, tables_dir, "documents")
+    return licenses.find_licenses(docs, licenses.train(docs))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from chartwell.session import fresh_dir
+
 
 def lower_words(text: bytes | None) -> list[bytes]:
     """Words of a text with A-Z lower-cased; a null text has none."""
@@ -73,6 +75,13 @@ def remembered(compute: Callable[[list[bytes]], list], with_mark: Callable[[obje
     return apply
 
 
-def table(spark: SparkSession, tables_dir: str, name: str):
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once beneath the shared checkpoint folder and read back, so no later step repeats its work."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The named corpus table beneath ``tables_dir``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
