@@ -148,9 +148,11 @@ def train(docs: DataFrame, notices: dict[str, list[str]] | None = None, copies:
     model = LicenseModel(families, vocabulary, np.zeros((len(vocabulary) + 2, len(families))), known=known,
                          templates=templates)
 
-    text = F.substring(F.col(text_column).cast("string"), 1, 2000)  # examples of ordinary prose need no whole texts
-    chosen = (docs.select(text.alias("text")).where(F.length("text") > 0).groupBy(F.xxhash64("text").alias("key"))
-              .agg(F.min("text").alias("text")).orderBy("key").limit(max_ordinary).collect())
+    key = F.xxhash64(F.col(text_column))
+    wanted = docs.where(F.length(text_column) > 0).select(key.alias("key")).distinct().orderBy("key").limit(max_ordinary)
+    # At most max_ordinary keys are broadcast; examples of ordinary prose need no whole texts.
+    chosen = (docs.select(key.alias("key"), F.substring(F.col(text_column).cast("string"), 1, 2000).alias("text"))
+              .join(F.broadcast(wanted), "key").dropDuplicates(["key"]).orderBy("key").collect())
     ordinary = [w for r in chosen for p in _PARAGRAPH.split(r["text"])[:4] if (w := words_of(p))]
     ordinary = [w for w in ordinary if max(model.similarity(w, f) for f in templates) < model.min_similarity]
     filler = sorted({w for s in ordinary[:200] for w in s}) or ["lorem", "ipsum"]
