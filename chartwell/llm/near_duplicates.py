@@ -122,7 +122,7 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column:
     least = rows.groupBy("fingerprint").agg(F.min(first).alias("first"))
     kept = (with_groups(least, max_bits).groupBy("group").agg(F.min("first").alias("first"))
             .select(F.col("first.__id").alias("__kept_id"), F.col("first.__text_hash").alias("__kept_hash")))
-    keyed = docs.select("*", *key)
+    # The document travels as one value, so no column of its own can clash with the keys.
+    keyed = docs.select(F.struct("*").alias("document"), *key)
     same = keyed["__id"].eqNullSafe(kept["__kept_id"]) & (keyed["__text_hash"] == kept["__kept_hash"])
-    return (keyed.join(kept, same, "left_semi").dropDuplicates(["__id", "__text_hash"])
-            .select(*[keyed[c] for c in docs.columns]))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["__id", "__text_hash"]).select("document.*")

@@ -47,10 +47,10 @@ def _lookup(values: list[float], index: Column) -> Column:
 def propagate(rows: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
     """Move linked rows together while unlinked ones make room.
 
-    ``rows`` has a unique ``row``, the text's hashes, ``is_linked`` and a ``shard``.
+    ``rows`` has a unique ``row``, the text's hashes, the ``copies`` of its text and a ``shard``.
     """
     for k in range(rounds):
-        held = rows.where("is_linked").groupBy(*_TEXT, "shard").agg(F.count("*").alias("n"))
+        held = rows.where("copies > 1").groupBy(*_TEXT, "shard").agg(F.count("*").alias("n"))
         # Ties are broken by hash, or else the first shards would attract more than the last.
         order = F.struct("n", F.xxhash64("text_hash", "shard"))
         target = (held.groupBy(*_TEXT).agg(F.max_by("shard", order).alias("target"), F.count("*").alias("places"),
@@ -61,14 +61,14 @@ def propagate(rows: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
         if not wanted:
             break
         load, free = [0] * shards, [0] * shards
-        for r in rows.groupBy("shard").agg(F.count("*").alias("n"), F.count_if(~F.col("is_linked")).alias("free")).collect():
+        for r in rows.groupBy("shard").agg(F.count("*").alias("n"), F.count_if(F.col("copies") == 1).alias("free")).collect():
             load[r["shard"]], free[r["shard"]] = r["n"], r["free"]
         flow, level = _accepted(wanted, load, free)
         mean = sum(load) / shards
         joins = _lookup([flow.get((i, j), 0.0) / wanted.get((i, j), 1) for i in range(shards) for j in range(shards)],
                         F.col("shard") * shards + F.col("target"))
         # Small groups move whole; those that matter to a shard's size move row by row.
-        whole = F.col("linked") <= max(2, sum(load) // (shards * 200))
+        whole = F.col("linked") <= max(10, sum(load) // (shards * 20))
         draw = F.when(whole, _uniform(F.lit(k), *_TEXT)).otherwise(_uniform(F.lit(k), "row"))
 
         # Unlinked rows leave the shards that are now too full, for those with room in proportion to it.
@@ -79,13 +79,13 @@ def propagate(rows: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
             goal = F.when(spin < sum(room[:s + 1]), F.lit(s)).otherwise(goal)
         rows = rows.join(target, list(_TEXT), "left").withColumn(
             "shard", F.when(F.col("target").isNotNull() & (draw < joins), F.col("target"))
-            .when(~F.col("is_linked") & (_uniform(F.lit(k), "row") < leaves), goal)
+            .when((F.col("copies") == 1) & (_uniform(F.lit(k), "row") < leaves), goal)
             .otherwise(F.col("shard"))).drop("target", "linked").checkpoint(eager=True)
     return rows
 
 
 def even_out(rows: DataFrame, shards: int) -> DataFrame:
-    """Move as few rows as needed, unlinked ones first, until shard counts differ by one at most."""
+    """Move as few rows as needed, unlinked ones first and then those of large groups, until shard counts differ by one at most."""
     load = {s: 0 for s in range(shards)} | {r["shard"]: r["count"] for r in rows.groupBy("shard").count().collect()}
     total = sum(load.values())
     surplus = {s: load[s] - (total // shards + (s < total % shards)) for s in load}
@@ -94,8 +94,8 @@ def even_out(rows: DataFrame, shards: int) -> DataFrame:
     over = F.get(F.array(*[F.lit(max(0, surplus[s])) for s in range(shards)]), F.col("shard"))
     # Propagation leaves a surplus of a few rows in a thousand; the rank filter keeps just those before the shuffle.
     most = max(surplus.values())
-    place = F.row_number().over(Window.partitionBy("shard").orderBy("is_linked", F.xxhash64("row"), "row"))
-    leaving = (rows.where(over > 0).select("row", "shard", "is_linked")
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(F.col("copies") > 1, F.desc("copies"), F.xxhash64("row"), "row"))
+    leaving = (rows.where(over > 0).select("row", "shard", "copies")
                .withColumn("place", place).where(F.col("place") <= most).where(F.col("place") <= over))
     # Leaving rows are numbered through all shards and dealt to the shards with room in turn.
     before, number = 0, F.lit(0)
@@ -137,8 +137,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
                        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
                        F.xxhash64(text).alias("text_hash")).withColumn(
         "shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).checkpoint(eager=True)
-    repeated = rows.groupBy(*_TEXT).count().where("count > 1").withColumnRenamed("count", "is_linked")
-    rows = rows.join(repeated, list(_TEXT), "left").withColumn("is_linked", F.col("is_linked").isNotNull())
+    repeated = rows.groupBy(*_TEXT).agg(F.count("*").alias("copies")).where("copies > 1")
+    rows = rows.join(repeated, list(_TEXT), "left").fillna(1, "copies")
     placed = even_out(propagate(rows, shards), shards).checkpoint(eager=True)
     return number_slots(placed).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                                        F.lit(None).cast("int").alias("grown_shard"))
