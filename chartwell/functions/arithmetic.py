@@ -9,8 +9,8 @@ from chartwell.functions.text import col_of
 
 
 def _floor_div(x: Column, y: Column) -> Column:
-    """Exact integer division of non-negative longs."""
-    return ((x - F.pmod(x, y)) / y).cast("long")
+    """Exact integer division of non-negative longs, never through a double."""
+    return F.call_function("div", x, y)
 
 
 def percent_hundredths(part: Column | str, whole: Column | str) -> Column:

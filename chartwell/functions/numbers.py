@@ -11,7 +11,8 @@ Landed book fields are text. Three readings of that text are used:
 
 Every parser is guarded by a pattern before casting, so text such as '12d'
 (which a plain cast reads as 12.0) or '1,204' never turns into a number, and
-nothing raises under ANSI casting.
+nothing raises under ANSI casting. Patterns end in \\z, since $ also matches
+before a final line break.
 """
 
 from __future__ import annotations
@@ -22,21 +23,21 @@ from pyspark.sql import functions as F
 from chartwell.functions.text import col_of, trim_text
 
 # An optionally signed decimal number: '4.7', '-3', '+0.5', '5.', '.5'.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # A decimal number whose fractional digits are all zeros: '2019', '-7.00'.
-WHOLE_DECIMAL = r"^[+-]?[0-9]+(\.0*)?$"
+WHOLE_DECIMAL = r"^[+-]?[0-9]+(\.0*)?\z"
 # Digits, optionally followed by '.' and zeros: '2019', '2019.0'.
-UNSIGNED_WHOLE = r"^[0-9]+(\.0*)?$"
+UNSIGNED_WHOLE = r"^[0-9]+(\.0*)?\z"
 # An optionally signed run of digits: '12', '-4', '+7'.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain run of digits.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # A staged year: digits with a value in 1-9999, optionally followed by '.' and zeros.
-STAGED_YEAR = r"^0*[1-9][0-9]{0,3}(\.0*)?$"
+STAGED_YEAR = r"^0*[1-9][0-9]{0,3}(\.0*)?\z"
 # A strict year: digits with a value in 1-9999 (leading zeros allowed).
-STRICT_YEAR = r"^0*[1-9][0-9]{0,3}$"
+STRICT_YEAR = r"^0*[1-9][0-9]{0,3}\z"
 # A strict year that may carry a sign; negative values are never in range.
-STRICT_SIGNED_YEAR = r"^\+?0*[1-9][0-9]{0,3}$"
+STRICT_SIGNED_YEAR = r"^\+?0*[1-9][0-9]{0,3}\z"
 
 
 def _integer_part(c: Column) -> Column:

@@ -40,7 +40,7 @@ def trim_text(c: Column | str) -> Column:
 def strip_bom(c: Column | str) -> Column:
     """Drop one leading UTF-8 byte order mark."""
     c = col_of(c)
-    return F.when(c.startswith(BYTE_ORDER_MARK), F.substring(c, 2, 1 << 30)).otherwise(c)
+    return F.when(c.startswith(BYTE_ORDER_MARK), F.substr(c, F.lit(2))).otherwise(c)
 
 
 def normalize_header(c: Column | str) -> Column:
@@ -56,5 +56,9 @@ def normalize_header(c: Column | str) -> Column:
 
 
 def variant_key(c: Column | str) -> Column:
-    """Spelling key for near-identical authors: no white space or '.', lower case."""
-    return F.lower(F.regexp_replace(col_of(c), f"[{_WHITESPACE_CLASS}.]", ""))
+    """Spelling key for near-identical authors: no white space or '.', simple lower case.
+
+    The two letters whose full lower-casing depends on their place or adds a
+    character are mapped first, so each letter has one lower-case form.
+    """
+    return F.lower(F.translate(F.regexp_replace(col_of(c), f"[{_WHITESPACE_CLASS}.]", ""), "İΣ", "iσ"))

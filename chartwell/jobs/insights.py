@@ -193,15 +193,19 @@ SELECT year, previous_year, genre, previous_genre FROM lagged
 WHERE previous_year IS NOT NULL AND genre IS DISTINCT FROM previous_genre"""
 
 GENRE_SHARE_CHANGE_SQL = f"""WITH {STAGED_CTE},
-counts AS (SELECT year, genre, count(*) AS n FROM staged WHERE year IS NOT NULL GROUP BY year, genre),
-totals AS (SELECT year, sum(n) AS total FROM counts GROUP BY year),
-h AS (
-    SELECT c.year, c.genre, (20000 * c.n + t.total) // (2 * t.total) AS h
-    FROM counts c JOIN totals t ON t.year = c.year
+sized AS (
+    SELECT year, genre, count(*) AS n, sum(count(*)) OVER (PARTITION BY year) AS listed
+    FROM staged GROUP BY year, genre HAVING year IS NOT NULL
+),
+shares AS (SELECT year, genre, (20000 * n + listed) // (2 * listed) AS hundredths FROM sized),
+changes AS (
+    SELECT year, genre, hundredths,
+           max(hundredths) OVER (PARTITION BY genre ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS before
+    FROM shares
 )
-SELECT a.year, a.genre, a.h / 100.0 AS pct_of_year, b.h / 100.0 AS previous_pct,
-       (a.h - b.h) / 100.0 AS change_pct
-FROM h a LEFT JOIN h b ON b.year = a.year - 1 AND b.genre IS NOT DISTINCT FROM a.genre"""
+SELECT year, genre, hundredths / 100.0 AS pct_of_year, before / 100.0 AS previous_pct,
+       (hundredths - before) / 100.0 AS change_pct
+FROM changes"""
 
 AUTHOR_VARIANT_CANDIDATES_SQL = f"""WITH {STAGED_CTE},
 authors AS (SELECT DISTINCT author FROM staged WHERE author <> ''),

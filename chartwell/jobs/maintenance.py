@@ -19,10 +19,14 @@ from chartwell.sources.tables import TableStore
 
 
 def raw_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Land both sources in the raw zone; rows landed per source and batch."""
+    """Land both sources in the raw zone; rows landed per source and batch.
+
+    The destination is ``root``, else the session setting ``chartwell.raw.root``,
+    else a fresh folder beneath the shared checkpoint folder.
+    """
     target = raw_zone.land_raw(spark, landed.chart_entries(spark, tables_dir),
                                landed.author_origins(spark, tables_dir),
-                               root or fresh_dir(spark, "raw"))
+                               root or spark.conf.get(raw_zone.RAW_ROOT_CONF, None) or fresh_dir(spark, "raw"))
     return raw_zone.landed_batches(spark, target)
 
 

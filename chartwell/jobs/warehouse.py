@@ -108,10 +108,11 @@ FCT_GENRE_OVERALL_SQL = f"""WITH {STAGED_CTE}
 SELECT genre, count(*) AS bestseller_rows FROM staged GROUP BY genre"""
 
 FCT_GENRE_BY_YEAR_SQL = f"""WITH {STAGED_CTE},
-counts AS (SELECT year, genre, count(*) AS n FROM staged WHERE year IS NOT NULL GROUP BY year, genre),
-totals AS (SELECT year, CAST(sum(n) AS BIGINT) AS total FROM counts GROUP BY year)
-SELECT c.year, make_date(CAST(c.year AS INTEGER), 1, 1) AS year_partition_date, c.genre,
-       c.n AS bestseller_rows, t.total AS total_rows,
-       {percent_sql('c.n', 't.total')} AS pct_of_year,
-       row_number() OVER (PARTITION BY c.year ORDER BY c.n DESC, c.genre ASC NULLS FIRST) AS genre_rank_in_year
-FROM counts c JOIN totals t ON c.year = t.year"""
+listed AS (
+    SELECT year, genre, count(*) AS bestseller_rows, CAST(sum(count(*)) OVER (PARTITION BY year) AS BIGINT) AS total_rows
+    FROM staged GROUP BY year, genre HAVING year IS NOT NULL
+)
+SELECT year, make_date(CAST(year AS INTEGER), 1, 1) AS year_partition_date, genre, bestseller_rows, total_rows,
+       {percent_sql('bestseller_rows', 'total_rows')} AS pct_of_year,
+       rank() OVER (PARTITION BY year ORDER BY -bestseller_rows, genre IS NOT NULL, genre) AS genre_rank_in_year
+FROM listed"""

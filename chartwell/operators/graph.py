@@ -51,7 +51,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad["bad"] == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, component`` for every vertex on an edge; component = its least vertex.
 
     ``edges`` has columns ``u`` and ``v`` (any orderable type, no nulls).
@@ -62,12 +62,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = (edges.where(F.col("u") != F.col("v"))
                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
                .checkpoint(eager=True))
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     leaves = current.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
     roots = current.select(F.col("v").alias("vertex"), F.col("v").alias("component")).distinct()
     return leaves.unionByName(roots)

@@ -53,7 +53,7 @@ def reject_reason(header_ok: F.Column, signed_year: bool = False) -> F.Column:
             .when(~fits_year("year", signed=signed_year), "year"))
 
 
-def flag_book_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
+def flag_book_lines(entries: DataFrame, files: DataFrame, signed_year: bool = False) -> DataFrame:
     """Book lines with ``reason``: the first failed rule, null when the line conforms.
 
     The per-file header verdict is joined by file name; it has one row per
@@ -61,7 +61,7 @@ def flag_book_lines(entries: DataFrame, files: DataFrame) -> DataFrame:
     """
     headers = file_header_ok(files, BOOK_SOURCE, BOOK_HEADER)
     return (entries.join(headers, "source_file", "left")
-            .withColumn("reason", reject_reason(F.col("header_ok")))
+            .withColumn("reason", reject_reason(F.col("header_ok"), signed_year))
             .drop("header_ok"))
 
 

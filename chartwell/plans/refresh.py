@@ -103,7 +103,7 @@ def refresh_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFram
             written[name] = store.write(name, df, partition_by, cluster_by)
             schemas[name] = df.schema
 
-    flagged_books = quality.flag_book_lines(entries, files)
+    flagged_books = quality.flag_book_lines(entries, files, signed_year=True)  # as its check
     build("raw_bestsellers", quality.typed_books(flagged_books))
     build("raw_author_nationality",
           quality.typed_lookup(quality.flag_lookup_lines(origins, files)))

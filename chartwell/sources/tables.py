@@ -109,6 +109,7 @@ class TableStore:
         for row in files:
             folder = row.path.rstrip("/").split("/")[-2]
             kind, _, number = folder.partition("-")
+            number = number.partition("-")[0]
             if kind in ("commit", "snapshot") and number.isdigit():
                 out.append((kind, int(number), row.path))
         return out
@@ -225,9 +226,10 @@ class TableStore:
             return dict(pool.map(one, list(frames)))
 
     def _write_entry(self, kind: str, version: int, rows: list) -> None:
-        # One file per entry, so an entry is either wholly present or absent.
+        # One file per entry, so an entry is either wholly present or absent. The folder's name is new each
+        # time: what a writer left when it was killed has no such file and never blocks the next commit.
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.log_path}/{kind}-{version:012d}"))
+         .write.mode("errorifexists").parquet(f"{self.log_path}/{kind}-{version:012d}-{uuid.uuid4().hex}"))
 
     def commit(self, tables: dict[str, str], marks: Iterable[str] = (),
                segments: dict[str, str] | None = None, keep_others: bool = True,

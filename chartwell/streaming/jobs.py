@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep facts current as book files land.
 
-Book lines arrive as files in the raw zone (``sources.raw_zone``), one folder
-per landing batch. Each job reads that folder as a file stream, keeps its
-running result in a ``TableStore`` and checkpoints its progress, so after a
+Book lines arrive as Parquet files, in the table of landed lines or in the raw
+zone. Each job reads them in place as a file stream, keeps its running result in a ``TableStore`` and checkpoints its progress, so after a
 stop it resumes where it left off. Results are published through
 ``foreachBatch``: every micro-batch commits its output together with its batch
 id, and a batch id already committed is skipped when Spark replays it after a
@@ -31,19 +30,21 @@ from chartwell.plans.audit import lookup_rows
 from chartwell.plans.quality import file_header_ok
 from chartwell.schemas import BOOK_HEADER, BOOK_SOURCE, CHART_ENTRIES
 from chartwell.session import fresh_dir
-from chartwell.sources import landed, raw_zone
+from chartwell.sources import landed
 from chartwell.sources.tables import TableStore
 
 
-def book_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """Landed book lines as a stream over the raw zone, oldest files first.
+def book_stream(spark: SparkSession, books: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Landed book lines as a stream over the Parquet files in the folder or pattern ``books``, oldest first.
 
     ``max_files_per_trigger`` bounds each micro-batch, so catching up after a
-    long stop proceeds in steps of bounded size.
+    long stop proceeds in steps of bounded size. Files count however old their
+    time is: a late one would otherwise be skipped silently.
     """
     return (spark.readStream.schema(CHART_ENTRIES)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(raw_zone.source_path(raw_root, BOOK_SOURCE)))
+            .option("maxFileAge", "36500d")
+            .parquet(books))
 
 
 CHANGES = "changes"
@@ -109,11 +110,11 @@ def genre_by_year_updates(books: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bestseller_rows"))
 
 
-def keep_genre_by_year(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
+def keep_genre_by_year(spark: SparkSession, books: str, store_root: str) -> DataFrame:
     store = TableStore(spark, store_root)
-    run_stream(genre_by_year_updates(book_stream(spark, raw_root)), change_log_sink(store, ["year", "genre"]),
+    run_stream(genre_by_year_updates(book_stream(spark, books)), change_log_sink(store, ["year", "genre"]),
                f"{store_root}/_checkpoint")
-    return current_result(store, genre_by_year_updates(book_stream(spark, raw_root)), ["year", "genre"])
+    return current_result(store, genre_by_year_updates(book_stream(spark, books)), ["year", "genre"])
 
 
 APPEARANCE_DELTAS = "appearance_deltas"
@@ -159,7 +160,7 @@ def _author_stores(spark: SparkSession, store_root: str) -> tuple[TableStore, Ta
     return TableStore(spark, f"{store_root}/appearances"), TableStore(spark, f"{store_root}/titles")
 
 
-def keep_author_appearances(spark: SparkSession, raw_root: str, store_root: str) -> DataFrame:
+def keep_author_appearances(spark: SparkSession, books: str, store_root: str) -> DataFrame:
     """Per-author appearances, distinct titles and year span, kept by two streams.
 
     One stream appends, per micro-batch, each author's rows and year span.
@@ -169,7 +170,7 @@ def keep_author_appearances(spark: SparkSession, raw_root: str, store_root: str)
     their micro-batches hold; the facts are the sums over the appended rows.
     """
     appearances, titles = _author_stores(spark, store_root)
-    rows = staging.staged_core(book_stream(spark, raw_root)).select("author", "name", "year")
+    rows = staging.staged_core(book_stream(spark, books)).select("author", "name", "year")
     firsts = rows.where(F.col("name").isNotNull()).dropDuplicates(["author", "name"])
     queries = [
         start_stream(rows, append_sink(appearances, APPEARANCE_DELTAS, _appearance_deltas),
@@ -224,11 +225,11 @@ def missing_author_updates(books: DataFrame, origins: DataFrame) -> DataFrame:
     return unmatched.groupBy("author").agg(F.min("landed_at").alias("first_landed_at"))
 
 
-def keep_missing_authors(spark: SparkSession, raw_root: str, origins: DataFrame, store_root: str) -> DataFrame:
+def keep_missing_authors(spark: SparkSession, books: str, origins: DataFrame, store_root: str) -> DataFrame:
     store = TableStore(spark, store_root)
-    run_stream(missing_author_updates(book_stream(spark, raw_root), origins),
+    run_stream(missing_author_updates(book_stream(spark, books), origins),
                change_log_sink(store, ["author"]), f"{store_root}/_checkpoint")
-    return current_result(store, missing_author_updates(book_stream(spark, raw_root), origins), ["author"])
+    return current_result(store, missing_author_updates(book_stream(spark, books), origins), ["author"])
 
 
 def load_monitor_updates(books: DataFrame, files: DataFrame) -> DataFrame:
@@ -241,43 +242,44 @@ def load_monitor_updates(books: DataFrame, files: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("book_rows"), F.count_if(rejected).alias("rejected_rows")))
 
 
-def keep_load_monitor(spark: SparkSession, raw_root: str, files: DataFrame, store_root: str) -> DataFrame:
+def keep_load_monitor(spark: SparkSession, books: str, files: DataFrame, store_root: str) -> DataFrame:
     store = TableStore(spark, store_root)
-    run_stream(load_monitor_updates(book_stream(spark, raw_root), files),
+    run_stream(load_monitor_updates(book_stream(spark, books), files),
                change_log_sink(store, ["load_id"]), f"{store_root}/_checkpoint")
-    return current_result(store, load_monitor_updates(book_stream(spark, raw_root), files), ["load_id"])
+    return current_result(store, load_monitor_updates(book_stream(spark, books), files), ["load_id"])
 
 
 def _landed(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:
-    """Land the book lines in a fresh raw zone; returns (raw root, job folder)."""
-    job_root = fresh_dir(spark, label)
-    raw_root = f"{job_root}/raw"
-    raw_zone.land_source(landed.chart_entries(spark, tables_dir), raw_root, BOOK_SOURCE)
-    return raw_root, f"{job_root}/state"
+    """The landed book lines, read in place, and a new folder for the job's state.
+
+    A file stream takes folders or patterns; the pattern matches the table
+    whether it is one file or a folder of files.
+    """
+    return f"{tables_dir.rstrip('/')}/chart_entries.parque[t]", fresh_dir(spark, label)
 
 
 def streaming_genre_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-year genre counts kept current as book files land."""
-    raw_root, state = _landed(spark, tables_dir, "streaming_genre_by_year")
-    return keep_genre_by_year(spark, raw_root, state)
+    books, state = _landed(spark, tables_dir, "streaming_genre_by_year")
+    return keep_genre_by_year(spark, books, state)
 
 
 def streaming_author_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-author appearances, distinct titles and year span kept current as files land."""
-    raw_root, state = _landed(spark, tables_dir, "streaming_author_appearances")
-    return keep_author_appearances(spark, raw_root, state)
+    books, state = _landed(spark, tables_dir, "streaming_author_appearances")
+    return keep_author_appearances(spark, books, state)
 
 
 def streaming_missing_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charting authors without a lookup line, flagged as files land."""
-    raw_root, state = _landed(spark, tables_dir, "streaming_missing_authors")
-    return keep_missing_authors(spark, raw_root, landed.author_origins(spark, tables_dir), state)
+    books, state = _landed(spark, tables_dir, "streaming_missing_authors")
+    return keep_missing_authors(spark, books, landed.author_origins(spark, tables_dir), state)
 
 
 def streaming_load_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running book and rejected rows per landing batch."""
-    raw_root, state = _landed(spark, tables_dir, "streaming_load_monitor")
-    return keep_load_monitor(spark, raw_root, landed.landed_files(spark, tables_dir), state)
+    books, state = _landed(spark, tables_dir, "streaming_load_monitor")
+    return keep_load_monitor(spark, books, landed.landed_files(spark, tables_dir), state)
 
 
 STREAMING_GENRE_BY_YEAR_SQL = f"""WITH {STAGED_CTE}

@@ -97,3 +97,21 @@ def test_header_normalisation(spark):
 
 def test_variant_key(spark):
     assert one(spark, variant_key, "E. F.\tQuill") == one(spark, variant_key, "e.f. quill") == "efquill"
+
+
+def test_strict_checks_reject_a_trailing_line_break(spark):
+    for check, value in ((fits_integer, "12"), (fits_decimal, "4.7"), (fits_year, "2019")):
+        assert one(spark, check, value) and not one(spark, check, value + "\n")
+
+
+@pytest.mark.parametrize("whole", [10**12 + 7, 10**13 + 1])
+def test_percent_is_exact_for_very_large_counts(spark, whole):
+    parts = [whole * k // 4001 for k in range(1, 4001)]
+    df = spark.createDataFrame([(p, whole) for p in parts], "p long, w long")
+    assert [r.x for r in df.select(percent("p", "w").alias("x")).collect()] == [
+        (20000 * p + whole) // (2 * whole) / 100 for p in parts]
+
+
+def test_variants_share_one_simple_lower_case(spark):
+    assert one(spark, variant_key, "ΝΙΚΟΣ. Α") == one(spark, variant_key, "νικοσ α")
+    assert one(spark, variant_key, "İ. Kaya") == "ikaya"

@@ -79,6 +79,14 @@ def test_refresh_builds_every_table_and_reruns_the_same(spark, scratch):
     assert rows(store.read("fct_genre_by_year")) == first
 
 
+def test_refresh_loads_every_line_its_check_accepts(spark, scratch):
+    books = [(*b[:5], "+2019", *b[6:]) if i == 0 else b for i, b in enumerate(golden.BOOKS)]
+    store = TableStore(spark, scratch)
+    refresh.refresh_warehouse(spark, golden.entries(spark, books), golden.origins(spark), files_frame(spark), store)
+    assert store.read("raw_bestsellers").count() == len(books)
+    assert store.read("raw_bestsellers").where("year = 2019").count() >= 1
+
+
 def test_output_check_after_a_refresh(spark, scratch):
     store = TableStore(spark, scratch)
     assert {r.table_name: r.exists for r in refresh.check_outputs(spark, store).collect()} == {
@@ -163,15 +171,19 @@ def test_incremental_merge_resumes_without_double_counting(spark, scratch):
 
 def test_stream_restart_counts_each_row_once(spark, scratch):
     raw, state = f"{scratch}/raw", f"{scratch}/state"
+    books = raw_zone.source_path(raw, BOOK_SOURCE)
     early = golden.entries(spark, golden.BOOKS[:5], load_id="2025-01-01")
     late = golden.entries(spark, golden.BOOKS[5:], load_id="2025-01-02",
                           source_file="bestsellers_2025-01-02_p000_00001.csv")
     raw_zone.land_source(early, raw, BOOK_SOURCE)
-    streaming.keep_genre_by_year(spark, raw, state)
-    streaming.keep_author_appearances(spark, raw, f"{state}-authors")
+    streaming.keep_genre_by_year(spark, books, state)
+    streaming.keep_author_appearances(spark, books, f"{state}-authors")
     raw_zone.land_source(late, raw, BOOK_SOURCE)
-    got = streaming.keep_genre_by_year(spark, raw, state)
-    authors = streaming.keep_author_appearances(spark, raw, f"{state}-authors")
+    for folder, _, names in os.walk(f"{books}/load_id=2025-01-02"):
+        for name in names:  # a file that arrives with an old time counts like any other
+            os.utime(os.path.join(folder, name), (1e9, 1e9))
+    got = streaming.keep_genre_by_year(spark, books, state)
+    authors = streaming.keep_author_appearances(spark, books, f"{state}-authors")
     staged = staging.stg_bestsellers(early.unionByName(late))
     want = staged.where(F.col("year").isNotNull()).groupBy("year", "genre").count()
     assert rows(got) == rows(want)
@@ -250,3 +262,15 @@ def test_landed_csv_lines_keep_line_numbers_and_batch(spark, scratch):
          "80", "0", "2010", "Non Fiction"),
         ("bestsellers_2025-01-02_p000_00001.csv", 4, "2025-01-02", "Bare", "Bo Renn", None, "12", None, "2009", None),
     ]
+
+
+def test_a_killed_commit_does_not_block_the_next(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.commit({"t": store.write("t", spark.range(3))})
+    # What a writer leaves when it is killed while publishing version 2.
+    for name in ("commit-000000000002", "commit-000000000002-killed"):
+        os.makedirs(f"{scratch}/_log/{name}/_temporary/0")
+    again = TableStore(spark, scratch)
+    assert again.read("t").count() == 3
+    again.commit({"t": again.write("t", spark.range(5))})
+    assert TableStore(spark, scratch).read("t").count() == 5
