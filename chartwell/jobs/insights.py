@@ -82,6 +82,22 @@ def genre_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.genre_label_variants(_staged(spark, tables_dir))
 
 
+def genre_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Appearances per list year, genre and price band."""
+    return insights.genre_price_bands(_staged(spark, tables_dir))
+
+
+def author_first_listing_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many years after an author's first list year the first batch with it landed."""
+    return insights.author_first_listing_lag(staging.staged_core(landed.chart_entries(spark, tables_dir), "load_id"))
+
+
+def nationality_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nationalities that look-alike spellings suggest for unresolved authors."""
+    return insights.nationality_suggestions(landed.chart_entries(spark, tables_dir),
+                                            landed.author_origins(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing batch, rows older than years earlier batches reached."""
     return landing.late_arrivals(landed.chart_entries(spark, tables_dir))

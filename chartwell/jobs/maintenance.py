@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwell.jobs.reference_sql import BOOK_AUTHORS_CTE, STAGED_CTE, WS
 from chartwell.jobs.warehouse import FCT_AUTHOR_APPEARANCES_SQL
-from chartwell.plans import incremental, refresh, staging
+from chartwell.plans import incremental, refresh, staging, warehouse
 from chartwell.session import fresh_dir
 from chartwell.sources import landed, raw_zone
 from chartwell.sources.tables import TableStore
@@ -38,6 +38,20 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None = N
                                      landed.landed_files(spark, tables_dir), store)
 
 
+def refresh_output_check(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the four fact tables and check that each is stored, holds rows and adds up to the staged rows."""
+    store = TableStore(spark, root or fresh_dir(spark, "fact_check"))
+    staged = staging.stg_bestsellers(landed.chart_entries(spark, tables_dir))
+    lookup = staging.raw_lookup(landed.author_origins(spark, tables_dir))
+    store.commit(store.write_many({
+        "fct_author_appearances": warehouse.fct_author_appearances(staged),
+        "fct_nationality_distribution": warehouse.fct_nationality_distribution(staged, lookup),
+        "fct_genre_overall": warehouse.fct_genre_overall(staged),
+        "fct_genre_by_year": warehouse.fct_genre_by_year(staged),
+    }))
+    return refresh.check_fact_totals(store, staged)
+
+
 def report_metrics_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The report's six unfiltered frames, each written as a table; row count per frame."""
     store = TableStore(spark, root or fresh_dir(spark, "report_metrics"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartwell.functions import percent, percent_hundredths, variant_key
+from chartwell.functions import percent, percent_hundredths, trim_text, variant_key
 from chartwell.operators.ranking import rank_in_group, top_per_group
 from chartwell.plans.warehouse import author_rows_with_nationality, genre_year_counts
 
@@ -207,3 +207,42 @@ def genre_label_variants(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_labels"),
         F.sum("rows").cast("long").alias("bestseller_rows"))
     return grouped.where(F.col("n_labels") >= 2)
+
+
+def genre_price_bands(staged: DataFrame) -> DataFrame:
+    """Appearances per list year, genre and price band; a price that does not parse has no band."""
+    band = (F.when(F.col("price") < 10, "0-9").when(F.col("price") < 20, "10-19")
+            .when(F.col("price").isNotNull(), "20+"))
+    return (staged.where(F.col("year").isNotNull()).groupBy("year", "genre", band.alias("price_band"))
+            .agg(F.count("*").alias("bestseller_rows")))
+
+
+def author_first_listing_lag(staged: DataFrame) -> DataFrame:
+    """Per author, years from the first list year to the first landing batch that carried that year.
+
+    ``staged`` has ``author, year`` and the ``load_id`` of the batch, a date.
+    """
+    first = F.min(F.when(F.col("year").isNotNull(), F.struct("year", "load_id")))
+    return staged.groupBy("author").agg(first.alias("first")).select(
+        "author", F.col("first.year").alias("first_year"), F.col("first.load_id").alias("first_load_id"),
+        (F.substring("first.load_id", 1, 4).try_cast("long") - F.col("first.year")).alias("lag_years"))
+
+
+def nationality_suggestions(entries: DataFrame, origins: DataFrame) -> DataFrame:
+    """Nationalities of curated look-alike spellings for charting authors the lookup does not resolve.
+
+    The last landed line of a lookup author counts. Book lines are counted per
+    author before any join, and each spelling key carries its distinct
+    nationalities, so no pairs of spellings are formed.
+    """
+    landed = F.struct("load_id", "source_file", "line_no")
+    curated = (origins.select(trim_text("author").alias("author"), trim_text("nationality").alias("nationality"),
+                              landed.alias("landed")).where("author != ''")
+               .groupBy("author").agg(F.max_by("nationality", "landed").alias("nationality"))
+               .where("nationality != '' AND nationality != 'Unknown'"))
+    alike = curated.groupBy(variant_key("author").alias("spelling")).agg(
+        F.sort_array(F.collect_set("nationality")).alias("nationalities"))
+    authors = (entries.select(trim_text("author").alias("author")).where("author != ''")
+               .groupBy("author").agg(F.count("*").alias("appearances")))
+    return (authors.join(curated, "author", "left_anti").withColumn("spelling", variant_key("author"))
+            .join(alike, "spelling").select("author", "appearances", "nationalities"))

@@ -172,3 +172,26 @@ def check_outputs(spark: SparkSession, store: TableStore, tables=FACT_TABLES) ->
         n = row_count(spark, path) if path else None
         rows.append((name, path is not None, n, bool(n)))
     return spark.createDataFrame(rows, OUTPUT_CHECK_SCHEMA)
+
+
+def check_fact_totals(store: TableStore, staged: DataFrame) -> DataFrame:
+    """Each published fact table's rows and appearances beside those of the ``staged`` rows it came from.
+
+    A table passes when it exists and holds rows. Differing totals are shown, not
+    failed: an author with several lookup lines counts under each nationality.
+    """
+    expected = staged.agg(F.count("*").alias("all_rows"), F.count("year").alias("dated_rows"))  # one row
+    checks = None
+    for name in FACT_TABLES:
+        table = store.read(name)
+        if table is None:
+            found = expected.select(F.lit(None).cast("long").alias("row_count"), F.lit(None).cast("long").alias("appearances"))
+        else:
+            measure = "bestseller_appearances" if name == "fct_author_appearances" else "bestseller_rows"
+            found = table.agg(F.count("*").alias("row_count"), F.coalesce(F.sum(measure), F.lit(0)).alias("appearances"))
+        row = found.join(F.broadcast(expected)).select(
+            F.lit(name).alias("table_name"), F.lit(table is not None).alias("present"), "row_count", "appearances",
+            F.col("dated_rows" if name == "fct_genre_by_year" else "all_rows").alias("expected_appearances"),
+            (F.coalesce("row_count", F.lit(0)) > 0).alias("passed"))
+        checks = row if checks is None else checks.unionByName(row)
+    return checks
