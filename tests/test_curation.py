@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from chartwell.jobs import maintenance
+from chartwell.jobs import maintenance, reports
 from chartwell.plans import insights, staging
 
 
@@ -46,3 +46,11 @@ def test_fact_totals_match_the_staged_rows(spark, tables_dir):
     for name in ("fct_author_appearances", "fct_genre_overall", "fct_genre_by_year"):
         assert rows[name]["appearances"] == rows[name]["expected_appearances"] > 0
     assert rows["fct_nationality_distribution"]["appearances"] >= rows["fct_genre_overall"]["appearances"]
+
+
+def test_report_jobs_take_years_and_length(spark, tmp_path):
+    entries(spark, ("A", "2001", "F", "1", "b"), ("B", "2012", "F", "1", "b"), ("B", "2013", "N", "1", "b"),
+            ("C", "2013", "N", "1", "b")).write.parquet(f"{tmp_path}/chart_entries.parquet")
+    assert [r["author"] for r in reports.top_authors(spark, str(tmp_path), n=1).collect()] == ["B"]
+    assert [r["author"] for r in reports.top_authors(spark, str(tmp_path), years=(2001, 2005)).collect()] == ["A"]
+    assert {r["genre"] for r in reports.genre_mix(spark, str(tmp_path), years=(2013, 2013)).collect()} == {"N"}
