@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwell.jobs import approximate, audit, identity, insights, maintenance, quality, reports, warehouse
 from chartwell.session import build_session
+from chartwell.streaming import files as streaming_files
 from chartwell.streaming import jobs as streaming
 
-JOB_MODULES = [warehouse, reports, audit, quality, insights, maintenance, approximate, identity, streaming]
+JOB_MODULES = [warehouse, reports, audit, quality, insights, maintenance, approximate, identity, streaming,
+               streaming_files]
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

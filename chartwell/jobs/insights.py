@@ -98,6 +98,11 @@ def nationality_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             landed.author_origins(spark, tables_dir))
 
 
+def author_nationality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated nationalities of each lookup author with the landing batches between which they held."""
+    return insights.author_nationality_history(landed.author_origins(spark, tables_dir))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing batch, rows older than years earlier batches reached."""
     return landing.late_arrivals(landed.chart_entries(spark, tables_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwell.jobs.reference_sql import BOOK_AUTHORS_CTE, STAGED_CTE, WS
 from chartwell.jobs.warehouse import FCT_AUTHOR_APPEARANCES_SQL
-from chartwell.plans import incremental, refresh, staging, warehouse
+from chartwell.plans import incremental, refresh, staging, stored_files, warehouse
 from chartwell.session import fresh_dir
 from chartwell.sources import landed, raw_zone
 from chartwell.sources.tables import TableStore
@@ -76,6 +76,23 @@ def incremental_author_appearances(spark: SparkSession, tables_dir: str, root: s
     return incremental.read_facts(store)
 
 
+def incremental_year_partitions(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                max_batches: int | None = None) -> DataFrame:
+    """Merge pending landing batches into staging by list year; growth per batch and touched year.
+
+    Run again on the same ``root`` after new batches land, or after a stop.
+    """
+    store = TableStore(spark, root or fresh_dir(spark, "year_partitions"))
+    incremental.merge_into_staging(landed.chart_entries(spark, tables_dir), store, max_batches)
+    return incremental.partition_growth(store)
+
+
+def csv_landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored CSV files, corrections included, compared record by record with the landed lines."""
+    return stored_files.compare_with_landed(landed.landed_csv(spark, tables_dir), landed.chart_entries(spark, tables_dir),
+                                            landed.author_origins(spark, tables_dir))
+
+
 RAW_LANDING_SQL = """SELECT 'bestsellers' AS source, load_id, count(*) AS rows_landed FROM chart_entries GROUP BY load_id
 UNION ALL
 SELECT 'author_nationality', load_id, count(*) FROM author_origins GROUP BY load_id"""

@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwell.schemas import FCT_AUTHOR_APPEARANCES
+from chartwell.plans import staging
+from chartwell.schemas import FCT_AUTHOR_APPEARANCES, STG_BESTSELLERS
 from chartwell.sources.tables import TableStore
 
 FACTS = "author_appearances"
@@ -97,3 +98,30 @@ def merge_pending_batches(entries: DataFrame, staged_of, store: TableStore,
     rows = staged_of(entries.where(F.col("load_id").isin(chosen)))
     merge_rows(store, rows, [f"load_id={b}" for b in chosen])
     return chosen
+
+
+STAGING = "staging"
+STAGING_WITH_BATCH = T.StructType([*STG_BESTSELLERS.fields, T.StructField("load_id", T.StringType())])
+
+
+def merge_into_staging(entries: DataFrame, store: TableStore, max_batches: int | None = None) -> list[str]:
+    """Stage pending landing batches, oldest first, into a table partitioned by list year; returns the batches.
+
+    New rows become new files in the partitions of their years, so no year is
+    rewritten. Rows and batch marks are published together: a merge that stops
+    early leaves nothing behind, and a batch merged before is skipped.
+    """
+    chosen = pending_batches(entries, store)[:max_batches]
+    if chosen:
+        staged = staging.stg_bestsellers(entries.where(F.col("load_id").isin(chosen)), "load_id")
+        path = store.write_segment(STAGING, staged, ["year_partition_date"], ["genre", "author"])
+        store.commit({}, marks=[f"load_id={b}" for b in chosen], segments={STAGING: path})
+    return chosen
+
+
+def partition_growth(store: TableStore) -> DataFrame:
+    """Per landing batch and list year it touched: the rows it added and the year's stored rows up to it."""
+    added = store.read_segments(STAGING, STAGING_WITH_BATCH).groupBy("load_id", "year").agg(
+        F.count("*").alias("added_rows"))
+    so_far = Window.partitionBy("year").orderBy("load_id")
+    return added.select("load_id", "year", "added_rows", F.sum("added_rows").over(so_far).alias("partition_rows"))

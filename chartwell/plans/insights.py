@@ -246,3 +246,21 @@ def nationality_suggestions(entries: DataFrame, origins: DataFrame) -> DataFrame
                .groupBy("author").agg(F.count("*").alias("appearances")))
     return (authors.join(curated, "author", "left_anti").withColumn("spelling", variant_key("author"))
             .join(alike, "spelling").select("author", "appearances", "nationalities"))
+
+
+def author_nationality_history(origins: DataFrame) -> DataFrame:
+    """Periods ``author, nationality, valid_from, valid_to`` in which a lookup author's nationality held.
+
+    A landing batch's last line of an author counts. A period ends with the batch
+    that brings another value (null being one); the latest has no ``valid_to``.
+    """
+    last = F.max(F.struct("source_file", "line_no", trim_text("nationality").alias("nationality")))
+    per_batch = (origins.select(trim_text("author").alias("author"), "load_id", "source_file", "line_no", "nationality")
+                 .where("author != ''").groupBy("author", "load_id").agg(last.alias("last"))
+                 .select("author", "load_id", "last.nationality"))
+    # One row per author and batch remains, so even a much corrected author has a short window.
+    order = Window.partitionBy("author").orderBy("load_id")
+    opens = F.lag("load_id").over(order).isNull() | ~F.lag("nationality").over(order).eqNullSafe(F.col("nationality"))
+    periods = per_batch.withColumn("opens", opens).where("opens")
+    return periods.select("author", "nationality", F.col("load_id").alias("valid_from"),
+                          F.lead("load_id").over(order).alias("valid_to"))

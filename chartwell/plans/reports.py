@@ -9,6 +9,8 @@ code-point order, a null label first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -190,3 +192,43 @@ def year_bounds(books: DataFrame) -> DataFrame:
     """Earliest and latest list year (unusual years such as 0 count)."""
     return books.agg(F.min("year").cast("long").alias("min_year"),
                      F.max("year").cast("long").alias("max_year"))
+
+
+def report_page(books: DataFrame, lookup: DataFrame, years: Years, n: int = 10, metric: str = "bestseller_rows",
+                nationalities: int = 12) -> DataFrame:
+    """Everything the report page shows for a selection: ``view, year, position, label, value``.
+
+    Views are ``dataset_rows`` and ``dataset_authors`` (one figure each), the first
+    ``n`` ``authors``, the first ``nationalities`` with their ``metric``, all
+    ``genres``, and ``genre_by_year``. Lists are ranked by rows, then by label, a
+    null label first. The lines are read once: all views derive from the rows
+    per author, genre and year.
+    """
+    if metric not in ("bestseller_rows", "distinct_authors"):
+        raise ValueError(f"unknown metric {metric!r}")
+    cells = (in_years(books, years).groupBy("author", "genre", "year").agg(F.count("*").alias("rows"))
+             .checkpoint(eager=True))
+
+    def rows_per(*keys: str) -> DataFrame:
+        return cells.groupBy(*keys).agg(F.sum("rows").alias("rows"))
+
+    def view(name: str, df: DataFrame, label: str | None, value: str, year: str | None = None) -> DataFrame:
+        return df.select(F.lit(name).alias("view"), (F.col(year) if year else F.lit(None)).cast("long").alias("year"),
+                         (F.col("position") if label else F.lit(1)).cast("long").alias("position"),
+                         (F.col(label) if label else F.lit(None)).cast("string").alias("label"),
+                         F.col(value).cast("long").alias("value"))
+
+    totals = cells.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count_distinct("author").alias("authors"))
+    by_rows = lambda label: [F.desc("rows"), F.asc_nulls_first(label)]
+    nations = (with_nationality(rows_per("author"), lookup).groupBy("nationality")
+               .agg(F.sum("rows").alias("bestseller_rows"), F.count_distinct("author").alias("distinct_authors")))
+    views = [
+        view("dataset_rows", totals, None, "rows"),
+        view("dataset_authors", totals, None, "authors"),
+        view("authors", top_n(rows_per("author"), by_rows("author"), n), "author", "rows"),
+        view("nationalities", top_n(nations, nationality_order(), nationalities), "nationality", metric),
+        view("genres", number_rows(rows_per("genre"), by_rows("genre")), "genre", "rows"),
+        view("genre_by_year", rank_in_group(rows_per("year", "genre"), ["year"], by_rows("genre"), "position"),
+             "genre", "rows", "year"),
+    ]
+    return reduce(DataFrame.unionByName, views)

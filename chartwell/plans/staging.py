@@ -38,24 +38,24 @@ def _staged_rows(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("name").isNotNull() & F.col("author").isNotNull())
 
 
-def stg_bestsellers(entries: DataFrame) -> DataFrame:
+def stg_bestsellers(entries: DataFrame, *extra: str) -> DataFrame:
     """Staged book rows: one per landed line with a non-null title and author.
 
     Text is trimmed (an all-space author becomes ''), repeated lines all count,
     years are whole numbers in 1-9999 and ``year_partition_date`` is 1 January
-    of the year.
+    of the year. ``extra`` names raw fields to keep as they are.
     """
-    text = trimmed_fields(_staged_rows(entries), *BOOK_TEXT_FIELDS)
+    text = _staged_rows(entries).select(*[trim_text(f).alias(f) for f in BOOK_TEXT_FIELDS], *extra)
     typed = text.select(
         "name", "author", "genre",
         staged_year("year", trimmed=True).alias("year"),
         staged_whole("reviews", trimmed=True).alias("reviews"),
         staged_whole("price", trimmed=True).alias("price"),
-        decimal_value("user_rating", trimmed=True).alias("user_rating"),
+        decimal_value("user_rating", trimmed=True).alias("user_rating"), *extra,
     )
     return typed.select("name", "author", "genre", "year",
                         year_start_date("year").alias("year_partition_date"),
-                        "reviews", "price", "user_rating")
+                        "reviews", "price", "user_rating", *extra)
 
 
 def staged_core(entries: DataFrame, *extra: str) -> DataFrame:

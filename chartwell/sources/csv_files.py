@@ -1,16 +1,19 @@
 """Readers for landed CSV files.
 
+- ``csv_records``: the records of whole files held in a column, each file read
+  by its own header.
 - ``load_books_csv`` / ``load_lookup_csv``: strict loads with the declared
   types; the header is checked against the declared names and a malformed
-  value fails the read.
+  value fails the read, whichever columns are used later.
 - ``read_csv_text``: every column as text, headers normalised the way the
   report reads them (stripped, lower-cased, spaces to '_').
 - ``read_csv_columns``: named columns as text, addressed by exact header.
 - ``read_landed_lines``: landed files as landing-table rows (file, line number,
   batch, landing time, fields as text).
 
-Quotes are escaped by doubling (``"The ""Long"" Road, Again"``), as in the
-landed files. A UTF-8 byte order mark is dropped by the reader. Quoted line
+All but ``csv_records`` and ``read_landed_lines`` expect the files of one read
+to share a header, and fail if they do not. Quotes are escaped by doubling
+(``"The ""Long"" Road, Again"``), as in the landed files. A UTF-8 byte order mark is dropped by the reader. Quoted line
 breaks need ``multi_line=True``, which reads each file in one task, so it is
 off by default for the large book files.
 """
@@ -19,11 +22,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartwell.functions import trim_text
+from chartwell.functions import fits_decimal, fits_integer, fits_year, strip_bom, trim_text
 
 # Declared CSV headers and types of the two seeds, in file order.
 BOOK_CSV_SCHEMA = T.StructType([
@@ -35,7 +38,7 @@ BOOK_CSV_SCHEMA = T.StructType([
     T.StructField("Year", T.LongType()),
     T.StructField("Genre", T.StringType()),
 ])
-BOOK_COLUMNS = ["name", "author", "user_rating", "reviews", "price", "year", "genre"]
+BOOK_FIELDS = ["name", "author", "user_rating", "reviews", "price", "year", "genre"]
 
 LOOKUP_CSV_SCHEMA = T.StructType([
     T.StructField("author", T.StringType()),
@@ -43,6 +46,45 @@ LOOKUP_CSV_SCHEMA = T.StructType([
 ])
 
 
+# A record with its line end: text outside quotes, or quoted text, which may hold line breaks. Possessive
+# repeats keep the match linear; a quote that is never closed runs to the end of the file.
+_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+(?:"|\z))*+(?:\r?\n|\z)'
+# A field behind its comma, so that even an empty one matches something.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def _fields(record: Column) -> Column:
+    """The fields of one record as text, unquoted; empty ones are null."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
+    bare = lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
+    return F.transform(found, lambda f: F.nullif(F.coalesce(bare(f), f), F.lit("")))
+
+
+def csv_records(files: DataFrame, *keep: str, content: str = "content") -> DataFrame:
+    """``keep, line_no, header_line, header, fields``: one row per record of every row of ``files``.
+
+    ``content`` holds a whole UTF-8 file as bytes or text. Records are numbered
+    from the header as 1, which is returned too; blank lines are skipped. A file
+    without any text has an empty header. ``named_fields`` picks fields by name.
+    """
+    text = strip_bom(F.col(content).cast("string"))
+    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0)), lambda r: F.btrim(r, F.lit("\r\n")) != "")
+    records = F.transform(records, lambda r: F.regexp_replace(r, r"\r?\n\z", ""))
+    split = files.select(*keep, records.alias("__records")).withColumn(
+        "__records", F.when(F.size("__records") > 0, F.col("__records")).otherwise(F.array(F.lit(""))))
+    rows = split.select(*keep, F.get("__records", F.lit(0)).alias("header_line"),
+                        F.posexplode("__records").alias("__at", "__record"))
+    return rows.select(*keep, (F.col("__at") + 1).cast("long").alias("line_no"), "header_line",
+                       _fields(F.col("header_line")).alias("header"), _fields(F.col("__record")).alias("fields"))
+
+
+def named_fields(*names: str) -> list[Column]:
+    """Fields of ``csv_records`` by name, whatever the case and white space of the file's header; null where it has none."""
+    header = F.transform("header", lambda h: F.lower(F.regexp_replace(h, r"(?U)\s", "")))
+    place = lambda name: F.array_position(header, name.replace("_", "").replace(" ", "").lower()).cast("int")
+    return [F.get("fields", place(name) - 1).alias(name) for name in names]
+
+
 def _reader(spark: SparkSession, multi_line: bool):
     # Padding is data (an author padded with spaces is a different key), so
     # the reader must not strip it.
@@ -51,21 +93,29 @@ def _reader(spark: SparkSession, multi_line: bool):
             .option("multiLine", multi_line))
 
 
+def _same_header(spark: SparkSession, path: str | Sequence[str], multi_line: bool, names: Sequence[str]) -> DataFrame:
+    """Every column as text; fails on a file whose header is not ``names``."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return (_reader(spark, multi_line).schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
+            .option("columnPruning", False).csv(path))
+
+
 def load_books_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Strict typed load of book-list CSV files; columns renamed to snake case.
 
     The header must name the declared columns in order, and every value must
-    parse as its declared type, or the read fails.
+    fit its declared type, or the read fails, even if only other columns are used.
     """
-    df = (_reader(spark, multi_line).schema(BOOK_CSV_SCHEMA)
-          .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
-    return df.toDF(*BOOK_COLUMNS)
+    text = _same_header(spark, path, multi_line, BOOK_CSV_SCHEMA.names).toDF(*BOOK_FIELDS)
+    fits = fits_decimal("user_rating") & fits_integer("reviews") & fits_integer("price") & fits_year("year")
+    problem = F.concat(F.lit("a value does not fit its declared type: "), F.to_json(F.struct(*BOOK_FIELDS)))
+    checked = text.where(F.when(fits, True).otherwise(F.raise_error(problem).cast("boolean")))
+    return checked.select(*[F.col(c).cast(f.dataType).alias(c) for c, f in zip(BOOK_FIELDS, BOOK_CSV_SCHEMA)])
 
 
 def load_lookup_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Strict load of lookup CSV files (both columns text, header checked)."""
-    return (_reader(spark, multi_line).schema(LOOKUP_CSV_SCHEMA)
-            .option("enforceSchema", False).option("mode", "FAILFAST").csv(path))
+    return _same_header(spark, path, multi_line, LOOKUP_CSV_SCHEMA.names)
 
 
 def normalized_names(names: Sequence[str]) -> list[str]:
@@ -76,54 +126,40 @@ def normalized_names(names: Sequence[str]) -> list[str]:
     return out
 
 
+def _header(spark: SparkSession, path: str | Sequence[str], multi_line: bool) -> list[str]:
+    return _reader(spark, multi_line).csv(path).columns
+
+
 def read_csv_text(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Every column as text, with normalised header names; no inference pass."""
-    df = _reader(spark, multi_line).option("inferSchema", False).csv(path)
-    return df.toDF(*normalized_names(df.columns))
+    names = _header(spark, path, multi_line)
+    return _same_header(spark, path, multi_line, names).toDF(*normalized_names(names))
 
 
 def read_csv_columns(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
                      multi_line: bool = False, trim: bool = False) -> DataFrame:
     """Named columns as text, addressed by their exact header; optionally trimmed."""
-    df = _reader(spark, multi_line).option("inferSchema", False).csv(path)
-    missing = [c for c in columns if c not in df.columns]
+    names = _header(spark, path, multi_line)
+    missing = [c for c in columns if c not in names]
     if missing:
         raise ValueError(f"columns not in the header: {missing}")
+    df = _same_header(spark, path, multi_line, names)
     return df.select(*[(trim_text(F.col(f"`{c}`")) if trim else F.col(f"`{c}`")).alias(c) for c in columns])
 
 
-BOOK_FIELDS = ["name", "author", "user_rating", "reviews", "price", "year", "genre"]
-
-
 def read_landed_lines(spark: SparkSession, path: str | Sequence[str],
                       fields: Sequence[str] = tuple(BOOK_FIELDS)) -> DataFrame:
     """Landed CSV files as landing-table rows: file, line number, batch, landing time and text fields.
 
-    Each file is read whole by one task (a file is the unit that landed) and
-    split into lines; ``line_no`` counts from the header as line 1. Fields are
-    parsed from each line as text, in file column order, with doubled-quote
-    escaping; empty fields are null. A leading byte order mark and CRLF line
-    ends are dropped. ``load_id`` comes from a ``load_id=<batch>`` folder in
-    the path when there is one. Quoted line breaks inside a field are not
-    supported by this line-numbered reader; use ``read_csv_columns`` with
-    ``multi_line=True`` for such files.
+    Each file is read whole by one task (a file is the unit that landed, and must
+    stay below 2 GB) and by its own header. ``line_no`` counts from the header as
+    line 1. ``load_id`` comes from a ``load_id=<batch>`` folder in the path when
+    there is one.
     """
     files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("source_file"),
                      F.col("_metadata.file_path").alias("__path"),
-                     F.col("_metadata.file_modification_time").alias("landed_at"),
-                     F.col("value")))
-    text = F.regexp_replace(F.col("value"), "^\ufeff", "")
-    lines = files.select("source_file", "__path", "landed_at",
-                         F.posexplode(F.split(F.regexp_replace(text, "\r\n", "\n"), "\n")).alias("__pos", "__line"))
-    schema = ", ".join(f"`{f}` STRING" for f in fields)
-    body = lines.where((F.col("__pos") > 0) & (F.col("__line") != ""))
-    parsed = body.select(
-        "source_file", (F.col("__pos") + 1).cast("long").alias("line_no"),
-        F.regexp_extract("__path", "load_id=([^/]+)", 1).alias("__load"),
-        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
-        F.from_csv("__line", schema, {"escape": '"', "ignoreLeadingWhiteSpace": "false",
-                                      "ignoreTrailingWhiteSpace": "false"}).alias("__f"))
-    return parsed.select("source_file", "line_no",
-                         F.when(F.col("__load") != "", F.col("__load")).alias("load_id"),
-                         "landed_at", *[F.col(f"__f.`{f}`").alias(f) for f in fields])
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"), "value"))
+    records = csv_records(files, "source_file", "__path", "landed_at", content="value").where("line_no > 1")
+    load = F.nullif(F.regexp_extract("__path", "load_id=([^/]+)", 1), F.lit(""))
+    return records.select("source_file", "line_no", load.alias("load_id"), "landed_at", *named_fields(*fields))

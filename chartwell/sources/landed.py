@@ -1,9 +1,10 @@
 """Readers for the landing-zone tables.
 
-The landing zone holds four Parquet tables: ``chart_entries`` (one row per
+The landing zone holds five Parquet tables: ``chart_entries`` (one row per
 landed book-list line, fields kept as text), ``author_origins`` (one row per
-landed lookup line), ``landed_files`` (one row per landed file) and
-``load_plan`` (one row per expected file). Readers only name the table; the
+landed lookup line), ``landed_files`` (one row per landed file),
+``load_plan`` (one row per expected file) and ``landed_csv`` (one row per stored
+file version, with its bytes). Readers only name the table; the
 optimizer prunes the columns each query uses and pushes its filters into the
 scan.
 """
@@ -35,3 +36,7 @@ def landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_plan")
+
+
+def landed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_csv")

@@ -172,7 +172,9 @@ class TableStore:
         paths = self.segments(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # The base path lets segments that are partitioned themselves be read together.
+        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
+        return found.select(*schema.names)
 
     def marks(self) -> set[str]:
         return self.state()[2]
@@ -201,11 +203,14 @@ class TableStore:
         path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
         return write_table(df, path, partition_by, cluster_by)
 
-    def write_segment(self, name: str, df: DataFrame) -> str:
-        """Write new rows of append-only table ``name``; visible once committed."""
-        path = f"{self.root}/{name}/seg-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+    def write_segment(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
+                      cluster_by: Sequence[str] = ()) -> str:
+        """Write new rows of append-only table ``name``; visible once committed.
+
+        A table's segments are either all partitioned by the same columns or not at all.
+        """
+        label = "segment=" if partition_by else "seg-"
+        return write_table(df, f"{self.root}/{name}/{label}{uuid.uuid4().hex}", partition_by, cluster_by)
 
     def write_many(self, frames: dict[str, DataFrame],
                    layouts: dict[str, tuple[Sequence[str], Sequence[str]]] | None = None,
