@@ -141,6 +141,8 @@ book_fail AS (
 ),
 lookup_fail AS (
     SELECT (SELECT count(*) FROM author_origins WHERE author IS NULL)
+         + (SELECT count(*) FROM landed_files WHERE source = 'author_nationality'
+            AND (CASE WHEN starts_with(header, chr(65279)) THEN substr(header, 2) ELSE header END) <> 'author,nationality')
          + (SELECT count(*) FROM (SELECT author FROM author_origins WHERE author IS NOT NULL
                                   GROUP BY author HAVING count(*) > 1)) > 0 AS failed
 ),

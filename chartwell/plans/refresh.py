@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from chartwell.functions import strip_bom
 from chartwell.plans import quality, reports, staging, warehouse
-from chartwell.schemas import BOOK_HEADER, BOOK_SOURCE, STG_BESTSELLERS
+from chartwell.schemas import BOOK_HEADER, BOOK_SOURCE, LOOKUP_HEADER, LOOKUP_SOURCE, STG_BESTSELLERS
 from chartwell.sources.tables import TableStore, row_count
 
 ASSETS = [
@@ -71,13 +71,14 @@ def books_violations(entries: DataFrame, files: DataFrame) -> int:
     return int(counts.h or 0) + int(counts.r or 0)
 
 
-def lookup_violations(origins: DataFrame) -> int:
-    """Failed lookup checks: null authors and non-null authors on two or more lines."""
+def lookup_violations(origins: DataFrame, files: DataFrame) -> int:
+    """Failed lookup checks: wrong file headers, null authors and non-null authors on two or more lines."""
+    bad_headers = files.where((F.col("source") == LOOKUP_SOURCE) & (strip_bom("header") != LOOKUP_HEADER)).count()
     per_author = origins.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
     row = per_author.agg(
         F.sum(F.when(F.col("author").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.count_if(F.col("author").isNotNull() & (F.col("n") > 1)).alias("repeated")).first()
-    return int(row.nulls or 0) + int(row.repeated or 0)
+    return bad_headers + int(row.nulls or 0) + int(row.repeated or 0)
 
 
 def refresh_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFrame,
@@ -89,7 +90,7 @@ def refresh_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFram
     """
     status: dict[str, str] = {
         "raw_bestsellers": "failed" if books_violations(entries, files) else "built",
-        "raw_author_nationality": "failed" if lookup_violations(origins) else "built",
+        "raw_author_nationality": "failed" if lookup_violations(origins, files) else "built",
     }
     for asset in ASSETS[2:]:
         status[asset] = "built" if all(status[d] == "built" for d in DEPENDS[asset]) else "blocked"

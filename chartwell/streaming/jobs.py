@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep facts current as book files land.
 
 Book lines arrive as Parquet files, in the table of landed lines or in the raw
-zone. Each job reads them in place as a file stream, keeps its running result in a ``TableStore`` and checkpoints its progress, so after a
-stop it resumes where it left off. Results are published through
+zone. Each job reads them in place as a file stream, keeps its running result in
+a ``TableStore`` and checkpoints its progress, so after a stop it resumes where
+it left off. Results are published through
 ``foreachBatch``: every micro-batch commits its output together with its batch
 id, and a batch id already committed is skipped when Spark replays it after a
 failure, so each row counts exactly once.
@@ -211,42 +212,40 @@ def compact_author_deltas(spark: SparkSession, store_root: str) -> None:
     titles_store.compact_segments(TITLE_DELTAS, titles)
 
 
-def missing_author_updates(books: DataFrame, origins: DataFrame) -> DataFrame:
-    """Running first landing time of charting authors that have no lookup line.
+def first_landings(books: DataFrame) -> DataFrame:
+    """Running first landing time of every charting author.
 
-    The lookup is a static table joined to the stream; it has one row per
-    distinct lookup author.
+    Rows are aggregated before anything is joined, so an author with a large
+    share of all rows costs one row per task.
     """
-    known = lookup_rows(origins).select(F.col("author").alias("__known")).distinct()
-    authors = (books.select(trim_text("author").alias("author"), "landed_at")
-               .where(F.col("author").isNotNull() & (F.col("author") != "")))
-    unmatched = (authors.join(known, authors["author"] == known["__known"], "left")
-                 .where(F.col("__known").isNull()))
-    return unmatched.groupBy("author").agg(F.min("landed_at").alias("first_landed_at"))
+    authors = books.select(trim_text("author").alias("author"), "landed_at").where("author != ''")
+    return authors.groupBy("author").agg(F.min("landed_at").alias("first_landed_at"))
 
 
 def keep_missing_authors(spark: SparkSession, books: str, origins: DataFrame, store_root: str) -> DataFrame:
+    """Charting authors without a lookup line, by the lookup as it is now."""
     store = TableStore(spark, store_root)
-    run_stream(missing_author_updates(book_stream(spark, books), origins),
-               change_log_sink(store, ["author"]), f"{store_root}/_checkpoint")
-    return current_result(store, missing_author_updates(book_stream(spark, books), origins), ["author"])
+    updates = first_landings(book_stream(spark, books))
+    run_stream(updates, change_log_sink(store, ["author"]), f"{store_root}/_checkpoint")
+    known = lookup_rows(origins).select("author").distinct()
+    return current_result(store, updates, ["author"]).join(known, "author", "left_anti")
 
 
-def load_monitor_updates(books: DataFrame, files: DataFrame) -> DataFrame:
-    """Running book rows and strictly rejected rows per landing batch."""
-    headers = file_header_ok(files, BOOK_SOURCE, BOOK_HEADER)
-    rejected = ~(F.coalesce(F.col("header_ok"), F.lit(False)) & fits_decimal("user_rating")
-                 & fits_integer("reviews") & fits_integer("price") & fits_year("year"))
-    return (books.join(headers, "source_file", "left")
-            .groupBy("load_id")
-            .agg(F.count(F.lit(1)).alias("book_rows"), F.count_if(rejected).alias("rejected_rows")))
+def file_counts(books: DataFrame) -> DataFrame:
+    """Running rows, and rows with a value that does not fit its declared type, per landed file."""
+    fits = fits_decimal("user_rating") & fits_integer("reviews") & fits_integer("price") & fits_year("year")
+    return books.groupBy("load_id", "source_file").agg(F.count("*").alias("rows"), F.count_if(~fits).alias("misfits"))
 
 
 def keep_load_monitor(spark: SparkSession, books: str, files: DataFrame, store_root: str) -> DataFrame:
+    """Book rows and strictly rejected rows per landing batch; a file with a wrong header is rejected whole."""
     store = TableStore(spark, store_root)
-    run_stream(load_monitor_updates(book_stream(spark, books), files),
-               change_log_sink(store, ["load_id"]), f"{store_root}/_checkpoint")
-    return current_result(store, load_monitor_updates(book_stream(spark, books), files), ["load_id"])
+    updates = file_counts(book_stream(spark, books))
+    run_stream(updates, change_log_sink(store, ["load_id", "source_file"]), f"{store_root}/_checkpoint")
+    counted = (current_result(store, updates, ["load_id", "source_file"])
+               .join(file_header_ok(files, BOOK_SOURCE, BOOK_HEADER), "source_file", "left"))
+    rejected = F.when(F.col("header_ok"), F.col("misfits")).otherwise(F.col("rows"))
+    return counted.groupBy("load_id").agg(F.sum("rows").alias("book_rows"), F.sum(rejected).alias("rejected_rows"))
 
 
 def _landed(spark: SparkSession, tables_dir: str, label: str) -> tuple[str, str]:

@@ -87,6 +87,14 @@ def test_refresh_loads_every_line_its_check_accepts(spark, scratch):
     assert store.read("raw_bestsellers").where("year = 2019").count() >= 1
 
 
+def test_refresh_fails_a_lookup_with_a_wrong_header(spark, scratch):
+    files = files_frame(spark)
+    wrong = F.when(F.col("source") == "author_nationality", "nationality,author").otherwise(F.col("header"))
+    status = dict((a, s) for a, s, _ in rows(refresh.refresh_warehouse(
+        spark, golden.entries(spark), golden.origins(spark), files.withColumn("header", wrong), TableStore(spark, scratch))))
+    assert status["raw_author_nationality"] == "failed" and status["dim_author_nationality"] == "blocked"
+
+
 def test_output_check_after_a_refresh(spark, scratch):
     store = TableStore(spark, scratch)
     assert {r.table_name: r.exists for r in refresh.check_outputs(spark, store).collect()} == {
