@@ -4,7 +4,8 @@ Training compares how many toxic and harmless documents hold each token, with a
 Dirichlet prior spread over tokens by their overall use, so that rare tokens
 stay near zero. A token is a word or, for words never learned, its first
 letters. Tokens that lean to toxic documents score their log-odds; every other
-word costs a little.
+word costs a little. Near copies of one text share a single vote, so that the
+ordinary words of a toxic text spread many times do not look toxic.
 
 In a text, a linear-time scan (Ruzzo and Tompa, ISMB 1999) finds all segments
 whose score no extension or part improves. As in sequence alignment, the best
@@ -24,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from chartwell.llm.text import per_text
 _WORD = re.compile(r"[^\W\d_]+")
 _STEM_LETTERS = 4
 _ORDINARY = -0.25  # what a word outside the lexicon adds to a segment
+_MIXERS = np.random.default_rng(3).integers(1, 2**63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def tokens(text: str) -> list[str]:
@@ -96,19 +99,44 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.intercept + self.slope * self.evidence(text))))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents holding each word and stem, by label, summed per batch."""
+def sketch(text: str) -> list[int]:
+    """Five independent minimum hashes of the word pairs; near copies agree in most of them."""
+    found = tokens(text)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in found), np.uint64, len(found))
+    pairs = hashes[:-1] * np.uint64(31) + hashes[1:]
+    if not len(pairs):  # too short to compare, so only like itself
+        pairs = np.array([xxhash.xxh64_intdigest(text)], np.uint64)
+    return ((pairs ^ pairs >> np.uint64(32)) * _MIXERS[:, None]).min(axis=1).view(np.int64).tolist()
+
+
+def votes(sketches: np.ndarray) -> np.ndarray:
+    """One divided by the number of texts alike, itself included, for each row of sketches.
+
+    The median over the five hashes ignores both a passage shared by otherwise
+    different texts and a hash changed by an edit.
+    """
+    alike = np.empty(sketches.shape)
+    for k, column in enumerate(sketches.T):
+        _, place, n = np.unique(column, return_inverse=True, return_counts=True)
+        alike[:, k] = n[place]
+    return 1 / np.median(alike, axis=1)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch], vote: dict[tuple[int, ...], float]) -> Iterator[pa.RecordBatch]:
+    """Votes of the documents holding each word and stem, by label, summed per batch."""
     for batch in batches:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = set(tokens(text or ""))
-            counts[toxic].update(("word", w) for w in words)
-            counts[toxic].update(("stem", w) for w in {w[:_STEM_LETTERS] for w in words if len(w) >= _STEM_LETTERS})
+        for text, toxic, own in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "sketch"))):
+            words, weight, count = set(tokens(text or "")), vote.get((toxic, *own), 1.0), counts[toxic]
+            for w in words:
+                count["word", w] += weight
+            for w in {w[:_STEM_LETTERS] for w in words if len(w) >= _STEM_LETTERS}:
+                count["stem", w] += weight
         keys = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_pydict({
             "kind": [k for k, _ in keys], "token": [t for _, t in keys],
-            "toxic": pa.array([counts[1][k] for k in keys], pa.int64()),
-            "clean": pa.array([counts[0][k] for k in keys], pa.int64())})
+            "toxic": pa.array([counts[1][k] for k in keys], pa.float64()),
+            "clean": pa.array([counts[0][k] for k in keys], pa.float64())})
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -123,43 +151,63 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior_documents: float = 10.0,
-          lexicon_size: int = 10_000, min_z: float = 2.0, min_strength: float = 0.5, id_column: str = "doc_id",
+          lexicon_size: int = 10_000, max_by_chance: float = 1.0, min_log_odds: float = 3.0, id_column: str = "doc_id",
           text_column: str = "text") -> ToxicityModel:
     """Learn from ``labels`` (``doc_id, toxic`` 0/1) and the texts of ``docs``.
 
     At most ``max_labelled`` labelled ids, chosen by hash, are used. Rows with a
     null id or label are ignored and an id labelled both ways counts as toxic.
-    The lexicon holds the tokens whose log-odds are at least ``min_z`` standard
-    errors above zero and at least ``min_strength`` of the strongest token's.
-    Texts repeated exactly count once. Without toxic examples the model finds
-    nothing.
+    The lexicon holds the tokens whose log-odds are at least ``min_log_odds`` (3 is
+    twenty times the odds) and that lean to toxic documents so clearly that at most
+    ``max_by_chance`` of all tokens would do so by chance. Neither limit rises with
+    the number of labels faster than the evidence for a word. Texts repeated exactly
+    count once, and near copies with the same label count as one. Without toxic
+    examples the model finds nothing.
     """
+    sketches = per_text(lambda: lambda t: sketch(t.decode("utf-8", "replace") if t else ""), "array<long>",
+                        pa.list_(pa.int64()))
     chosen = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
               .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     # The chosen ids are bounded by max_labelled, so broadcasting them is safe at any size of docs.
     examples = (docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
                 .join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-                .dropDuplicates(["text"]).checkpoint(eager=True))
-    sizes = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+                .dropDuplicates(["text"]).withColumn("sketch", sketches("text")).checkpoint(eager=True))
+    vote, sizes = {}, {}
+    seen = examples.select("toxic", "sketch").toPandas()  # at most max_labelled rows of five numbers
+    for toxic, own in seen.groupby("toxic")["sketch"]:
+        rows = np.array(own.tolist(), np.int64)
+        weights = votes(rows)
+        sizes[toxic] = float(weights.sum())
+        vote.update({(toxic, *k): w for k, w in zip(rows.tolist(), weights.tolist()) if w < 1})
+    n_toxic, n_clean = sizes.get(1, 0.0), sizes.get(0, 0.0)
     if not n_toxic or not n_clean:
         return ToxicityModel({}, {}, 1.0, 1.0)
 
-    counts = (examples.mapInArrow(_count_tokens, "kind string, token string, toxic long, clean long")
-              .groupBy("kind", "token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    shared_votes = docs.sparkSession.sparkContext.broadcast(vote)
+    counts = (examples.mapInArrow(lambda batches: _count_tokens(batches, shared_votes.value),
+                                  "kind string, token string, toxic double, clean double")
+              .groupBy("kind", "token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+              .checkpoint(eager=True))
     prior = prior_documents * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
 
-    def log_odds(count: Column, size: int) -> Column:
+    def log_odds(count: Column, size: float) -> Column:
         return F.log((count + prior) / (size + prior_documents - count))
 
-    lexicon = (counts.withColumn("score", log_odds(F.col("toxic"), n_toxic) - log_odds(F.col("clean"), n_clean))
-               .withColumn("z", F.col("score") / F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)))
-               .where(F.col("z") >= min_z)
-               .orderBy(F.desc("z"), "kind", "token").limit(lexicon_size).collect())
-    # Ordinary words of a few copied toxic documents lean the same way, but far less than toxic words do.
-    strongest = max((r["score"] for r in lexicon), default=0.0)
-    lexicon = [r for r in lexicon if r["score"] >= min_strength * strongest]
+    def surprise(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / ((F.col("toxic") + F.col("clean")) * share))).otherwise(0.0)
+
+    # Chernoff's bound on the chance that a token without any leaning falls this unevenly.
+    share = n_toxic / (n_toxic + n_clean)
+    scored = counts.withColumn("score", log_odds(F.col("toxic"), n_toxic) - log_odds(F.col("clean"), n_clean))
+    # First letters speak for words never seen, so most known words that start with them must lean the same way.
+    stems = (scored.where("kind = 'word'").groupBy(F.substring("token", 1, _STEM_LETTERS).alias("stem"))
+             .agg(F.avg((F.col("score") > 0).cast("int")).alias("leaning")).where("leaning > 0.5"))
+    lexicon = (scored.withColumn("evidence", surprise(F.col("toxic"), share) + surprise(F.col("clean"), 1 - share))
+               .where((F.col("score") >= min_log_odds) & (F.col("evidence") >= math.log(max(1, counts.count()) / max_by_chance)))
+               .join(stems, (F.col("kind") == "stem") & (F.col("token") == F.col("stem")), "left")
+               .where((F.col("kind") == "word") | F.col("stem").isNotNull())
+               .orderBy(F.desc("evidence"), "kind", "token").limit(lexicon_size).collect())
     words = {r["token"]: r["score"] for r in lexicon if r["kind"] == "word"}
     stems = {r["token"]: r["score"] for r in lexicon if r["kind"] == "stem"}
 
@@ -184,8 +232,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior_
 
     evidence = per_text(lambda: lambda t: model.evidence(t.decode("utf-8", "replace") if t else None), "double",
                         pa.float64())
-    scored = examples.select(evidence("text").alias("evidence"), "toxic").toPandas()  # at most max_labelled rows
-    intercept, slope = _calibrate(scored["evidence"].to_numpy(), scored["toxic"].to_numpy())
+    found = examples.select(evidence("text").alias("evidence"), "toxic").toPandas()  # at most max_labelled rows
+    intercept, slope = _calibrate(found["evidence"].to_numpy(), found["toxic"].to_numpy())
     return ToxicityModel(words, stems, model.decay, model.rate, intercept, slope)
 
 

@@ -37,6 +37,25 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(bool(r["passages"]) == bool(r["toxic"]) for r in scored)
 
 
+def test_toxic_words_stay_known_with_more_labels_and_copies_add_none(spark):
+    def lexicon(n):
+        # Made-up insults: one in half of the toxic texts, one in a fifth of them and in few clean ones.
+        rows, copied = [], prose(1, 60).split()
+        for i in range(n):
+            words = [w + "q" for w in prose(i + 10, 30).split()]
+            if i % 10 == 0:
+                words += ["grobnak"] * (i % 20 == 0) + ["skulfen"] * (i % 50 == 0)
+                if i % 80 == 10:  # near copies of one text, each with a word of its own
+                    words = copied[:30] + [f"own{i}"] + copied[30:]
+            elif i % 500 == 1:
+                words += ["skulfen"]
+            rows.append((i, " ".join(words), int(i % 10 == 0)))
+        docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        return set(toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).words)
+
+    assert lexicon(800) == lexicon(16_000) == {"grobnak", "skulfen"}
+
+
 def test_licences_with_small_changes_and_without(spark):
     texts = {"Apache-2.0": "licensed under the Apache License version 2.0", "MIT": prose(1) + "\nReleased under the MIT license",
              "GPL-3.0": "This work is licensed under the GNU General Public License, version 3!", None: prose(2),
