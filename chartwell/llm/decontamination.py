@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents.
 
 Every window of a document that is as long as a benchmark item can get a SimHash
-fingerprint over its five-word shingles. Splitting fingerprints into blocks
+fingerprint over its five-word shingles; a document shorter than the item is one
+window as a whole. Splitting fingerprints into blocks
 guarantees that two within the allowed distance agree almost exactly in one
 block, so a lookup of slightly altered blocks finds all close items. The exact
 weighted similarity of the shingles then decides.
@@ -110,22 +111,26 @@ class ItemIndex:
         if places < 1:
             return []
         run = reduce(np.logical_and, (known[i:places + i] for i in range(SHINGLE_WORDS)))
-        starts: dict[int, set[int]] = defaultdict(set)  # by window length
+        starts: dict[int, set[int]] = defaultdict(set)  # by item length
         for at in np.flatnonzero(run).tolist():
             for n in self.shingles.get(tuple(words[at:at + SHINGLE_WORDS]), ()):
                 size = self.sizes[n]
-                starts[size].update(range(max(0, at + SHINGLE_WORDS - size), min(at, len(words) - size) + 1))
+                length = min(size, len(words))
+                # A text with too few shingles for the threshold needs no fingerprint.
+                if length == size or places / (size - SHINGLE_WORDS + 1) >= threshold:
+                    starts[size].update(range(max(0, at + SHINGLE_WORDS - length), min(at, len(words) - length) + 1))
         best: dict[int, tuple[float, int, int]] = {}
         for size, firsts in starts.items():
+            length = min(size, len(words))
             for low, high in _runs(sorted(firsts)):
-                prints = window_fingerprints(_hashes(words[low:high + size]), size - SHINGLE_WORDS + 1)
+                prints = window_fingerprints(_hashes(words[low:high + length]), length - SHINGLE_WORDS + 1)
                 for first, fingerprint in zip(range(low, high + 1), prints.tolist()):
                     for n in self._near(size, fingerprint):
-                        window = words[first:first + size]
+                        window = words[first:first + length]
                         alike = similarity(self.counts[n], Counter(zip(*(window[i:] for i in range(SHINGLE_WORDS)))))
                         if alike >= threshold and (n not in best or alike > best[n][0]):
-                            best[n] = (alike, first, size)
-        return [(self.ids[n], first, size, alike) for n, (alike, first, size) in sorted(best.items())]
+                            best[n] = (alike, first, length)
+        return [(self.ids[n], first, length, alike) for n, (alike, first, length) in sorted(best.items())]
 
 
 def _runs(places: list[int]) -> Iterator[tuple[int, int]]:

@@ -98,6 +98,21 @@ def test_decontamination_matches_every_window():
     assert close > 3
 
 
+def test_documents_shorter_than_an_item_match_it():
+    counts = lambda w: Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4))
+    rng, found = random.Random(8), 0
+    items = [(i, prose(i, 12 + i)) for i in range(60)]
+    index = decontamination.ItemIndex(items, 20)
+    for i, text in items:
+        whole = decontamination.words_of(text)
+        for words in (whole[:-1], whole[1:], whole[2:-2], whole[:(w := rng.randrange(len(whole)))] + whole[w + 1:]):
+            alike = decontamination.similarity(counts(whole), counts(words))
+            want = [(i, 0, len(words), alike)] if alike >= 0.8 else []
+            assert index.matches(" ".join(words), 0.8) == want
+            found += len(want)
+    assert found > 150
+
+
 def library_ids(text):
     from tokenizers import Tokenizer
     return Tokenizer.from_str(read_vocabulary()).encode(text, add_special_tokens=False).ids
