@@ -4,7 +4,9 @@ Fixed cutoffs suit one kind of text and fail another. Here every measure's
 threshold comes from its distribution within a language and source, held in a
 quantile sketch. Sketches merge, so a small group borrows the distribution of
 its language, or of everything. A document is kept when all its measures lie
-within the fences of its group.
+within the fences of its group. Fences rest on distinct texts and on the lower
+half of each distribution, so junk sets no limits for itself until it is half of
+a group.
 
 Only built-in functions are used. Per-document work happens in array functions,
 so texts are never exploded into rows, and the measures (a few numbers a
@@ -23,7 +25,7 @@ MIN_WORDS = 10
 _SPACE = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 
-#: Share measures and the spread that a group's fence always allows above its upper quartile.
+#: Share measures and the spread that a group's fence always allows above the ordinary range.
 SHARES: dict[str, tuple[Callable[[], Column], float]] = {
     "symbol_share": (lambda: F.col("n_symbols") / F.col("word_chars"), 0.02),
     "duplicate_line_share": (lambda: F.col("n_dup_lines") / F.col("n_lines"), 0.3),
@@ -77,11 +79,11 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     by_line = _let(lines, lambda a: F.struct(F.size(a).alias("n"), F.size(F.array_distinct(a)).alias("distinct")))
     return docs.select(
         F.col(id_column).alias("doc_id"), F.col(lang_column).alias("lang"), F.col(source_column).alias("source"),
-        counted.alias("words"), by_line.alias("lines"),
+        F.xxhash64(text).alias("text_key"), counted.alias("words"), by_line.alias("lines"),
         (F.length(text) - without(_SPACE)).alias("word_chars"), without(_SYMBOLS).alias("n_symbols"),
         without("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
     ).select(
-        "doc_id", "lang", "source", F.col("words.n_words").cast("long").alias("n_words"),
+        "doc_id", "lang", "source", "text_key", F.col("words.n_words").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"), F.col("n_symbols").cast("long").alias("n_symbols"),
         (F.col("lines.n") - F.col("lines.distinct")).cast("long").alias("n_dup_lines"),
         F.col("words.repeat").cast("long").alias("n_repeat_words"),
@@ -91,18 +93,23 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 def thresholds(measured: DataFrame, min_documents: int = 50, fence: float = 3.0) -> DataFrame:
     """Highest accepted value of each share per ``lang, source``, null keys being groups of their own.
 
-    The fence lies ``fence`` interquartile ranges, and at least the measure's
-    own spread, above the upper quartile. Groups of fewer than ``min_documents``
-    documents use the merged sketches of their language, or of all documents.
+    Each text counts once in its group. The distance from the lower quartile to
+    the median stands for the upper half as well: the ordinary range ends that
+    far above the median, and the fence lies ``fence`` times twice the distance,
+    at least the measure's own spread, beyond. Groups of fewer than
+    ``min_documents`` distinct texts use the merged sketches of their language,
+    or of all documents.
     """
-    sketches = measured.where(F.col("n_words") > 0).groupBy("lang", "source").agg(
+    distinct = measured.where(F.col("n_words") > 0).dropDuplicates(["lang", "source", "text_key"])
+    sketches = distinct.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(value()).alias(name) for name, (value, _) in SHARES.items()])
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in SHARES]]
 
     def fences(level: DataFrame, prefix: str, *keys: str) -> DataFrame:
         quantile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
+        half = lambda name: quantile(name, 0.5) - quantile(name, 0.25)
         return level.select(*keys, F.col("n").alias(f"{prefix}_n"), *[
-            (quantile(name, 0.75) + F.greatest(F.lit(spread), fence * (quantile(name, 0.75) - quantile(name, 0.25))))
+            (quantile(name, 0.5) + half(name) + F.greatest(F.lit(spread), 2 * fence * half(name)))
             .alias(f"{prefix}_{name}") for name, (_, spread) in SHARES.items()])
 
     own = fences(sketches, "own", "lang", "source")

@@ -46,6 +46,16 @@ def test_thresholds_follow_the_group(spark):
     assert {r["doc_id"] for r in quality_rules.apply_rules(docs).collect() if not r["kept"]} == {99}
 
 
+def test_junk_sets_no_limit_for_itself(spark):
+    # Made-up junk: three in ten texts of one source, and one text copied many times in the other.
+    junk = lambda seed: prose(seed).replace(" ", " ## ")
+    rows = [(i, junk(i) if i % 10 < 3 else prose(i), "en", "news") for i in range(200)]
+    rows += [(i, junk(999) if i % 5 else prose(i), "en", "web") for i in range(1000, 1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {r["doc_id"] for r in quality_rules.apply_rules(docs).collect() if not r["kept"]}
+    assert dropped == {i for i, text, *_ in rows if "#" in text}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     def plain(text):
         words = (text or "").encode().lower().split()
