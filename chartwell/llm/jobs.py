@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwell.llm import (decontamination, language_model, licenses, near_duplicates, packing, quality_classifier,
-                           quality_rules, sharding, token_counts, toxicity)
+                           quality_rules, sharding, token_counts, toxicity, vector_codes, warc)
 from chartwell.llm.text import table
+from chartwell.session import fresh_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 KEEP_QUALITY = 0.3  # texts at least this likely to be good are kept: dropping a clean one costs more
@@ -79,3 +80,18 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per licence notice found in a document."""
     docs = table(spark, tables_dir, "documents")
     return licenses.find_licenses(docs, licenses.train(docs))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal pages once, and list every record as the archives give it back."""
+    archives = fresh_dir(spark, "web-archives")
+    warc.write_warc(table(spark, tables_dir, "pages"), archives)
+    number = lambda column: F.regexp_extract(column, "([0-9-]+)>$", 1).cast("long")
+    return warc.read_warc(spark, archives, payloads=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"), "target_uri")
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for every usable embedding, with its error and that of its label."""
+    return vector_codes.compress_vectors(table(spark, tables_dir, "embeddings"))
