@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from chartwell.operators import skew
 from chartwell.plans import reports, staging, warehouse
 from chartwell.sources.tables import clustered
 from tests import golden
@@ -67,3 +68,18 @@ def test_clustered_write_spreads_the_hot_key(spark, skew_conf):
     assert "rebalance" in plan.lower() or "REBALANCE" in plan
     sizes = [n for n in layout.rdd.glom().map(len).collect() if n]
     assert max(sizes) < 6000
+
+
+def test_frequent_keys_join_without_a_shuffle(spark):
+    """Half of all rows hold one key; the rows come back as from a plain join, whatever the lookup holds."""
+    rows = spark.range(20_000).selectExpr("id", "case when id % 2 = 0 then 'hot' when id % 7 = 0 then null "
+                                                "when id % 3 = 0 then 'crowded' else 'k' || id % 5000 end AS k")
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("k1", 4), ("idle", 5), *[("crowded", i) for i in range(5)]],
+                                   "k string, v int")
+    assert set(skew.frequent_keys(rows, "k", share=0.05)) == {"hot", "crowded"}
+    for how in ("left", "inner"):
+        got = skew.join_frequent_apart(rows, lookup, "k", how, share=0.05, max_lines=4).select("id", "k", "v")
+        want = rows.join(lookup, "k", how).select("id", "k", "v")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert skew.join_frequent_apart(rows.limit(0), lookup, "k").count() == 0
+    assert skew.join_frequent_apart(rows, lookup.limit(0), "k").count() == 20_000
