@@ -26,6 +26,8 @@ from chartwell.functions.text import col_of, trim_text
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # A decimal number whose fractional digits are all zeros: '2019', '-7.00'.
 WHOLE_DECIMAL = r"^[+-]?[0-9]+(\.0*)?\z"
+# A zero written without a digit before the point: '.0'.
+BARE_ZERO = r"^[+-]?\.0+\z"
 # Digits, optionally followed by '.' and zeros: '2019', '2019.0'.
 UNSIGNED_WHOLE = r"^[0-9]+(\.0*)?\z"
 # An optionally signed run of digits: '12', '-4', '+7'.
@@ -77,7 +79,7 @@ def decimal_value(c: Column | str, trimmed: bool = False) -> Column:
 def lenient_year(c: Column | str, trimmed: bool = False) -> Column:
     """Report reading of a year: a signed decimal number with a whole value."""
     t = _text(c, trimmed)
-    return F.when(t.rlike(WHOLE_DECIMAL), _integer_part(F.regexp_replace(t, r"^\+", "")))
+    return F.when(t.rlike(WHOLE_DECIMAL), _integer_part(F.regexp_replace(t, r"^\+", ""))).when(t.rlike(BARE_ZERO), 0)
 
 
 def fits_decimal(c: Column | str) -> Column:

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartwell.jobs.reference_sql import BOOK_AUTHORS_CTE, STAGED_CTE, WS
 from chartwell.jobs.warehouse import FCT_AUTHOR_APPEARANCES_SQL
-from chartwell.plans import incremental, refresh, staging, stored_files, warehouse
+from chartwell.plans import corrections, incremental, refresh, stored_files
 from chartwell.session import fresh_dir
 from chartwell.sources import landed, raw_zone
-from chartwell.sources.tables import TableStore
 
 
 def raw_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -32,48 +31,40 @@ def raw_landing(spark: SparkSession, tables_dir: str, root: str | None = None) -
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Daily rebuild: typed loads, checks, staging, dimensions and facts; status per asset."""
-    store = TableStore(spark, root or fresh_dir(spark, "warehouse"))
-    return refresh.refresh_warehouse(spark, landed.chart_entries(spark, tables_dir),
-                                     landed.author_origins(spark, tables_dir),
-                                     landed.landed_files(spark, tables_dir), store)
+    return refresh.refresh_warehouse(spark, landed.chart_entries(spark, tables_dir), landed.author_origins(spark, tables_dir),
+                                     landed.landed_files(spark, tables_dir), root or fresh_dir(spark, "warehouse"))
+
+
+def warehouse_catalog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish staging, dimensions and facts under their names in ``analytics``, and profile every column by name."""
+    names = refresh.build_warehouse(spark, landed.chart_entries(spark, tables_dir), landed.author_origins(spark, tables_dir),
+                                    root or fresh_dir(spark, "warehouse"))
+    return refresh.profile_tables(spark, names)
 
 
 def refresh_output_check(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Write the four fact tables and check that each is stored, holds rows and adds up to the staged rows."""
-    store = TableStore(spark, root or fresh_dir(spark, "fact_check"))
-    staged = staging.stg_bestsellers(landed.chart_entries(spark, tables_dir))
-    lookup = staging.raw_lookup(landed.author_origins(spark, tables_dir))
-    store.commit(store.write_many({
-        "fct_author_appearances": warehouse.fct_author_appearances(staged),
-        "fct_nationality_distribution": warehouse.fct_nationality_distribution(staged, lookup),
-        "fct_genre_overall": warehouse.fct_genre_overall(staged),
-        "fct_genre_by_year": warehouse.fct_genre_by_year(staged),
-    }))
-    return refresh.check_fact_totals(store, staged)
+    """Build the warehouse and check that each fact table exists, holds rows and adds up to the staged rows."""
+    refresh.build_warehouse(spark, landed.chart_entries(spark, tables_dir), landed.author_origins(spark, tables_dir),
+                            root or fresh_dir(spark, "warehouse"))
+    return refresh.check_fact_totals(spark, spark.table(f"{refresh.NAMESPACE}.stg_bestsellers"))
 
 
 def report_metrics_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The report's six unfiltered frames, each written as a table; row count per frame."""
-    store = TableStore(spark, root or fresh_dir(spark, "report_metrics"))
     return refresh.build_report_metrics(spark, landed.chart_entries(spark, tables_dir),
-                                        landed.author_origins(spark, tables_dir), store)
-
-
-def _staged_rows(entries: DataFrame) -> DataFrame:
-    return staging.staged_core(entries).select("author", "name", "year")
+                                        landed.author_origins(spark, tables_dir), root or fresh_dir(spark, "report_metrics"))
 
 
 def incremental_author_appearances(spark: SparkSession, tables_dir: str, root: str | None = None,
                                    max_batches: int | None = None) -> DataFrame:
-    """Merge every pending landing batch into the stored author facts and return them.
+    """Merge every pending landing batch into the stored author appearances and return the facts.
 
     Run again on the same ``root`` after new batches land (or after a stop),
     it merges only batches not merged before.
     """
-    store = TableStore(spark, root or fresh_dir(spark, "author_appearances"))
-    incremental.merge_pending_batches(landed.chart_entries(spark, tables_dir), _staged_rows, store,
-                                      max_batches)
-    return incremental.read_facts(store)
+    root = root or fresh_dir(spark, "author_appearances")
+    incremental.merge_appearances(landed.chart_entries(spark, tables_dir), root, max_batches)
+    return incremental.author_appearances(spark, root)
 
 
 def incremental_year_partitions(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -82,9 +73,9 @@ def incremental_year_partitions(spark: SparkSession, tables_dir: str, root: str
 
     Run again on the same ``root`` after new batches land, or after a stop.
     """
-    store = TableStore(spark, root or fresh_dir(spark, "year_partitions"))
-    incremental.merge_into_staging(landed.chart_entries(spark, tables_dir), store, max_batches)
-    return incremental.partition_growth(store)
+    root = root or fresh_dir(spark, "year_partitions")
+    incremental.merge_into_staging(landed.chart_entries(spark, tables_dir), root, max_batches)
+    return incremental.partition_growth(spark, root)
 
 
 def csv_landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +84,17 @@ def csv_landing_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             landed.author_origins(spark, tables_dir))
 
 
+def csv_seed_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load the stored book and lookup CSV files with their declared types; every book record, or why it was set aside."""
+    books, _ = corrections.load_seeds(landed.landed_csv(spark, tables_dir), root or fresh_dir(spark, "csv_seeds"))
+    return books.drop("record", "outcome")
+
+
+def fact_restatement(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the four fact tables with the corrected CSV exports, and list the appearance counts that they change."""
+    return corrections.restate_facts(spark, landed.landed_csv(spark, tables_dir), root or fresh_dir(spark, "restated_facts"))
+
+
 RAW_LANDING_SQL = """SELECT 'bestsellers' AS source, load_id, count(*) AS rows_landed FROM chart_entries GROUP BY load_id
 UNION ALL
 SELECT 'author_nationality', load_id, count(*) FROM author_origins GROUP BY load_id"""

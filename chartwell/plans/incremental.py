@@ -1,127 +1,83 @@
-"""Keeping per-author appearance facts current by merging new rows.
+"""Keeping stored tables current by merging landing batches.
 
-The stored state is a ``TableStore`` holding
-
-- ``author_appearances``: one row per author (appearances, distinct titles,
-  first and last year), rewritten whole on each merge;
-- ``author_titles``: the distinct (author, title) pairs seen so far, kept as
-  append-only segments, so a merge only adds the pairs it has not seen.
-
-Each merge publishes the new fact version, the new pair segment and a mark
-naming what was merged (landing batches or stream micro-batches) in one
-commit. A merge whose mark is already committed is skipped, and a merge that
-stops before its commit leaves nothing visible, so re-running after a stop
-counts every row exactly once.
+Tables are partitioned by landing batch, so merging a batch replaces its own
+partitions and nothing else. Once they are written, the batch is listed in the
+table ``merged``. A merge that stops before that is done again and overwrites
+what it left; a listed batch is skipped. Either way each row counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartwell.plans import staging
-from chartwell.schemas import FCT_AUTHOR_APPEARANCES, STG_BESTSELLERS
-from chartwell.sources.tables import TableStore
+from chartwell.schemas import STG_BESTSELLERS
+from chartwell.sources.tables import open_table
 
-FACTS = "author_appearances"
-TITLES = "author_titles"
-
-TITLE_PAIRS = T.StructType([
+MERGED = T.StructType([T.StructField("load_id", T.StringType())])
+APPEARANCES = T.StructType([
     T.StructField("author", T.StringType()),
     T.StructField("name", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("first_year", T.LongType()),
+    T.StructField("last_year", T.LongType()),
+    T.StructField("load_id", T.StringType()),
 ])
+STAGING_WITH_BATCH = T.StructType([*STG_BESTSELLERS.fields, T.StructField("load_id", T.StringType())])
 
+STAGING_KEYS = ["year_partition_date", "load_id"]
 
-def read_facts(store: TableStore) -> DataFrame:
-    facts = store.read(FACTS, FCT_AUTHOR_APPEARANCES)
-    return facts if facts is not None else store.spark.createDataFrame([], FCT_AUTHOR_APPEARANCES)
 
+def pending_batches(entries: DataFrame, root: str, max_batches: int | None = None) -> list[str]:
+    """Landing batches in ``entries`` that the tables beneath ``root`` lack, ascending; one id per landing day."""
+    merged = open_table(entries.sparkSession, f"{root}/merged", MERGED)
+    pending = entries.select("load_id").where("load_id IS NOT NULL").distinct().join(merged, "load_id", "left_anti")
+    return sorted(r.load_id for r in pending.collect())[:max_batches]
 
-def merge_rows(store: TableStore, staged: DataFrame, marks: Iterable[str]) -> bool:
-    """Merge staged rows (author, name, year) into the store under ``marks``.
-
-    Returns False, doing nothing, when every mark is already committed.
-    """
-    marks = list(marks)
-    if marks and set(marks) <= store.marks():
-        return False
-    pairs = staged.where(F.col("name").isNotNull()).select("author", "name").distinct()
-    new_pairs = pairs.join(store.read_segments(TITLES, TITLE_PAIRS), ["author", "name"], "left_anti")
-    segment = store.write_segment(TITLES, new_pairs)
-    new_titles = (store.spark.read.schema(TITLE_PAIRS).parquet(segment)
-                  .groupBy("author").agg(F.count(F.lit(1)).alias("__new_books")))
-    batch = staged.groupBy("author").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("year").alias("__first"), F.max("year").alias("__last"))
-    merged = (read_facts(store).join(batch, "author", "full").join(new_titles, "author", "left")
-              .select("author",
-                      (F.coalesce("bestseller_appearances", F.lit(0)) + F.coalesce("__n", F.lit(0)))
-                      .cast("long").alias("bestseller_appearances"),
-                      (F.coalesce("distinct_books", F.lit(0)) + F.coalesce("__new_books", F.lit(0)))
-                      .cast("long").alias("distinct_books"),
-                      F.least("first_year", "__first").cast("long").alias("first_year"),
-                      F.greatest("last_year", "__last").cast("long").alias("last_year")))
-    facts_path = store.write(FACTS, merged, cluster_by=["author"])
-    store.commit({FACTS: facts_path}, marks=marks, segments={TITLES: segment})
-    return True
-
-
-def compact_titles(store: TableStore) -> None:
-    """Fold the appended (author, title) segments into one, keeping every pair once."""
-    store.compact_segments(TITLES, store.read_segments(TITLES, TITLE_PAIRS).distinct())
-
-
-def pending_batches(entries: DataFrame, store: TableStore) -> list[str]:
-    """Landing batches present in ``entries`` and not yet merged, ascending.
-
-    Only the distinct batch ids (one per landing day) reach the driver.
-    """
-    merged = store.marks()
-    ids = [r.load_id for r in entries.select("load_id").distinct().collect()]
-    return sorted(b for b in ids if b is not None and f"load_id={b}" not in merged)
 
+def _merge(rows: DataFrame, root: str, name: str, partition_by: list[str], batches: list[str]) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+     .parquet(f"{root}/{name}"))
+    done = rows.sparkSession.createDataFrame([(b,) for b in batches], MERGED)
+    done.coalesce(1).write.mode("append").parquet(f"{root}/merged")
 
-def merge_pending_batches(entries: DataFrame, staged_of, store: TableStore,
-                          max_batches: int | None = None) -> list[str]:
-    """Merge pending landing batches in ascending order; returns the batches merged.
 
-    ``staged_of`` turns landed rows into staged (author, name, year) rows. All
-    chosen batches merge in one commit: the result equals merging them one at
-    a time because every measure is an order-independent aggregate.
-    """
-    pending = pending_batches(entries, store)
-    chosen = pending if max_batches is None else pending[:max_batches]
-    if not chosen:
-        return []
-    rows = staged_of(entries.where(F.col("load_id").isin(chosen)))
-    merge_rows(store, rows, [f"load_id={b}" for b in chosen])
+def merge_appearances(entries: DataFrame, root: str, max_batches: int | None = None) -> list[str]:
+    """Merge pending batches into the appearances per author and title; returns the batches merged."""
+    chosen = pending_batches(entries, root, max_batches)
+    if chosen:
+        staged = staging.staged_core(entries.where(F.col("load_id").isin(chosen)), "load_id")
+        rows = staged.groupBy("author", "name", "load_id").agg(
+            F.count("*").alias("rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+        _merge(rows, root, "appearances", ["load_id"], chosen)
     return chosen
 
 
-STAGING = "staging"
-STAGING_WITH_BATCH = T.StructType([*STG_BESTSELLERS.fields, T.StructField("load_id", T.StringType())])
+def author_appearances(spark: SparkSession, root: str) -> DataFrame:
+    """Per author over all merged batches: appearances, distinct titles, first and last list year."""
+    return open_table(spark, f"{root}/appearances", APPEARANCES, ["load_id"]).groupBy("author").agg(
+        F.sum("rows").alias("bestseller_appearances"), F.count_distinct("name").alias("distinct_books"),
+        F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
 
 
-def merge_into_staging(entries: DataFrame, store: TableStore, max_batches: int | None = None) -> list[str]:
-    """Stage pending landing batches, oldest first, into a table partitioned by list year; returns the batches.
+def merge_into_staging(entries: DataFrame, root: str, max_batches: int | None = None) -> list[str]:
+    """Stage pending batches into a table partitioned by list year and batch; returns the batches merged.
 
-    New rows become new files in the partitions of their years, so no year is
-    rewritten. Rows and batch marks are published together: a merge that stops
-    early leaves nothing behind, and a batch merged before is skipped.
+    A batch adds a partition to each year it touches, so no other year is rewritten.
     """
-    chosen = pending_batches(entries, store)[:max_batches]
+    chosen = pending_batches(entries, root, max_batches)
     if chosen:
         staged = staging.stg_bestsellers(entries.where(F.col("load_id").isin(chosen)), "load_id")
-        path = store.write_segment(STAGING, staged, ["year_partition_date"], ["genre", "author"])
-        store.commit({}, marks=[f"load_id={b}" for b in chosen], segments={STAGING: path})
+        clustered = staged.hint("rebalance", *STAGING_KEYS).sortWithinPartitions(*STAGING_KEYS, "genre", "author")
+        _merge(clustered, root, "staging", STAGING_KEYS, chosen)
     return chosen
 
 
-def partition_growth(store: TableStore) -> DataFrame:
+def partition_growth(spark: SparkSession, root: str) -> DataFrame:
     """Per landing batch and list year it touched: the rows it added and the year's stored rows up to it."""
-    added = store.read_segments(STAGING, STAGING_WITH_BATCH).groupBy("load_id", "year").agg(
-        F.count("*").alias("added_rows"))
+    stored = open_table(spark, f"{root}/staging", STAGING_WITH_BATCH, STAGING_KEYS)
+    added = stored.groupBy("load_id", "year").agg(F.count("*").alias("added_rows"))
     so_far = Window.partitionBy("year").orderBy("load_id")
     return added.select("load_id", "year", "added_rows", F.sum("added_rows").over(so_far).alias("partition_rows"))

@@ -22,6 +22,7 @@ from chartwell.schemas import (
     BOOK_TEXT_FIELDS,
     LOOKUP_HEADER,
     LOOKUP_SOURCE,
+    RAW_BESTSELLERS,
 )
 
 REJECT_REASONS = ["header", "user_rating", "reviews", "price", "year"]
@@ -68,12 +69,7 @@ def flag_book_lines(entries: DataFrame, files: DataFrame, signed_year: bool = Fa
 def typed_books(flagged: DataFrame) -> DataFrame:
     """Conforming lines with the declared types; values otherwise unchanged."""
     return flagged.where(F.col("reason").isNull()).select(
-        "name", "author",
-        F.col("user_rating").try_cast("double").alias("user_rating"),
-        F.col("reviews").try_cast("long").alias("reviews"),
-        F.col("price").try_cast("long").alias("price"),
-        F.col("year").try_cast("long").alias("year"),
-        "genre")
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RAW_BESTSELLERS])
 
 
 def rejected_lines(flagged: DataFrame) -> DataFrame:

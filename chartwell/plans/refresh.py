@@ -1,23 +1,28 @@
 """The daily full rebuild of the warehouse and the report's metric bundle.
 
-``refresh_warehouse`` loads both landed sources with their declared types,
-runs the declared checks, and rebuilds staging, two dimensions and four facts
-in dependency order. A failed check blocks every table that depends on it;
-blocked and failed tables keep their previous version, because new versions
-are written to fresh folders and published together in one commit only after
-they were all written.
+``refresh_warehouse`` loads both landed sources with their declared types, and
+rebuilds staging, two dimensions and four facts in dependency order. Each source
+is read once: the violations of its checks are counted while it is written. A
+failed check blocks every table that depends on it. New versions go to new
+folders, and their names are published only after all of them were written, so
+blocked and failed tables keep their previous version.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartwell.functions import strip_bom
 from chartwell.plans import quality, reports, staging, warehouse
 from chartwell.schemas import BOOK_HEADER, BOOK_SOURCE, LOOKUP_HEADER, LOOKUP_SOURCE, STG_BESTSELLERS
-from chartwell.sources.tables import TableStore, row_count
+from chartwell.sources.tables import new_version, publish_table, read_written, write_table
+
+NAMESPACE = "analytics"
 
 ASSETS = [
     "raw_bestsellers", "raw_author_nationality", "stg_bestsellers", "dim_authors",
@@ -58,141 +63,171 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
-def books_violations(entries: DataFrame, files: DataFrame) -> int:
-    """Failed book checks: wrong file headers, values not fitting their types, null keys."""
-    bad_headers = files.where((F.col("source") == BOOK_SOURCE) & (strip_bom("header") != BOOK_HEADER))
-    flagged = entries.join(quality.file_header_ok(files, BOOK_SOURCE, BOOK_HEADER), "source_file", "left")
-    bad_rows = flagged.where(
-        quality.reject_reason(F.col("header_ok"), signed_year=True).isNotNull()
-        | F.col("name").isNull() | F.col("author").isNull())
-    counts = (bad_headers.select(F.lit(1).alias("h"), F.lit(0).alias("r"))
-              .unionByName(bad_rows.select(F.lit(0).alias("h"), F.lit(1).alias("r")))
-              .agg(F.sum("h").alias("h"), F.sum("r").alias("r"))).first()
-    return int(counts.h or 0) + int(counts.r or 0)
+def wrong_headers(files: DataFrame, source: str, expected: str) -> int:
+    """Landed files of ``source`` whose header is not the declared one."""
+    return files.where((F.col("source") == source) & ~F.coalesce(strip_bom("header") == expected, F.lit(False))).count()
 
 
-def lookup_violations(origins: DataFrame, files: DataFrame) -> int:
-    """Failed lookup checks: wrong file headers, null authors and non-null authors on two or more lines."""
-    bad_headers = files.where((F.col("source") == LOOKUP_SOURCE) & (strip_bom("header") != LOOKUP_HEADER)).count()
-    per_author = origins.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
-    row = per_author.agg(
-        F.sum(F.when(F.col("author").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.count_if(F.col("author").isNotNull() & (F.col("n") > 1)).alias("repeated")).first()
-    return bad_headers + int(row.nulls or 0) + int(row.repeated or 0)
+def load_books(entries: DataFrame, files: DataFrame, path: str) -> tuple[int, int]:
+    """Write the typed book lines to ``path``; returns the lines that break a check, and the lines written.
+
+    A line breaks a check if its file has no or another header than the declared
+    one, a value does not fit its type, or its title or author is null.
+    """
+    seen = Observation()
+    flagged = quality.flag_book_lines(entries, files, signed_year=True)
+    broken = F.col("reason").isNotNull() | F.col("name").isNull() | F.col("author").isNull()
+    written = write_table(quality.typed_books(flagged.observe(seen, F.count_if(broken).alias("broken"))), path)
+    return seen.get["broken"], written
 
 
-def refresh_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFrame,
-                      files: DataFrame, store: TableStore) -> DataFrame:
-    """Rebuild the warehouse tables in ``store``; one status row per asset.
+def load_lookup(origins: DataFrame, files: DataFrame, path: str) -> tuple[int, int]:
+    """Write the lookup lines to ``path``; returns the lines and keys that break a check, and the lines written.
 
-    status is 'built', 'failed' or 'blocked'; row_count is the rows written
-    when built. Checks run as small aggregate jobs before anything is written.
+    A line breaks a check if its file has no or another header than the declared
+    one or its author is null, and a non-null author if it stands on several lines.
     """
-    status: dict[str, str] = {
-        "raw_bestsellers": "failed" if books_violations(entries, files) else "built",
-        "raw_author_nationality": "failed" if lookup_violations(origins, files) else "built",
-    }
-    for asset in ASSETS[2:]:
-        status[asset] = "built" if all(status[d] == "built" for d in DEPENDS[asset]) else "blocked"
-
-    written: dict[str, str] = {}
-    schemas: dict[str, T.StructType] = {}
-
-    def build(name: str, df: DataFrame) -> None:
-        if status[name] == "built":
-            partition_by, cluster_by = LAYOUT[name]
-            written[name] = store.write(name, df, partition_by, cluster_by)
-            schemas[name] = df.schema
-
-    flagged_books = quality.flag_book_lines(entries, files, signed_year=True)  # as its check
-    build("raw_bestsellers", quality.typed_books(flagged_books))
-    build("raw_author_nationality",
-          quality.typed_lookup(quality.flag_lookup_lines(origins, files)))
-    build("stg_bestsellers", staging.stg_bestsellers(entries))
-    if "stg_bestsellers" in written:
-        # Models read the stored staging table, not the landed lines again.
-        staged = spark.read.schema(STG_BESTSELLERS).parquet(written["stg_bestsellers"])
-        lookup = staging.raw_lookup(origins)
-        build("dim_authors", warehouse.dim_authors(staged))
-        build("fct_author_appearances", warehouse.fct_author_appearances(staged))
-        build("fct_genre_overall", warehouse.fct_genre_overall(staged))
-        build("fct_genre_by_year", warehouse.fct_genre_by_year(staged))
-        build("dim_author_nationality", warehouse.dim_author_nationality(staged, lookup))
-        build("fct_nationality_distribution", warehouse.fct_nationality_distribution(staged, lookup))
-
-    counts = {name: row_count(spark, path, schemas[name]) for name, path in written.items()}
-    if written:
-        store.commit(written)
-    rows = [(a, status[a], counts.get(a)) for a in ASSETS]
-    return spark.createDataFrame(rows, STATUS_SCHEMA)
+    seen = Observation()
+    flagged = quality.flag_lookup_lines(origins, files)
+    broken = ~F.col("header_ok") | F.col("author").isNull()
+    written = write_table(quality.typed_lookup(flagged.observe(seen, F.count_if(broken).alias("broken"))), path)
+    stored = read_written(origins.sparkSession, path)
+    repeated = stored.where("author IS NOT NULL").groupBy("author").agg(F.count("*").alias("n")).where("n > 1").count()
+    return seen.get["broken"] + repeated, written
 
 
-REPORT_FRAMES = ["books", "author_appearances", "nationality_distribution", "genre_overall",
-                 "genre_by_year", "dominant_genre_by_year"]
+def write_all(root: str, frames: dict[str, DataFrame], parallel: int = 4) -> dict[str, tuple[str, int]]:
+    """Write independent tables at once, each to a new folder; returns folder and rows by name.
 
+    Each write is a Spark job of its own; submitting a few together lets small
+    ones share the cluster.
+    """
+    def one(name: str) -> tuple[str, tuple[str, int]]:
+        path = new_version(root, name)
+        return name, (path, write_table(frames[name], path, *LAYOUT.get(name, ((), ()))))
 
-def build_report_metrics(spark: SparkSession, entries: DataFrame, origins: DataFrame,
-                         store: TableStore) -> DataFrame:
-    """Write the report's six unfiltered frames as tables; one row count per frame."""
-    books = staging.clean_books(entries)
-    lookup = staging.clean_lookup(origins)
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(pool.map(one, frames))
+
+
+def write_models(spark: SparkSession, staged: DataFrame, lookup: DataFrame | None, root: str) -> dict[str, tuple[str, int]]:
+    """Write the tables built from stored staging; those that need the ``lookup`` only if there is one."""
     frames = {
-        "books": books,
-        "author_appearances": reports.author_leaderboard(books, lookup),
-        "nationality_distribution": reports.nationality_ranking(books, lookup),
-        "genre_overall": reports.genre_share(books),
-        "genre_by_year": reports.genre_trend(books),
-        "dominant_genre_by_year": reports.dominant_genre_by_year(books),
+        "dim_authors": warehouse.dim_authors(staged),
+        "fct_author_appearances": warehouse.fct_author_appearances(staged),
+        "fct_genre_overall": warehouse.fct_genre_overall(staged),
+        "fct_genre_by_year": warehouse.fct_genre_by_year(staged),
     }
-    written = store.write_many(frames)
-    store.commit(written)
-    schema = T.StructType([T.StructField("frame", T.StringType()), T.StructField("row_count", T.LongType())])
-    rows = [(n, row_count(spark, written[n], frames[n].schema)) for n in REPORT_FRAMES]
-    return spark.createDataFrame(rows, schema)
+    if lookup is not None:
+        frames["dim_author_nationality"] = warehouse.dim_author_nationality(staged, lookup)
+        frames["fct_nationality_distribution"] = warehouse.fct_nationality_distribution(staged, lookup)
+    return write_all(root, frames)
 
 
-FACT_TABLES = ["fct_author_appearances", "fct_nationality_distribution", "fct_genre_overall", "fct_genre_by_year"]
+def publish_all(spark: SparkSession, written: dict[str, tuple[str, int]], namespace: str) -> None:
+    for name, (path, _) in written.items():
+        publish_table(spark, f"{namespace}.{name}", path, read_written(spark, path).columns)
 
-OUTPUT_CHECK_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("exists", T.BooleanType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("passed", T.BooleanType()),
-])
 
+def refresh_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFrame, files: DataFrame, root: str,
+                      namespace: str = NAMESPACE) -> DataFrame:
+    """Rebuild the tables beneath ``root`` and publish them in ``namespace``; one status row per asset.
+
+    status is 'built', 'failed' or 'blocked'; row_count is the rows written when
+    built. Staging is built from the stored typed lines.
+    """
+    paths = {name: new_version(root, name) for name in ASSETS[:3]}
+    broken_books, books = load_books(entries, files, paths["raw_bestsellers"])
+    broken_lookup, lookup_lines = load_lookup(origins, files, paths["raw_author_nationality"])
+    written: dict[str, tuple[str, int]] = {}
+    if not broken_books and not wrong_headers(files, BOOK_SOURCE, BOOK_HEADER):
+        written["raw_bestsellers"] = paths["raw_bestsellers"], books
+    if not broken_lookup and not wrong_headers(files, LOOKUP_SOURCE, LOOKUP_HEADER):
+        written["raw_author_nationality"] = paths["raw_author_nationality"], lookup_lines
+    if "raw_bestsellers" in written:
+        typed = read_written(spark, paths["raw_bestsellers"])
+        staged_rows = write_table(staging.stage_typed(typed), paths["stg_bestsellers"], *LAYOUT["stg_bestsellers"], ["name"])
+        written["stg_bestsellers"] = paths["stg_bestsellers"], staged_rows
+        staged = read_written(spark, paths["stg_bestsellers"], STG_BESTSELLERS)
+        lookup = (staging.raw_lookup(read_written(spark, paths["raw_author_nationality"]))
+                  if "raw_author_nationality" in written else None)
+        written |= write_models(spark, staged, lookup, root)
+    publish_all(spark, written, namespace)
+    status = {a: "built" if a in written else "blocked" if DEPENDS[a] else "failed" for a in ASSETS}
+    return spark.createDataFrame([(a, status[a], written[a][1] if a in written else None) for a in ASSETS], STATUS_SCHEMA)
+
+
+def build_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFrame, root: str,
+                    namespace: str = NAMESPACE) -> list[str]:
+    """Write staging, dimensions and facts whatever the source checks say; returns their qualified names.
+
+    Every model reads the tables it needs by name.
+    """
+    path = new_version(root, "stg_bestsellers")
+    rows = write_table(staging.stg_bestsellers(entries), path, *LAYOUT["stg_bestsellers"], ["name"])
+    publish_all(spark, {"stg_bestsellers": (path, rows)}, namespace)
+    written = write_models(spark, spark.table(f"{namespace}.stg_bestsellers"), staging.raw_lookup(origins), root)
+    publish_all(spark, written, namespace)
+    return [f"{namespace}.{name}" for name in ASSETS if name == "stg_bestsellers" or name in written]
+
+
+def profile_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Per column of the named tables: its type, and the table's rows, the column's nulls and distinct values."""
+    profiles = []
+    for name in names:
+        table = spark.table(name)
+        counts = table.agg(F.count("*").alias("rows"), *[f(c).alias(f"{k}_{i}") for i, c in enumerate(table.columns)
+                                                         for k, f in (("filled", F.count), ("distinct", F.count_distinct))])
+        columns = [F.struct(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"),
+                            F.lit(field.dataType.simpleString()).alias("data_type"), F.col("rows").alias("row_count"),
+                            (F.col("rows") - F.col(f"filled_{i}")).alias("null_count"),
+                            F.col(f"distinct_{i}").alias("distinct_count")) for i, field in enumerate(table.schema)]
+        profiles.append(counts.select(F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, profiles)
+
+
+REPORT_FRAMES = ["books", "author_appearances", "nationality_distribution", "genre_overall",
+                 "genre_by_year", "dominant_genre_by_year"]
 
-def check_outputs(spark: SparkSession, store: TableStore, tables=FACT_TABLES) -> DataFrame:
-    """After a refresh: does each published table exist, and does it hold rows?
 
-    Row counts come from the Parquet footers of the current versions.
+def build_report_metrics(spark: SparkSession, entries: DataFrame, origins: DataFrame, root: str) -> DataFrame:
+    """Write the report's six unfiltered frames as tables beneath ``root``; one row count per frame.
+
+    The book lines are parsed once, into the first frame. One aggregate over it
+    gives the rows per author and title and those per year and genre, from which
+    the other frames follow.
     """
-    current = store.state()[1]
-    rows = []
-    for name in tables:
-        path = current.get(name)
-        n = row_count(spark, path) if path else None
-        rows.append((name, path is not None, n, bool(n)))
-    return spark.createDataFrame(rows, OUTPUT_CHECK_SCHEMA)
+    path = new_version(root, "books")
+    n_books = write_table(staging.clean_books(entries), path)
+    counts = reports.report_counts(read_written(spark, path)).checkpoint(eager=True)
+    written = write_all(root, reports.frames_from_counts(counts, staging.clean_lookup(origins)))
+    sizes = {"books": n_books} | {name: rows for name, (_, rows) in written.items()}
+    schema = T.StructType([T.StructField("frame", T.StringType()), T.StructField("row_count", T.LongType())])
+    return spark.createDataFrame([(n, sizes[n]) for n in REPORT_FRAMES], schema)
 
 
-def check_fact_totals(store: TableStore, staged: DataFrame) -> DataFrame:
+FACT_TABLES = ["fct_author_appearances", "fct_nationality_distribution", "fct_genre_overall", "fct_genre_by_year"]
+
+
+def check_fact_totals(spark: SparkSession, staged: DataFrame, namespace: str = NAMESPACE) -> DataFrame:
     """Each published fact table's rows and appearances beside those of the ``staged`` rows it came from.
 
-    A table passes when it exists and holds rows. Differing totals are shown, not
-    failed: an author with several lookup lines counts under each nationality.
+    The session catalog tells whether a table exists. A table passes when it does
+    and holds rows. Differing totals are shown, not failed: an author with several
+    lookup lines counts under each nationality.
     """
     expected = staged.agg(F.count("*").alias("all_rows"), F.count("year").alias("dated_rows"))  # one row
-    checks = None
+    checks = []
     for name in FACT_TABLES:
-        table = store.read(name)
-        if table is None:
-            found = expected.select(F.lit(None).cast("long").alias("row_count"), F.lit(None).cast("long").alias("appearances"))
-        else:
+        present = spark.catalog.tableExists(f"{namespace}.{name}")
+        if present:
             measure = "bestseller_appearances" if name == "fct_author_appearances" else "bestseller_rows"
-            found = table.agg(F.count("*").alias("row_count"), F.coalesce(F.sum(measure), F.lit(0)).alias("appearances"))
-        row = found.join(F.broadcast(expected)).select(
-            F.lit(name).alias("table_name"), F.lit(table is not None).alias("present"), "row_count", "appearances",
+            found = spark.table(f"{namespace}.{name}").agg(
+                F.count("*").alias("row_count"), F.coalesce(F.sum(measure), F.lit(0)).alias("appearances"))
+        else:
+            found = expected.select(F.lit(None).cast("long").alias("row_count"), F.lit(None).cast("long").alias("appearances"))
+        checks.append(found.join(F.broadcast(expected)).select(
+            F.lit(name).alias("table_name"), F.lit(present).alias("present"), "row_count", "appearances",
             F.col("dated_rows" if name == "fct_genre_by_year" else "all_rows").alias("expected_appearances"),
-            (F.coalesce("row_count", F.lit(0)) > 0).alias("passed"))
-        checks = row if checks is None else checks.unionByName(row)
-    return checks
+            (F.coalesce("row_count", F.lit(0)) > 0).alias("passed")))
+    return reduce(DataFrame.unionByName, checks)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chartwell.functions import percent, year_start_date
 from chartwell.operators.aggregate import attach_total
-from chartwell.operators.ranking import leader, number_rows, rank_in_group, top_n, top_per_group
+from chartwell.operators.ranking import group_total, leader, number_rows, rank_in_group, top_n, top_per_group
+from chartwell.operators.skew import join_frequent_apart
 from chartwell.plans.warehouse import genre_year_counts
 from chartwell.schemas import UNKNOWN
 
@@ -60,15 +61,20 @@ def with_nationality(df: DataFrame, lookup: DataFrame) -> DataFrame:
     return joined.withColumn("nationality", F.coalesce("__nat", F.lit(UNKNOWN))).drop("__nat")
 
 
-def enriched_appearances(books: DataFrame, lookup: DataFrame) -> DataFrame:
+def enriched_appearances(books: DataFrame, lookup: DataFrame, small_lookup: int = 100_000) -> DataFrame:
     """Every clean book row with its author's nationality (repeated keys multiply rows).
 
-    This is a row-level join: adaptive execution broadcasts the lookup when
-    its runtime size is small and splits the partition of a best-selling
-    author when it is not.
+    This join is row by row. A lookup of at most ``small_lookup`` lines is
+    broadcast. Beyond that rows are shuffled by author, except those of the most
+    frequent authors, whose few lookup lines are broadcast instead.
     """
-    return with_nationality(books.select("name", "author", "year", "genre"), lookup) \
-        .select("name", "author", "year", "genre", "nationality")
+    rows = books.select("name", "author", "year", "genre")
+    lookup = lookup.select("author", "nationality")
+    if lookup.limit(small_lookup + 1).count() <= small_lookup:
+        paired = rows.join(F.broadcast(lookup), "author", "left")
+    else:
+        paired = join_frequent_apart(rows, lookup, "author")
+    return paired.select("name", "author", "year", "genre", F.coalesce("nationality", F.lit(UNKNOWN)).alias("nationality"))
 
 
 def author_counts(books: DataFrame, years: Years = None) -> DataFrame:
@@ -84,7 +90,12 @@ def author_counts(books: DataFrame, years: Years = None) -> DataFrame:
 def author_leaderboard(books: DataFrame, lookup: DataFrame, years: Years = None,
                        n: int | None = None) -> DataFrame:
     """Authors ranked by appearances within ``years``, one row per lookup pairing."""
-    paired = with_nationality(author_counts(books, years), lookup)
+    return rank_authors(author_counts(books, years), lookup, n)
+
+
+def rank_authors(counts: DataFrame, lookup: DataFrame, n: int | None = None) -> DataFrame:
+    """The leaderboard from ``author_counts``."""
+    paired = with_nationality(counts, lookup)
     order = [F.desc("bestseller_appearances"), F.asc_nulls_first("author"), F.asc("nationality")]
     ranked = top_n(paired, order, n) if n is not None else number_rows(paired, order)
     return ranked.select("position", "author", "bestseller_appearances", "distinct_books",
@@ -101,7 +112,11 @@ def top_authors(books: DataFrame, years: Years = None, n: int = 10) -> DataFrame
 
 def nationality_counts(books: DataFrame, lookup: DataFrame, years: Years = None) -> DataFrame:
     """Per nationality: distinct non-null authors and paired rows."""
-    per_author = in_years(books, years).groupBy("author").agg(F.count(F.lit(1)).alias("rows"))
+    return pair_nationalities(in_years(books, years).groupBy("author").agg(F.count(F.lit(1)).alias("rows")), lookup)
+
+
+def pair_nationalities(per_author: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``nationality_counts`` from the ``rows`` of each author."""
     return (with_nationality(per_author, lookup)
             .groupBy("nationality")
             .agg(F.count_distinct("author").alias("distinct_authors"),
@@ -110,8 +125,11 @@ def nationality_counts(books: DataFrame, lookup: DataFrame, years: Years = None)
 
 def nationality_ranking(books: DataFrame, lookup: DataFrame, years: Years = None) -> DataFrame:
     """Nationalities ranked by paired rows, then name; the order is given by ``position``."""
-    return number_rows(nationality_counts(books, lookup, years), nationality_order()) \
-        .select("position", "nationality", "distinct_authors", "bestseller_rows")
+    return rank_nationalities(nationality_counts(books, lookup, years))
+
+
+def rank_nationalities(counts: DataFrame) -> DataFrame:
+    return number_rows(counts, nationality_order()).select("position", "nationality", "distinct_authors", "bestseller_rows")
 
 
 def top_nationalities(books: DataFrame, lookup: DataFrame, years: Years = None,
@@ -139,8 +157,11 @@ def genre_counts(books: DataFrame, years: Years = None) -> DataFrame:
 
 def genre_share(books: DataFrame, years: Years = None) -> DataFrame:
     """Rows and percentage share per genre."""
-    counts = attach_total(genre_counts(books, years), "bestseller_rows", "__total")
-    return counts.select("genre", "bestseller_rows",
+    return with_share(genre_counts(books, years))
+
+
+def with_share(counts: DataFrame) -> DataFrame:
+    return attach_total(counts, "bestseller_rows", "__total").select("genre", "bestseller_rows",
                          percent("bestseller_rows", "__total").alias("share_pct"))
 
 
@@ -151,7 +172,11 @@ def genre_mix(books: DataFrame, years: Years = None) -> DataFrame:
 
 def genre_trend(books: DataFrame, years: Years = None) -> DataFrame:
     """Per year and genre: rows, year total, percentage and rank in the year."""
-    counts = genre_year_counts(in_years(books, years))
+    return rank_genres(genre_year_counts(in_years(books, years)))
+
+
+def rank_genres(counts: DataFrame) -> DataFrame:
+    """The trend from ``genre_year_counts``."""
     ranked = rank_in_group(counts, ["year"], genre_order(), "genre_rank_in_year")
     return ranked.select("year", "genre", "bestseller_rows", "total_rows",
                          percent("bestseller_rows", "total_rows").alias("pct_of_year"),
@@ -160,12 +185,45 @@ def genre_trend(books: DataFrame, years: Years = None) -> DataFrame:
 
 def dominant_genre_by_year(books: DataFrame, years: Years = None) -> DataFrame:
     """The leading genre of each year with its rows and share of the year."""
-    counts = genre_year_counts(in_years(books, years))
+    return leading_genres(genre_year_counts(in_years(books, years)))
+
+
+def leading_genres(counts: DataFrame) -> DataFrame:
+    """The leaders from ``genre_year_counts``."""
     return top_per_group(counts, ["year"], genre_order(), 1).select(
         "year", "genre", "bestseller_rows",
         percent("bestseller_rows", "total_rows").alias("pct_of_year"))
 
 
+def report_counts(books: DataFrame) -> DataFrame:
+    """Rows and year span per author and title, and per year and genre, from one pass over ``books``.
+
+    ``by_title`` tells the two levels apart; the columns of the other level are null.
+    """
+    levels = books.withColumn("list_year", F.col("year")).groupingSets([["author", "name"], ["year", "genre"]], "author", "name", "year", "genre")
+    # The key columns are null outside their own level, so the span is taken from the column before grouping.
+    return levels.agg((F.grouping("genre") == 1).alias("by_title"), F.count("*").alias("rows"),
+                      F.min("list_year").alias("first_year"), F.max("list_year").alias("last_year"))
+
+
+def frames_from_counts(counts: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+    """The report's unfiltered frames by name, from ``report_counts``."""
+    authors = counts.where("by_title").groupBy("author").agg(
+        F.sum("rows").alias("bestseller_appearances"), F.count_distinct("name").alias("distinct_books"),
+        F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"))
+    genres = counts.where("not by_title")
+    by_year = group_total(genres.where("year IS NOT NULL").select("year", "genre", F.col("rows").alias("bestseller_rows")),
+                          ["year"], "bestseller_rows", "total_rows")
+    return {
+        "author_appearances": rank_authors(authors, lookup),
+        "nationality_distribution": rank_nationalities(
+            pair_nationalities(authors.select("author", F.col("bestseller_appearances").alias("rows")), lookup)),
+        "genre_overall": with_share(genres.groupBy("genre").agg(F.sum("rows").alias("bestseller_rows"))),
+        "genre_by_year": rank_genres(by_year),
+        "dominant_genre_by_year": leading_genres(by_year),
+    }
+
+
 def overview_kpis(books: DataFrame, lookup: DataFrame, years: Years = None) -> DataFrame:
     """One row: rows, distinct authors, leading nationality and leading genre.
 
@@ -228,7 +286,7 @@ def report_page(books: DataFrame, lookup: DataFrame, years: Years, n: int = 10,
         view("authors", top_n(rows_per("author"), by_rows("author"), n), "author", "rows"),
         view("nationalities", top_n(nations, nationality_order(), nationalities), "nationality", metric),
         view("genres", number_rows(rows_per("genre"), by_rows("genre")), "genre", "rows"),
-        view("genre_by_year", rank_in_group(rows_per("year", "genre"), ["year"], by_rows("genre"), "position"),
+        view("genre_by_year", rank_in_group(rows_per("year", "genre").where("year IS NOT NULL"), ["year"], by_rows("genre"), "position"),
              "genre", "rows", "year"),
     ]
     return reduce(DataFrame.unionByName, views)

@@ -58,6 +58,12 @@ def stg_bestsellers(entries: DataFrame, *extra: str) -> DataFrame:
                         "reviews", "price", "user_rating", *extra)
 
 
+def stage_typed(books: DataFrame) -> DataFrame:
+    """Staged rows from book lines that already have their declared types and passed the source checks."""
+    return books.select(*[trim_text(f).alias(f) for f in ("name", "author", "genre")], "year",
+                        year_start_date("year").alias("year_partition_date"), "reviews", "price", "user_rating")
+
+
 def staged_core(entries: DataFrame, *extra: str) -> DataFrame:
     """The staged columns most facts read (author, name, genre, year), plus raw ``extra`` fields."""
     rows = _staged_rows(entries).select(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartwell.functions import fits_decimal, fits_integer, fits_year
 from chartwell.schemas import BOOK_HEADER, BOOK_SOURCE, BOOK_TEXT_FIELDS, LOOKUP_HEADER
-from chartwell.sources.csv_files import csv_records, named_fields
+from chartwell.sources.csv_files import csv_records
 
 LOOKUP_FIELDS = ["author", "nationality"]
 
@@ -30,20 +30,18 @@ def compare_with_landed(files: DataFrame, entries: DataFrame, origins: DataFrame
     fits its declared type.
     """
     files = files.withColumn("is_book", F.coalesce(F.col("source") == BOOK_SOURCE, F.lit(False)))
-    records = csv_records(files, "object_name", "file_name", "is_book").where("line_no > 1")
-    books = named_fields(*BOOK_TEXT_FIELDS)
-    typed = F.when(F.col("is_book"), (F.col("header_line") == BOOK_HEADER) & F.col("fits")).otherwise(
-        F.col("header_line") == LOOKUP_HEADER)
-    read = (records.select("object_name", "file_name", "is_book", "line_no", "header_line", *books,
-                           *[c.alias(f"lookup_{f}") for c, f in zip(named_fields(*LOOKUP_FIELDS), LOOKUP_FIELDS)])
-            .withColumn("fits", fits_decimal("user_rating") & fits_integer("reviews") & fits_integer("price")
-                        & fits_year("year"))
-            .select("object_name", "file_name", "is_book", "line_no", typed.alias("typed"),
-                    F.when(F.col("is_book"), F.array(*BOOK_TEXT_FIELDS))
-                    .otherwise(F.array(*[f"lookup_{f}" for f in LOOKUP_FIELDS])).alias("record")))
+
+    def read(is_book: bool, fields: list[str], accepted: Column) -> DataFrame:
+        own = files.where(F.col("is_book") == is_book)
+        return csv_records(own, fields, "object_name", "file_name", "is_book").where("line_no > 1").select(
+            "object_name", "file_name", "is_book", "line_no", accepted.alias("typed"), F.array(*fields).alias("record"))
+
+    fits = fits_decimal("user_rating") & fits_integer("reviews") & fits_integer("price") & fits_year("year", signed=True)
+    records = read(True, BOOK_TEXT_FIELDS, (F.col("header_line") == BOOK_HEADER) & fits).unionByName(
+        read(False, LOOKUP_FIELDS, F.col("header_line") == LOOKUP_HEADER))
 
     lines = landed_lines(entries, origins)
-    counts = (read.join(lines, ["is_book", "file_name", "line_no"], "left").groupBy("object_name").agg(
+    counts = (records.join(lines, ["is_book", "file_name", "line_no"], "left").groupBy("object_name").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("record") == F.col("line")).alias("matched_records"),
         F.count_if(F.col("record") != F.col("line")).alias("changed_records"),

@@ -46,51 +46,56 @@ LOOKUP_CSV_SCHEMA = T.StructType([
 ])
 
 
-# A record with its line end: text outside quotes, or quoted text, which may hold line breaks. Possessive
+# A record without its line end: text outside quotes, or quoted text, which may hold line breaks. Possessive
 # repeats keep the match linear; a quote that is never closed runs to the end of the file.
-_RECORD = r'(?:[^"\r\n]++|\r(?!\n)|"[^"]*+(?:"|\z))*+(?:\r?\n|\z)'
-# A field behind its comma, so that even an empty one matches something.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_RECORD = r'((?:[^"\r\n]++|\r(?!\n)|"[^"]*+(?:"|\z))*+)(?:\r?\n|\z)'
 
+# Padding is data (an author padded with spaces is a different key), so the reader must not strip it.
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-def _fields(record: Column) -> Column:
-    """The fields of one record as text, unquoted; empty ones are null."""
-    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), F.lit(1))
-    bare = lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
-    return F.transform(found, lambda f: F.nullif(F.coalesce(bare(f), f), F.lit("")))
 
+def _parsed(record: Column, width: int) -> Column:
+    """One record's fields as text, ``f0`` to ``f<width - 1>``; ``broken`` holds a record with another number of fields."""
+    fields = ", ".join(f"f{i} string" for i in range(width))
+    # With a line end set and multi-line parsing on, quoted line breaks stay as they are.
+    return F.from_csv(record, f"{fields}, broken string", {
+        **_CSV_OPTIONS, "columnNameOfCorruptRecord": "broken", "multiLine": "true", "lineSep": "\n"})
 
-def csv_records(files: DataFrame, *keep: str, content: str = "content") -> DataFrame:
-    """``keep, line_no, header_line, header, fields``: one row per record of every row of ``files``.
+
+def csv_records(files: DataFrame, names: Sequence[str], *keep: str, content: str = "content",
+                width: int | None = None) -> DataFrame:
+    """``keep, line_no, header_line, record, is_whole`` and ``names``: one row per record of every row of ``files``.
 
     ``content`` holds a whole UTF-8 file as bytes or text. Records are numbered
-    from the header as 1, which is returned too; blank lines are skipped. A file
-    without any text has an empty header. ``named_fields`` picks fields by name.
+    from the header as 1, which is returned too; blank lines are skipped, and a
+    file without any text has an empty header. ``names`` are the fields as text,
+    found by the file's own header, whatever its case and white space; empty
+    fields are null, and so are names that the header lacks. Only the first
+    ``width`` fields are read (by default as many as there are names), and
+    ``is_whole`` tells whether the record has exactly that many.
     """
-    text = strip_bom(F.col(content).cast("string"))
-    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0)), lambda r: F.btrim(r, F.lit("\r\n")) != "")
-    records = F.transform(records, lambda r: F.regexp_replace(r, r"\r?\n\z", ""))
+    width = width or len(names)
+    text = F.coalesce(strip_bom(F.col(content).cast("string")), F.lit(""))
+    records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(1)), lambda r: r != "")
     split = files.select(*keep, records.alias("__records")).withColumn(
         "__records", F.when(F.size("__records") > 0, F.col("__records")).otherwise(F.array(F.lit(""))))
-    rows = split.select(*keep, F.get("__records", F.lit(0)).alias("header_line"),
-                        F.posexplode("__records").alias("__at", "__record"))
-    return rows.select(*keep, (F.col("__at") + 1).cast("long").alias("line_no"), "header_line",
-                       _fields(F.col("header_line")).alias("header"), _fields(F.col("__record")).alias("fields"))
-
-
-def named_fields(*names: str) -> list[Column]:
-    """Fields of ``csv_records`` by name, whatever the case and white space of the file's header; null where it has none."""
-    header = F.transform("header", lambda h: F.lower(F.regexp_replace(h, r"(?U)\s", "")))
-    place = lambda name: F.array_position(header, name.replace("_", "").replace(" ", "").lower()).cast("int")
-    return [F.get("fields", place(name) - 1).alias(name) for name in names]
+    # The header is looked up once per file, not once per record.
+    headed = split.withColumn("__header", _parsed(F.get("__records", F.lit(0)), width))
+    bare = lambda name: F.lower(F.regexp_replace(name, r"(?U)[\s_]", ""))
+    header = F.array(*[bare(F.col(f"__header.f{i}")) for i in range(width)])
+    places = F.array(*[F.array_position(header, bare(F.lit(n))).cast("int") - 1 for n in names])
+    placed = headed.select(*keep, "__records", F.get("__records", F.lit(0)).alias("header_line"), places.alias("__places"))
+    rows = placed.select(*keep, "header_line", "__places", F.posexplode("__records").alias("__at", "record"))
+    parsed = rows.withColumn("__f", _parsed(F.col("record"), width))
+    fields = F.array(*[f"__f.f{i}" for i in range(width)])
+    named = [F.when(F.get("__places", F.lit(k)) >= 0, F.get(fields, F.get("__places", F.lit(k)))).alias(n)
+             for k, n in enumerate(names)]
+    return parsed.select(*keep, (F.col("__at") + 1).cast("long").alias("line_no"), "header_line", "record",
+                         F.col("__f.broken").isNull().alias("is_whole"), *named)
 
 
 def _reader(spark: SparkSession, multi_line: bool):
-    # Padding is data (an author padded with spaces is a different key), so
-    # the reader must not strip it.
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", multi_line))
+    return spark.read.options(**_CSV_OPTIONS).option("header", True).option("multiLine", multi_line)
 
 
 def _same_header(spark: SparkSession, path: str | Sequence[str], multi_line: bool, names: Sequence[str]) -> DataFrame:
@@ -160,6 +165,6 @@ def read_landed_lines(spark: SparkSession, path: str | Sequence[str],
              .select(F.col("_metadata.file_name").alias("source_file"),
                      F.col("_metadata.file_path").alias("__path"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"), "value"))
-    records = csv_records(files, "source_file", "__path", "landed_at", content="value").where("line_no > 1")
+    records = csv_records(files, fields, "source_file", "__path", "landed_at", content="value").where("line_no > 1")
     load = F.nullif(F.regexp_extract("__path", "load_id=([^/]+)", 1), F.lit(""))
-    return records.select("source_file", "line_no", load.alias("load_id"), "landed_at", *named_fields(*fields))
+    return records.select("source_file", "line_no", load.alias("load_id"), "landed_at", *fields)

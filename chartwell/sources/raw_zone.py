@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwell.schemas import AUTHOR_ORIGINS, BOOK_SOURCE, CHART_ENTRIES, LOOKUP_SOURCE
-from chartwell.sources.tables import clustered
 
 RAW_ROOT_CONF = "chartwell.raw.root"
 
@@ -35,10 +34,10 @@ def source_path(root: str, source: str) -> str:
 def land_source(df: DataFrame, root: str, source: str) -> None:
     """Land one source's rows, replacing only the batches present in ``df``.
 
-    Rows are range-partitioned by batch, file and line, so a large batch is
-    written by several tasks and each task writes few batch folders.
+    Rows are dealt out by batch, so each batch lands in few files; adaptive
+    execution gives a large batch several tasks.
     """
-    (clustered(df, ["load_id"], ["source_file", "line_no"])
+    (df.hint("rebalance", "load_id").sortWithinPartitions("load_id", "source_file", "line_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(source_path(root, source)))
 

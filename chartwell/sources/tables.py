@@ -1,51 +1,52 @@
-"""Table writers: clustered layout and versioned replacement.
+"""Stored tables: their layout, their names in the session catalog, and results kept by batch.
 
-A plain Parquet overwrite deletes the old files before the new ones exist, so
-a failed rebuild would lose the previous table. ``TableStore`` therefore never
-overwrites: every table version goes to a new folder, and a small commit log
-records which folder is current. Readers follow the log, so a run that fails
-before its commit leaves the previous tables in place, and a rebuilt table
-carries no partitions (years) left over from earlier versions.
+- ``write_table`` writes a table to a new folder, and ``publish_table`` gives its
+  name to that folder. A rebuild that fails before it publishes leaves the
+  previous table under the name, and a rebuilt table has no partitions (years)
+  left over from earlier versions.
+- ``write_batch`` keeps one folder per micro-batch of a stream. A batch that Spark
+  replays after a stop overwrites its own folder, so its rows count once.
+
+Old versions stay on storage until someone deletes them; nothing here does.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+BATCH = "batch"
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Co-locate rows by partition and clustering keys, sorted within each file.
+def clustered(df: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (),
+              split_by: Sequence[str] = ()) -> DataFrame:
+    """Deal rows to tasks by ranges of the keys, sorted within each file.
 
-    Rows are rebalanced on the partition columns and the leading clustering
-    key: adaptive execution hashes them there and splits any partition that
-    grows past its advisory size, so one very common key (a best-selling
-    author, a dominant genre) is written by several tasks rather than one.
-    Each task then sorts its rows by all keys. Unlike a range partitioning,
-    this needs no extra sampling pass over the input.
+    Files then cover ranges that barely overlap, so a filter on a clustering key
+    skips most of them by their statistics. ``split_by`` are further keys that cut
+    a very frequent one (a best-selling author) into several ranges.
     """
     keys = [*partition_by, *cluster_by]
     if not keys:
         return df
-    spread_keys = [*partition_by, *cluster_by[:1]]
-    return df.hint("rebalance", *spread_keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys, *split_by).sortWithinPartitions(*keys)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                cluster_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as Parquet to a new folder, partitioned and clustered."""
-    writer = clustered(df, partition_by, cluster_by).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = (),
+                split_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as Parquet to the new folder ``path``; returns its number of rows, counted while writing."""
+    seen = Observation()
+    rows = clustered(df, partition_by, cluster_by, split_by).observe(seen, F.count("*").alias("n"))
+    writer = rows.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    n = seen.get["n"]
+    if partition_by and not n:  # a partitioned table without rows has no file to hold its columns
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
+    return n
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -56,225 +57,31 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-class _LogRow(NamedTuple):
-    version: int
-    kind: str
-    name: str | None
-    value: str | None
-
-
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
-
-
-# Every this many commits the log also gets a snapshot of the whole state, so
-# a reader opens one snapshot plus the commits after it, not the whole log.
-SNAPSHOT_EVERY = 25
-
-
-class TableStore:
-    """Named tables kept as immutable versions under ``root``.
-
-    ``write`` puts a new version in a fresh folder that nobody reads yet;
-    ``commit`` publishes a set of versions together, with optional marks
-    (such as merged batch ids) that make re-running a merge idempotent.
-    Append-only tables are kept as segments (``write_segment``), published by
-    a commit and folded by ``compact_segments``. The log under ``_log`` holds
-    one single-file entry per commit and, every ``SNAPSHOT_EVERY`` commits, a
-    snapshot of the whole state. One writer per store is assumed: an instance
-    reads the log once and then keeps it current with its own commits.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._known: tuple[int, list] | None = None
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_log"
-
-    def _listing(self) -> list[tuple[str, int, str]]:
-        """``(kind, version, file)`` of every log entry; only file names are listed."""
-        try:
-            files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                     .option("pathGlobFilter", "*.parquet").load(self.log_path).select("path").collect())
-        except AnalysisException:
-            return []
-        out = []
-        for row in files:
-            folder = row.path.rstrip("/").split("/")[-2]
-            kind, _, number = folder.partition("-")
-            number = number.partition("-")[0]
-            if kind in ("commit", "snapshot") and number.isdigit():
-                out.append((kind, int(number), row.path))
-        return out
-
-    def _log(self) -> tuple[int, list]:
-        """Latest version and the log rows a reader needs (latest snapshot and later commits)."""
-        if self._known is None:
-            self._known = self._read_log()
-        return self._known
-
-    def _read_log(self) -> tuple[int, list]:
-        listing = self._listing()
-        if not listing:
-            return 0, []
-        base = max((v for k, v, _ in listing if k == "snapshot"), default=0)
-        wanted = [p for k, v, p in listing if (k == "snapshot" and v == base) or (k == "commit" and v > base)]
-        latest = max(v for _, v, _ in listing)
-        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(*wanted).collect() if wanted else []
-        return latest, rows
-
-    @staticmethod
-    def _live_segments(rows: list) -> dict[str, list[str]]:
-        live: dict[str, list[str]] = {}
-        resets: dict[str, int] = {}
-        for r in rows:
-            if r.kind == "reset":
-                resets[r.name] = max(resets.get(r.name, 0), r.version)
-        for version, name, value in sorted((r.version, r.name, r.value) for r in rows if r.kind == "segment"):
-            if version >= resets.get(name, 0) and value not in live.setdefault(name, []):
-                live[name].append(value)
-        return live
-
-    def state(self) -> tuple[int, dict[str, str], set[str]]:
-        """Latest version number, its table folders and every committed mark."""
-        version, rows = self._log()
-        tables = {r.name: r.value for r in rows if r.version == version and r.kind == "table"}
-        marks = {r.value for r in rows if r.kind == "mark"}
-        return version, tables, marks
-
-    def segments(self, name: str) -> list[str]:
-        """Committed segment folders of append-only table ``name``, oldest first.
-
-        Segments committed before the latest compaction of ``name`` are left out.
-        """
-        return self._live_segments(self._log()[1]).get(name, [])
-
-    def compact_segments(self, name: str, df: DataFrame) -> str:
-        """Replace every segment of ``name`` by one segment holding ``df``.
-
-        ``df`` is usually built from ``read_segments(name)`` (for example the
-        latest row per key); the old segments stay on storage but are no
-        longer read once the compaction is committed.
-        """
-        path = self.write_segment(name, df)
-        self.commit({}, segments={name: path}, resets=[name])
-        return path
-
-    def read_segments(self, name: str, schema: T.StructType) -> DataFrame:
-        """All committed segments of ``name`` as one DataFrame (empty when none)."""
-        paths = self.segments(name)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        # The base path lets segments that are partitioned themselves be read together.
-        found = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths)
-        return found.select(*schema.names)
-
-    def marks(self) -> set[str]:
-        return self.state()[2]
-
-    def progress(self, name: str) -> int:
-        """The highest batch number committed for ``name`` (-1 when none).
-
-        Streams commit micro-batches in increasing order, so one number per
-        stream is enough to skip a replayed batch; unlike marks it does not
-        grow with the number of batches.
-        """
-        rows = self._log()[1]
-        return max((int(r.value) for r in rows if r.kind == "progress" and r.name == name), default=-1)
-
-    def table_path(self, name: str) -> str | None:
-        return self.state()[1].get(name)
-
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        path = self.table_path(name)
-        if path is None:
-            return None
-        return read_written(self.spark, path, schema)
-
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-              cluster_by: Sequence[str] = ()) -> str:
-        path = f"{self.root}/{name}/v-{uuid.uuid4().hex}"
-        return write_table(df, path, partition_by, cluster_by)
-
-    def write_segment(self, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-                      cluster_by: Sequence[str] = ()) -> str:
-        """Write new rows of append-only table ``name``; visible once committed.
-
-        A table's segments are either all partitioned by the same columns or not at all.
-        """
-        label = "segment=" if partition_by else "seg-"
-        return write_table(df, f"{self.root}/{name}/{label}{uuid.uuid4().hex}", partition_by, cluster_by)
-
-    def write_many(self, frames: dict[str, DataFrame],
-                   layouts: dict[str, tuple[Sequence[str], Sequence[str]]] | None = None,
-                   parallel: int = 4) -> dict[str, str]:
-        """Write several independent tables at once; returns name -> folder.
-
-        Each write is its own Spark job; submitting them from a few threads
-        lets small jobs share the cluster instead of running one after another.
-        Nothing is published until the caller commits the returned folders.
-        """
-        layouts = layouts or {}
+def new_version(root: str, name: str) -> str:
+    """An unused folder beneath ``root`` for the next version of table ``name``."""
+    return f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
 
-        def one(name: str) -> tuple[str, str]:
-            partition_by, cluster_by = layouts.get(name, ((), ()))
-            return name, self.write(name, frames[name], partition_by, cluster_by)
 
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
-            return dict(pool.map(one, list(frames)))
+def publish_table(spark: SparkSession, name: str, path: str, columns: Sequence[str]) -> DataFrame:
+    """Let the qualified ``name`` stand for the table written to ``path`` from now on, and read it by that name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+    chosen = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {chosen} FROM parquet.`{path}`")
+    return spark.table(name)
 
-    def _write_entry(self, kind: str, version: int, rows: list) -> None:
-        # One file per entry, so an entry is either wholly present or absent. The folder's name is new each
-        # time: what a writer left when it was killed has no such file and never blocks the next commit.
-        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.log_path}/{kind}-{version:012d}-{uuid.uuid4().hex}"))
 
-    def commit(self, tables: dict[str, str], marks: Iterable[str] = (),
-               segments: dict[str, str] | None = None, keep_others: bool = True,
-               resets: Iterable[str] = (), progress: dict[str, int] | None = None) -> int:
-        """Publish ``tables`` (name -> folder), new ``segments`` and ``marks`` as the next version.
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch's rows in the table at ``path``, replacing what an earlier attempt at the batch left."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
-        ``resets`` names append-only tables whose earlier segments stop being read;
-        ``progress`` records the batch number a stream has committed.
-        """
-        version, rows = self._log()
-        current = {r.name: r.value for r in rows if r.version == version and r.kind == "table"}
-        published = {**current, **tables} if keep_others else dict(tables)
-        new = version + 1
-        entry = [(new, "table", n, p) for n, p in sorted(published.items())]
-        entry += [(new, "reset", n, None) for n in sorted(set(resets))]
-        entry += [(new, "segment", n, p) for n, p in sorted((segments or {}).items())]
-        entry += [(new, "mark", None, m) for m in sorted(set(marks))]
-        entry += [(new, "progress", n, str(b)) for n, b in sorted((progress or {}).items())]
-        self._write_entry("commit", new, entry)
-        rows = rows + [_LogRow(*e) for e in entry]
-        self._known = (new, rows)
-        if new % SNAPSHOT_EVERY == 0:
-            self._write_snapshot(new, rows)
-        return new
 
-    def _write_snapshot(self, version: int, rows: list) -> None:
-        """The whole state at ``version``: its tables, live segments and all marks."""
-        tables = {r.name: r.value for r in rows if r.version == version and r.kind == "table"}
-        snap = [(version, "table", n, p) for n, p in sorted(tables.items())]
-        for name, paths in self._live_segments(rows).items():
-            snap += [(version, "segment", name, p) for p in paths]
-        snap += [(version, "mark", None, m) for m in sorted({r.value for r in rows if r.kind == "mark"})]
-        latest: dict[str, int] = {}
-        for r in rows:
-            if r.kind == "progress":
-                latest[r.name] = max(latest.get(r.name, -1), int(r.value))
-        snap += [(version, "progress", n, str(b)) for n, b in sorted(latest.items())]
-        self._write_entry("snapshot", version, snap)
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All stored batches of the table at ``path`` with their number in ``batch``; no rows before the first."""
+    return open_table(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]), [BATCH])
 
 
-def row_count(spark: SparkSession, path: str, schema: T.StructType | None = None) -> int:
-    """Rows in a written table (answered from Parquet footers)."""
-    return read_written(spark, path, schema).select(F.lit(1)).count()
+def open_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> DataFrame:
+    """The table at ``path``, created without rows if there is none."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -1,8 +1,8 @@
 """Ingesting stored CSV files as they land, corrected exports replacing earlier ones.
 
-Every micro-batch parses its files, each by its own header, and appends their
-records as one segment, committed with the batch's number. Nothing already
-stored is rewritten: the result is the greatest version of each file, whatever
+Every micro-batch parses its files, each by its own header, and stores their
+records in a folder of its own, which a replay of the batch overwrites. Nothing
+else already stored is rewritten: the result is the greatest version of each file, whatever
 the order in which the versions arrived. The header record is stored too, so a
 correction without any data still replaces the lines of its file.
 """
@@ -15,11 +15,9 @@ from pyspark.sql import types as T
 
 from chartwell.schemas import BOOK_SOURCE, BOOK_TEXT_FIELDS
 from chartwell.session import fresh_dir
-from chartwell.sources.csv_files import csv_records, named_fields
-from chartwell.sources.tables import TableStore
-from chartwell.streaming.jobs import append_sink, run_stream
-
-RECORDS = "book_records"
+from chartwell.sources.csv_files import csv_records
+from chartwell.sources.tables import read_batches
+from chartwell.streaming.jobs import batch_sink, run_stream
 
 STORED_FILES = T.StructType([
     T.StructField("object_name", T.StringType()),
@@ -38,14 +36,13 @@ BOOK_RECORDS = T.StructType([
 
 
 def _book_records(files: DataFrame) -> DataFrame:
-    records = csv_records(files.where(F.col("source") == BOOK_SOURCE), "file_name", "version")
-    return records.select(F.col("file_name").alias("source_file"), "version", "line_no",
-                          *named_fields(*BOOK_TEXT_FIELDS))
+    records = csv_records(files.where(F.col("source") == BOOK_SOURCE), BOOK_TEXT_FIELDS, "file_name", "version")
+    return records.select(F.col("file_name").alias("source_file"), "version", "line_no", *BOOK_TEXT_FIELDS)
 
 
-def current_book_lines(store: TableStore) -> DataFrame:
+def current_book_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data records of every file's greatest version; a version landed twice counts once."""
-    records = store.read_segments(RECORDS, BOOK_RECORDS)
+    records = read_batches(spark, path, BOOK_RECORDS).drop("batch")
     latest = (records.where("line_no = 1").groupBy("source_file").agg(F.max("version").alias("version")))
     return (records.where("line_no > 1").join(latest, ["source_file", "version"])
             .dropDuplicates(["source_file", "line_no"]).drop("version"))
@@ -55,9 +52,8 @@ def keep_book_files(spark: SparkSession, files: str, store_root: str, max_files_
     """Ingest what has landed in the folder or pattern ``files`` since the last run; returns the current book lines."""
     stream = (spark.readStream.schema(STORED_FILES).option("maxFilesPerTrigger", max_files_per_trigger)
               .option("maxFileAge", "36500d").parquet(files))
-    store = TableStore(spark, store_root)
-    run_stream(stream, append_sink(store, RECORDS, _book_records), f"{store_root}/_checkpoint", "append")
-    return current_book_lines(store)
+    run_stream(stream, batch_sink(f"{store_root}/records", _book_records), f"{store_root}/_checkpoint", "append")
+    return current_book_lines(spark, f"{store_root}/records")
 
 
 def streaming_book_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

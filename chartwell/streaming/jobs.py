@@ -1,19 +1,17 @@
 """Structured Streaming jobs that keep facts current as book files land.
 
 Book lines arrive as Parquet files, in the table of landed lines or in the raw
-zone. Each job reads them in place as a file stream, keeps its running result in
-a ``TableStore`` and checkpoints its progress, so after a stop it resumes where
-it left off. Results are published through
-``foreachBatch``: every micro-batch commits its output together with its batch
-id, and a batch id already committed is skipped when Spark replays it after a
-failure, so each row counts exactly once.
-
-Aggregations Spark keeps in its state store (counts, minimum landing time)
-run in update mode; each micro-batch appends its changed keys to a change
-log and the result is the latest row per key. Distinct titles per author are
-not a streaming aggregate: the (author, title) pairs seen so far live in the
-state store through ``dropDuplicates``, and each micro-batch appends how many
-titles were new; the facts are sums over those appended deltas.
+zone. Each job reads them in place as a file stream and checkpoints its progress,
+so after a stop it resumes where it left off. Every micro-batch stores its output
+in a folder of its own. A batch that Spark replays after a failure overwrites
+that folder, so each row counts exactly once.
+
+Aggregations that Spark keeps in its state store (counts, least landing time) run
+in update mode: a micro-batch stores the keys it changed, and the result is the
+latest row per key. Distinct titles per author are not a streaming aggregate: the
+(author, title) pairs seen so far live in the state store through
+``dropDuplicates``, each micro-batch stores how many titles were new, and the
+facts are sums over these.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ from chartwell.plans.quality import file_header_ok
 from chartwell.schemas import BOOK_HEADER, BOOK_SOURCE, CHART_ENTRIES
 from chartwell.session import fresh_dir
 from chartwell.sources import landed
-from chartwell.sources.tables import TableStore
+from chartwell.sources.tables import BATCH, read_batches, write_batch
 
 
 def book_stream(spark: SparkSession, books: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -48,47 +46,16 @@ def book_stream(spark: SparkSession, books: str, max_files_per_trigger: int = 10
             .parquet(books))
 
 
-CHANGES = "changes"
-BATCH = "__batch"
+def batch_sink(path: str, summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that stores ``summarize(batch)`` in the table at ``path``."""
+    return lambda batch, batch_id: write_batch(summarize(batch), path, batch_id)
 
 
-def change_log_sink(store: TableStore, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink that records each micro-batch's updated rows.
-
-    In update mode every micro-batch carries the new values of the keys it
-    changed. The sink appends them, tagged with the batch id, as one segment
-    of a change log and commits segment and batch number together, so a batch
-    replayed after a failure is skipped and the cost of a batch grows with
-    its changes, not with the whole result. ``current_result`` reads the
-    latest row of each key.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress(CHANGES):
-            return
-        path = store.write_segment(CHANGES, batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
-        store.commit({}, segments={CHANGES: path}, progress={CHANGES: batch_id})
-    return sink
-
-
-def current_result(store: TableStore, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The latest recorded row of every key (keys compare null-safely as group keys)."""
-    schema = T.StructType([*updates.schema.fields, T.StructField(BATCH, T.LongType())])
-    changes = store.read_segments(CHANGES, schema)
+def latest_rows(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest stored row of every key; ``updates`` gives the columns. A null key is a key like any other."""
     values = [c for c in updates.columns if c not in keys]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values]).select(*updates.columns)
-
-
-def compact_changes(store: TableStore, updates: DataFrame, keys: Sequence[str]) -> None:
-    """Fold the change log into one segment holding the latest row per key.
-
-    Run between stream runs (or from a scheduled job) to keep the number of
-    segments a read has to open small.
-    """
-    latest = current_result(store, updates, keys)
-    tag = store.read_segments(CHANGES, T.StructType([*updates.schema.fields, T.StructField(BATCH, T.LongType())]))
-    last = tag.agg(F.max(BATCH)).scalar()
-    store.compact_segments(CHANGES, latest.withColumn(BATCH, last))
+    latest = read_batches(spark, path, updates.schema).groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("__v"))
+    return latest.select(*keys, "__v.*").select(*updates.columns)
 
 
 def start_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -104,6 +71,11 @@ def run_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkp
     start_stream(stream, sink, checkpoint, output_mode).awaitTermination()
 
 
+def _keep_latest(spark: SparkSession, updates: DataFrame, keys: Sequence[str], store_root: str) -> DataFrame:
+    run_stream(updates, batch_sink(f"{store_root}/changes"), f"{store_root}/_checkpoint")
+    return latest_rows(spark, f"{store_root}/changes", updates, keys)
+
+
 def genre_by_year_updates(books: DataFrame) -> DataFrame:
     """Running staged rows per (year, genre), rows with a year only."""
     staged = staging.staged_core(books)
@@ -112,14 +84,9 @@ def genre_by_year_updates(books: DataFrame) -> DataFrame:
 
 
 def keep_genre_by_year(spark: SparkSession, books: str, store_root: str) -> DataFrame:
-    store = TableStore(spark, store_root)
-    run_stream(genre_by_year_updates(book_stream(spark, books)), change_log_sink(store, ["year", "genre"]),
-               f"{store_root}/_checkpoint")
-    return current_result(store, genre_by_year_updates(book_stream(spark, books)), ["year", "genre"])
-
+    """Staged rows per list year and genre, over all files that have landed in ``books``."""
+    return _keep_latest(spark, genre_by_year_updates(book_stream(spark, books)), ["year", "genre"], store_root)
 
-APPEARANCE_DELTAS = "appearance_deltas"
-TITLE_DELTAS = "title_deltas"
 
 APPEARANCE_DELTA_SCHEMA = T.StructType([
     T.StructField("author", T.StringType()),
@@ -133,20 +100,6 @@ TITLE_DELTA_SCHEMA = T.StructType([
 ])
 
 
-def append_sink(store: TableStore, name: str,
-                summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch sink appending ``summarize(batch)`` as one segment of ``name``.
-
-    Segment and batch number are committed together; a replayed batch is skipped.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress(name):
-            return
-        path = store.write_segment(name, summarize(batch))
-        store.commit({}, segments={name: path}, progress={name: batch_id})
-    return sink
-
-
 def _appearance_deltas(batch: DataFrame) -> DataFrame:
     return batch.groupBy("author").agg(
         F.count(F.lit(1)).alias("rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
@@ -156,27 +109,21 @@ def _title_deltas(batch: DataFrame) -> DataFrame:
     return batch.groupBy("author").agg(F.count(F.lit(1)).alias("new_titles"))
 
 
-def _author_stores(spark: SparkSession, store_root: str) -> tuple[TableStore, TableStore]:
-    # One store per stream, so the two streams can commit at the same time.
-    return TableStore(spark, f"{store_root}/appearances"), TableStore(spark, f"{store_root}/titles")
-
-
 def keep_author_appearances(spark: SparkSession, books: str, store_root: str) -> DataFrame:
     """Per-author appearances, distinct titles and year span, kept by two streams.
 
-    One stream appends, per micro-batch, each author's rows and year span.
+    One stream stores, per micro-batch, each author's rows and year span.
     The other keeps the (author, title) pairs seen so far in Spark's state
-    store (``dropDuplicates``) and appends, per micro-batch, how many titles
+    store (``dropDuplicates``) and stores, per micro-batch, how many titles
     each author charted for the first time. Both run at once and cost what
-    their micro-batches hold; the facts are the sums over the appended rows.
+    their micro-batches hold; the facts are the sums over the stored rows.
     """
-    appearances, titles = _author_stores(spark, store_root)
     rows = staging.staged_core(book_stream(spark, books)).select("author", "name", "year")
     firsts = rows.where(F.col("name").isNotNull()).dropDuplicates(["author", "name"])
     queries = [
-        start_stream(rows, append_sink(appearances, APPEARANCE_DELTAS, _appearance_deltas),
+        start_stream(rows, batch_sink(f"{store_root}/appearances", _appearance_deltas),
                      f"{store_root}/_checkpoint_rows", "append"),
-        start_stream(firsts, append_sink(titles, TITLE_DELTAS, _title_deltas),
+        start_stream(firsts, batch_sink(f"{store_root}/titles", _title_deltas),
                      f"{store_root}/_checkpoint_titles", "append"),
     ]
     for query in queries:
@@ -184,32 +131,16 @@ def keep_author_appearances(spark: SparkSession, books: str, store_root: str) ->
     return author_facts(spark, store_root)
 
 
-def _summed(spark: SparkSession, store_root: str) -> tuple[DataFrame, DataFrame]:
-    appearances_store, titles_store = _author_stores(spark, store_root)
-    appearances = (appearances_store.read_segments(APPEARANCE_DELTAS, APPEARANCE_DELTA_SCHEMA).groupBy("author")
-                   .agg(F.sum("rows").cast("long").alias("rows"), F.min("first_year").alias("first_year"),
-                        F.max("last_year").alias("last_year")))
-    titles = (titles_store.read_segments(TITLE_DELTAS, TITLE_DELTA_SCHEMA).groupBy("author")
-              .agg(F.sum("new_titles").cast("long").alias("new_titles")))
-    return appearances, titles
-
-
 def author_facts(spark: SparkSession, store_root: str) -> DataFrame:
-    """Current per-author facts from the appended deltas."""
-    appearances, titles = _summed(spark, store_root)
-    return (appearances.join(titles, "author", "left")
-            .select("author", F.col("rows").alias("bestseller_appearances"),
-                    F.coalesce("new_titles", F.lit(0)).cast("long").alias("distinct_books"),
-                    F.col("first_year").cast("long").alias("first_year"),
-                    F.col("last_year").cast("long").alias("last_year")))
-
-
-def compact_author_deltas(spark: SparkSession, store_root: str) -> None:
-    """Fold each delta log into one segment with one row per author."""
-    appearances, titles = _summed(spark, store_root)
-    appearances_store, titles_store = _author_stores(spark, store_root)
-    appearances_store.compact_segments(APPEARANCE_DELTAS, appearances)
-    titles_store.compact_segments(TITLE_DELTAS, titles)
+    """Current per-author facts from the stored batches."""
+    appearances = (read_batches(spark, f"{store_root}/appearances", APPEARANCE_DELTA_SCHEMA).groupBy("author")
+                   .agg(F.sum("rows").alias("bestseller_appearances"), F.min("first_year").alias("first_year"),
+                        F.max("last_year").alias("last_year")))
+    titles = (read_batches(spark, f"{store_root}/titles", TITLE_DELTA_SCHEMA).groupBy("author")
+              .agg(F.sum("new_titles").alias("distinct_books")))
+    return appearances.join(titles, "author", "left").select(
+        "author", "bestseller_appearances", F.coalesce("distinct_books", F.lit(0)).cast("long").alias("distinct_books"),
+        "first_year", "last_year")
 
 
 def first_landings(books: DataFrame) -> DataFrame:
@@ -224,11 +155,9 @@ def first_landings(books: DataFrame) -> DataFrame:
 
 def keep_missing_authors(spark: SparkSession, books: str, origins: DataFrame, store_root: str) -> DataFrame:
     """Charting authors without a lookup line, by the lookup as it is now."""
-    store = TableStore(spark, store_root)
-    updates = first_landings(book_stream(spark, books))
-    run_stream(updates, change_log_sink(store, ["author"]), f"{store_root}/_checkpoint")
+    landed_first = _keep_latest(spark, first_landings(book_stream(spark, books)), ["author"], store_root)
     known = lookup_rows(origins).select("author").distinct()
-    return current_result(store, updates, ["author"]).join(known, "author", "left_anti")
+    return landed_first.join(known, "author", "left_anti")
 
 
 def file_counts(books: DataFrame) -> DataFrame:
@@ -239,10 +168,7 @@ def file_counts(books: DataFrame) -> DataFrame:
 
 def keep_load_monitor(spark: SparkSession, books: str, files: DataFrame, store_root: str) -> DataFrame:
     """Book rows and strictly rejected rows per landing batch; a file with a wrong header is rejected whole."""
-    store = TableStore(spark, store_root)
-    updates = file_counts(book_stream(spark, books))
-    run_stream(updates, change_log_sink(store, ["load_id", "source_file"]), f"{store_root}/_checkpoint")
-    counted = (current_result(store, updates, ["load_id", "source_file"])
+    counted = (_keep_latest(spark, file_counts(book_stream(spark, books)), ["load_id", "source_file"], store_root)
                .join(file_header_ok(files, BOOK_SOURCE, BOOK_HEADER), "source_file", "left"))
     rejected = F.when(F.col("header_ok"), F.col("misfits")).otherwise(F.col("rows"))
     return counted.groupBy("load_id").agg(F.sum("rows").alias("book_rows"), F.sum(rejected).alias("rejected_rows"))

@@ -6,7 +6,6 @@ import pytest
 
 from chartwell.operators import skew
 from chartwell.plans import reports, staging, warehouse
-from chartwell.sources.tables import clustered
 from tests import golden
 
 # Small thresholds so the made-up rows count as skewed, and no broadcast so the join must shuffle.
@@ -40,13 +39,16 @@ def _landing(spark):
     return golden.entries(spark, hot + cold), golden.origins(spark, lookup)
 
 
-def test_row_level_lookup_join_splits_the_hot_author(spark, skew_conf):
+def test_row_level_lookup_join_spreads_the_hot_author(spark, skew_conf):
+    """Without adaptive execution, and with a lookup too large to broadcast."""
     entries, origins = _landing(spark)
-    df = reports.enriched_appearances(staging.clean_books(entries), staging.clean_lookup(origins))
-    assert df.count() == 18000
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin(skew=true)" in plan
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = reports.enriched_appearances(staging.clean_books(entries.repartition(8)), staging.clean_lookup(origins), small_lookup=0)
+        hot = df.where("author = 'Ada Vale'").rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert df.count() == 18000 and sum(hot) == 6000 and max(hot) < 1000
 
 
 def test_author_facts_aggregate_before_the_join(spark, skew_conf):
@@ -59,17 +61,6 @@ def test_author_facts_aggregate_before_the_join(spark, skew_conf):
     assert "Aggregate [author" in optimized[join_at:]
 
 
-def test_clustered_write_spreads_the_hot_key(spark, skew_conf):
-    entries, _ = _landing(spark)
-    staged = staging.stg_bestsellers(entries)
-    layout = clustered(staged, ["year_partition_date"], ["genre", "author"])
-    layout.collect()
-    plan = layout._jdf.queryExecution().executedPlan().toString()
-    assert "rebalance" in plan.lower() or "REBALANCE" in plan
-    sizes = [n for n in layout.rdd.glom().map(len).collect() if n]
-    assert max(sizes) < 6000
-
-
 def test_frequent_keys_join_without_a_shuffle(spark):
     """Half of all rows hold one key; the rows come back as from a plain join, whatever the lookup holds."""
     rows = spark.range(20_000).selectExpr("id", "case when id % 2 = 0 then 'hot' when id % 7 = 0 then null "

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwell.plans import incremental, refresh, staging, warehouse
 from chartwell.schemas import BOOK_SOURCE
 from chartwell.sources import raw_zone
 from chartwell.sources.csv_files import load_books_csv, load_lookup_csv, read_csv_columns, read_csv_text
-from chartwell.sources.tables import TableStore
+from chartwell.sources.tables import read_batches, write_table
 from chartwell.streaming import jobs as streaming
 from tests import golden
 
@@ -39,105 +41,99 @@ def files_frame(spark, header="Name,Author,User Rating,Reviews,Price,Year,Genre"
                                        "line_ending string, byte_size long")
 
 
-def test_table_store_publishes_only_committed_versions(spark, scratch):
-    store = TableStore(spark, scratch)
-    first = store.write("t", spark.range(3))
-    store.commit({"t": first}, marks=["a"])
-    store.write("t", spark.range(10))  # written but never committed: a stopped run
-    assert store.read("t").count() == 3
-    assert store.marks() == {"a"}
-
-
-def test_table_store_snapshots_keep_the_whole_state(spark, scratch):
-    from chartwell.sources import tables
-    store = TableStore(spark, scratch)
-    seg = store.write_segment("s", spark.createDataFrame([(0,)], "n int"))
-    for i in range(1, 2 * tables.SNAPSHOT_EVERY + 3):
-        if i == tables.SNAPSHOT_EVERY + 1:
-            # Fold everything so far into one segment just after the first snapshot.
-            store.compact_segments("s", store.read_segments("s", spark.createDataFrame([], "n int").schema))
-        seg = store.write_segment("s", spark.createDataFrame([(i,)], "n int"))
-        store.commit({"t": f"folder-{i}"}, marks=[f"m{i}"], segments={"s": seg})
-    version, current, marks = store.state()
-    assert version == 2 * tables.SNAPSHOT_EVERY + 3
-    assert current == {"t": f"folder-{2 * tables.SNAPSHOT_EVERY + 2}"}
-    assert marks == {f"m{i}" for i in range(1, 2 * tables.SNAPSHOT_EVERY + 3)}
-    got = sorted(r.n for r in store.read_segments("s", spark.createDataFrame([], "n int").schema).collect())
-    assert got == list(range(1, 2 * tables.SNAPSHOT_EVERY + 3))
-    assert any("snapshot-" in p for _, _, p in store._listing())
+def refreshed(spark, root, books=golden.BOOKS, lookup=golden.LOOKUP, files=None):
+    """Status and rows per asset of one refresh."""
+    status = refresh.refresh_warehouse(spark, golden.entries(spark, books), golden.origins(spark, lookup),
+                                       files or files_frame(spark), root, "refresh_test").collect()
+    return {r.asset: (r.status, r.row_count) for r in status}
+
+
+def table(spark, name):
+    return spark.table(f"refresh_test.{name}")
 
 
 def test_refresh_builds_every_table_and_reruns_the_same(spark, scratch):
-    store = TableStore(spark, scratch)
-    e, o, f = golden.entries(spark), golden.origins(spark), files_frame(spark)
-    status = rows(refresh.refresh_warehouse(spark, e, o, f, store))
-    assert {s for _, s, _ in status} == {"built"}
-    assert dict((a, n) for a, _, n in status)["stg_bestsellers"] == 11
-    first = rows(store.read("fct_genre_by_year"))
-    again = rows(refresh.refresh_warehouse(spark, e, o, f, store))
-    assert again == status
-    assert rows(store.read("fct_genre_by_year")) == first
+    status = refreshed(spark, scratch)
+    assert {s for s, _ in status.values()} == {"built"} and status["stg_bestsellers"] == ("built", 11)
+    first = rows(table(spark, "fct_genre_by_year"))
+    assert refreshed(spark, scratch) == status
+    assert rows(table(spark, "fct_genre_by_year")) == first
 
 
 def test_refresh_loads_every_line_its_check_accepts(spark, scratch):
-    books = [(*b[:5], "+2019", *b[6:]) if i == 0 else b for i, b in enumerate(golden.BOOKS)]
-    store = TableStore(spark, scratch)
-    refresh.refresh_warehouse(spark, golden.entries(spark, books), golden.origins(spark), files_frame(spark), store)
-    assert store.read("raw_bestsellers").count() == len(books)
-    assert store.read("raw_bestsellers").where("year = 2019").count() >= 1
+    refreshed(spark, scratch, [(*b[:5], "+2019", *b[6:]) if i == 0 else b for i, b in enumerate(golden.BOOKS)])
+    assert table(spark, "raw_bestsellers").count() == len(golden.BOOKS)
+    assert table(spark, "stg_bestsellers").where("year = 2019").count() == 1
 
 
-def test_refresh_fails_a_lookup_with_a_wrong_header(spark, scratch):
-    files = files_frame(spark)
+def test_refresh_fails_a_lookup_with_a_wrong_or_missing_header(spark, scratch):
     wrong = F.when(F.col("source") == "author_nationality", "nationality,author").otherwise(F.col("header"))
-    status = dict((a, s) for a, s, _ in rows(refresh.refresh_warehouse(
-        spark, golden.entries(spark), golden.origins(spark), files.withColumn("header", wrong), TableStore(spark, scratch))))
-    assert status["raw_author_nationality"] == "failed" and status["dim_author_nationality"] == "blocked"
-
-
-def test_output_check_after_a_refresh(spark, scratch):
-    store = TableStore(spark, scratch)
-    assert {r.table_name: r.exists for r in refresh.check_outputs(spark, store).collect()} == {
-        t: False for t in refresh.FACT_TABLES}
-    refresh.refresh_warehouse(spark, golden.entries(spark), golden.origins(spark), files_frame(spark), store)
-    got = {r.table_name: (r.exists, r.row_count, r.passed) for r in refresh.check_outputs(spark, store).collect()}
-    assert got == {"fct_author_appearances": (True, 7, True), "fct_nationality_distribution": (True, 3, True),
-                   "fct_genre_overall": (True, 2, True), "fct_genre_by_year": (True, 6, True)}
+    for files in (files_frame(spark).withColumn("header", wrong), files_frame(spark).where("source = 'bestsellers'")):
+        status = refreshed(spark, scratch, files=files)
+        assert status["raw_author_nationality"] == ("failed", None)
+        assert status["dim_author_nationality"] == ("blocked", None) and status["dim_authors"][0] == "built"
+
+
+def test_output_check_asks_the_catalog(spark, scratch):
+    staged = staging.stg_bestsellers(golden.entries(spark))
+    checks = lambda: {r.table_name: tuple(r)[1:] for r in refresh.check_fact_totals(spark, staged, "check_test").collect()}
+    spark.sql("CREATE DATABASE IF NOT EXISTS check_test")
+    assert set(checks().values()) == {(False, None, None, 11, False)}
+    refresh.build_warehouse(spark, golden.entries(spark), golden.origins(spark), scratch, "check_test")
+    assert checks() == {
+        "fct_author_appearances": (True, 7, 11, 11, True), "fct_nationality_distribution": (True, 3, 11, 11, True),
+        "fct_genre_overall": (True, 2, 11, 11, True), "fct_genre_by_year": (True, 6, 11, 11, True)}
+
+
+def test_tables_are_profiled_by_name(spark, scratch):
+    books = [("T", " A ", "4.5", "1", "2", "2019", None), ("T", "A", "x", None, "2", "19", "")]
+    names = refresh.build_warehouse(spark, golden.entries(spark, books), golden.origins(spark, []), scratch, "profile_test")
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in refresh.profile_tables(spark, names).collect()}
+    assert len(names) == 7 and len(found) == 28
+    stg = lambda column: found["profile_test.stg_bestsellers", column]
+    assert [stg(c) for c in ("author", "genre", "year", "year_partition_date", "user_rating")] == [
+        ("string", 2, 0, 1), ("string", 2, 1, 1), ("bigint", 2, 0, 2), ("date", 2, 0, 2), ("double", 2, 1, 1)]
+    assert found["profile_test.dim_author_nationality", "nationality"] == ("string", 1, 0, 1)
+    empty = refresh.build_warehouse(spark, golden.entries(spark, []), golden.origins(spark, []), scratch, "profile_test")
+    assert {tuple(r)[3:] for r in refresh.profile_tables(spark, empty).collect()} == {(0, 0, 0)}
 
 
 def test_year_range_prunes_stored_partitions(spark, scratch):
     from chartwell.plans import reports
-    store = TableStore(spark, scratch)
-    refresh.refresh_warehouse(spark, golden.entries(spark), golden.origins(spark), files_frame(spark), store)
-    stored = store.read("stg_bestsellers")
-    ranged = reports.in_years(stored, (2010, 2010))
+    refreshed(spark, scratch)
+    ranged = reports.in_years(table(spark, "stg_bestsellers"), (2010, 2010))
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year_partition_date" in plan
     assert ranged.count() == 4
 
 
 def test_refresh_without_a_year_leaves_no_partition(spark, scratch):
-    store = TableStore(spark, scratch)
-    f, o = files_frame(spark), golden.origins(spark)
-    refresh.refresh_warehouse(spark, golden.entries(spark), o, f, store)
-    later = [b for b in golden.BOOKS if b[5] != "2009"]
-    refresh.refresh_warehouse(spark, golden.entries(spark, later), o, f, store)
-    path = store.table_path("stg_bestsellers")
-    assert not any("2009" in d for d in os.listdir(path))
-    assert store.read("stg_bestsellers").where(F.col("year") == 2009).count() == 0
+    refreshed(spark, scratch)
+    refreshed(spark, scratch, [b for b in golden.BOOKS if b[5] != "2009"])
+    assert table(spark, "stg_bestsellers").where("year = 2009").count() == 0
+    assert not any("year_partition_date=2009" in f for f in table(spark, "stg_bestsellers").inputFiles())
 
 
 def test_failed_refresh_keeps_previous_tables(spark, scratch):
-    store = TableStore(spark, scratch)
-    f, o = files_frame(spark), golden.origins(spark)
-    refresh.refresh_warehouse(spark, golden.entries(spark), o, f, store)
-    before = rows(store.read("fct_author_appearances"))
+    refreshed(spark, scratch)
+    before = rows(table(spark, "fct_author_appearances"))
     # A made-up line whose year does not fit the declared type fails the book checks.
-    bad = golden.BOOKS + [("Odd", "Zed Ray", "4.0", "10", "1", "abc", "Fiction")]
-    status = dict((a, s) for a, s, _ in rows(refresh.refresh_warehouse(spark, golden.entries(spark, bad), o, f, store)))
-    assert status["raw_bestsellers"] == "failed" and status["fct_author_appearances"] == "blocked"
-    assert status["raw_author_nationality"] == "built"
-    assert rows(store.read("fct_author_appearances")) == before
+    status = refreshed(spark, scratch, golden.BOOKS + [("Odd", "Zed Ray", "4.0", "10", "1", "abc", "Fiction")])
+    assert status["raw_bestsellers"] == ("failed", None) and status["fct_author_appearances"] == ("blocked", None)
+    assert status["raw_author_nationality"][0] == "built"
+    assert rows(table(spark, "fct_author_appearances")) == before
+
+
+def test_files_cover_ranges_of_authors(spark, scratch):
+    """Made-up rows, a third of them by one author, whom the titles spread over several files."""
+    books = spark.range(30_000).selectExpr("if(id % 3 = 0, 'hot', 'a' || id % 997) AS author", "'t' || id AS name")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_table(books, f"{scratch}/t", cluster_by=["author"], split_by=["name"])
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(f"{scratch}/t").groupBy(F.input_file_name().alias("f")).agg(
+        F.min("author").alias("low"), F.max("author").alias("high"), F.count("*").alias("n")).orderBy("low", "high").collect()
+    assert len(files) > 4 and all(a.high <= b.low for a, b in zip(files, files[1:]))
+    assert sum(f.low <= "hot" <= f.high for f in files) > 2 and max(f.n for f in files) < 10_000
 
 
 def test_raw_landing_replaces_only_the_relanded_batch(spark, scratch):
@@ -156,25 +152,19 @@ def test_raw_landing_needs_a_destination(spark):
         raw_zone.land_raw(spark, golden.entries(spark), golden.origins(spark))
 
 
-def _core(df):
-    return staging.staged_core(df).select("author", "name", "year")
-
-
 def test_incremental_merge_resumes_without_double_counting(spark, scratch):
     batches = [golden.entries(spark, golden.BOOKS[i:i + 3], load_id=f"2025-01-0{i // 3 + 1}")
                for i in range(0, len(golden.BOOKS), 3)]
-    entries = batches[0]
-    for b in batches[1:]:
-        entries = entries.unionByName(b)
-    store = TableStore(spark, scratch)
-    assert incremental.merge_pending_batches(entries, _core, store, max_batches=2) == ["2025-01-01", "2025-01-02"]
-    # A merge that stopped before its commit leaves nothing behind that counts.
-    store.write(incremental.FACTS, spark.range(1))
-    incremental.compact_titles(store)
-    assert incremental.merge_pending_batches(entries, _core, store) == ["2025-01-03", "2025-01-04"]
-    assert incremental.merge_pending_batches(entries, _core, store) == []
-    full = warehouse.fct_author_appearances(staging.stg_bestsellers(entries))
-    assert rows(incremental.read_facts(store)) == rows(full)
+    entries = reduce(DataFrame.unionByName, batches)
+    merge = lambda **few: incremental.merge_appearances(entries, scratch, **few)
+    assert merge(max_batches=2) == ["2025-01-01", "2025-01-02"]
+    # A merge that stopped before it listed its batch is repeated and replaces what it left.
+    (spark.createDataFrame([("Zed Ray", "Odd", 9, 1, 1, "2025-01-03")], incremental.APPEARANCES)
+     .write.mode("append").partitionBy("load_id").parquet(f"{scratch}/appearances"))
+    assert merge() == ["2025-01-03", "2025-01-04"]
+    assert merge() == []
+    assert rows(incremental.author_appearances(spark, scratch)) == rows(
+        warehouse.fct_author_appearances(staging.stg_bestsellers(entries)))
 
 
 def test_stream_restart_counts_each_row_once(spark, scratch):
@@ -196,24 +186,20 @@ def test_stream_restart_counts_each_row_once(spark, scratch):
     want = staged.where(F.col("year").isNotNull()).groupBy("year", "genre").count()
     assert rows(got) == rows(want)
     assert rows(authors) == rows(warehouse.fct_author_appearances(staged))
-    streaming.compact_author_deltas(spark, f"{state}-authors")
-    assert rows(streaming.author_facts(spark, f"{state}-authors")) == rows(authors)
-
-
-def test_change_log_sink_skips_a_replayed_batch(spark, scratch):
-    store = TableStore(spark, scratch)
-    sink = streaming.change_log_sink(store, ["k"])
-    sink(spark.createDataFrame([("a", 1), (None, 2)], "k string, n long"), 0)
-    sink(spark.createDataFrame([("a", 5)], "k string, n long"), 1)
-    sink(spark.createDataFrame([("a", 99)], "k string, n long"), 1)
-    template = spark.createDataFrame([], "k string, n long")
-    got = {r.k: r.n for r in streaming.current_result(store, template, ["k"]).collect()}
-    assert got == {"a": 5, None: 2}
-    streaming.compact_changes(store, template, ["k"])
-    assert len(store.segments(streaming.CHANGES)) == 1
-    sink(spark.createDataFrame([(None, 7)], "k string, n long"), 2)
-    got = {r.k: r.n for r in streaming.current_result(store, template, ["k"]).collect()}
-    assert got == {"a": 5, None: 7}
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    frame = lambda *found: spark.createDataFrame(found, "k string, n long")
+    sink = streaming.batch_sink(f"{scratch}/changes")
+    latest = lambda: {r.k: r.n for r in streaming.latest_rows(spark, f"{scratch}/changes", frame(), ["k"]).collect()}
+    assert latest() == {}
+    sink(frame(("a", 1), (None, 2)), 0)
+    sink(frame(("a", 5)), 1)
+    sink(frame(("a", 5)), 1)
+    assert latest() == {"a": 5, None: 2}
+    sink(frame((None, 7)), 2)
+    assert latest() == {"a": 5, None: 7}
+    assert read_batches(spark, f"{scratch}/changes", frame().schema).count() == 4
 
 
 BOOK_CSV = (
@@ -270,15 +256,3 @@ def test_landed_csv_lines_keep_line_numbers_and_batch(spark, scratch):
          "80", "0", "2010", "Non Fiction"),
         ("bestsellers_2025-01-02_p000_00001.csv", 4, "2025-01-02", "Bare", "Bo Renn", None, "12", None, "2009", None),
     ]
-
-
-def test_a_killed_commit_does_not_block_the_next(spark, scratch):
-    store = TableStore(spark, scratch)
-    store.commit({"t": store.write("t", spark.range(3))})
-    # What a writer leaves when it is killed while publishing version 2.
-    for name in ("commit-000000000002", "commit-000000000002-killed"):
-        os.makedirs(f"{scratch}/_log/{name}/_temporary/0")
-    again = TableStore(spark, scratch)
-    assert again.read("t").count() == 3
-    again.commit({"t": again.write("t", spark.range(5))})
-    assert TableStore(spark, scratch).read("t").count() == 5

@@ -9,8 +9,7 @@ import random
 import pytest
 
 from chartwell.plans import incremental, insights, reports, stored_files
-from chartwell.sources.csv_files import csv_records, load_books_csv, named_fields, read_csv_text
-from chartwell.sources.tables import TableStore
+from chartwell.sources.csv_files import csv_records, load_books_csv, read_csv_text
 from chartwell.streaming.files import STORED_FILES, keep_book_files
 
 HEADER = "Name,Author,User Rating,Reviews,Price,Year,Genre"
@@ -45,16 +44,17 @@ def test_records_match_the_csv_module(spark):
         files.append((i, (text.rstrip("\r\n") if i % 3 == 0 and rows and rows[-1][-1][-1:] not in ("\n", "") else text).encode()))
         at = [names.index(n) for n in ("One", "two", " Thr  ee ")]
         want[i] = [(k + 2, *[r[j] or None for j in at]) for k, r in enumerate(rows)]
-    parsed = csv_records(spark.createDataFrame(files, "id int, content binary"), "id").where("line_no > 1")
+    parsed = csv_records(spark.createDataFrame(files, "id int, content binary"), ["one", "two", "three"], "id").where("line_no > 1")
+    assert parsed.where("not is_whole").count() == 0
     got = {i: [] for i in want}
-    for r in parsed.select("id", "line_no", *named_fields("one", "two", "three")).orderBy("id", "line_no").collect():
+    for r in parsed.select("id", "line_no", "one", "two", "three").orderBy("id", "line_no").collect():
         got[r["id"]].append(tuple(r)[1:])
     assert got == want
 
 
 def test_files_without_text_have_an_empty_header(spark):
     df = spark.createDataFrame([(1, None), (2, b""), (3, b"\n\n")], "id int, content binary")
-    assert [(r["id"], r["line_no"], r["header_line"]) for r in csv_records(df, "id").orderBy("id").collect()] == [
+    assert [(r["id"], r["line_no"], r["header_line"]) for r in csv_records(df, ["a"], "id").orderBy("id").collect()] == [
         (1, 1, ""), (2, 1, ""), (3, 1, "")]
 
 
@@ -104,15 +104,16 @@ def test_year_partitions_grow_by_batch(spark, tmp_path):
     book = lambda load, year, name="T": ("f", 2, load, None, name, "A", "4", "1", "5", year, "F")
     early = [book("d1", "2019"), book("d1", "2019"), book("d1", None), book("d1", "2020", None)]
     late = [book("d2", "2019.0"), book("d2", "2021"), book("d3", "x")]
-    store = TableStore(spark, str(tmp_path))
-    assert incremental.merge_into_staging(spark.createDataFrame(early, ENTRIES), store) == ["d1"]
+    root, merge = str(tmp_path), incremental.merge_into_staging
+    assert merge(spark.createDataFrame(early, ENTRIES), root) == ["d1"]
     everything = spark.createDataFrame(early + late, ENTRIES)
-    assert incremental.merge_into_staging(everything, store, max_batches=1) == ["d2"]
-    assert incremental.merge_into_staging(everything, TableStore(spark, str(tmp_path))) == ["d3"]
-    assert incremental.merge_into_staging(everything, store := TableStore(spark, str(tmp_path))) == []
-    assert values(incremental.partition_growth(store)) == [
+    assert merge(everything, root, max_batches=1) == ["d2"]
+    before = set(tmp_path.glob("staging/*/*/*.parquet"))
+    assert merge(everything, root) == ["d3"]
+    assert merge(everything, root) == []
+    assert values(incremental.partition_growth(spark, root)) == [
         ("d1", 2019, 2, 2), ("d1", None, 1, 1), ("d2", 2019, 1, 3), ("d2", 2021, 1, 1), ("d3", None, 1, 2)]
-    assert len(list(tmp_path.glob("staging/segment=*/year_partition_date=2019-01-01"))) == 2
+    assert before < set(tmp_path.glob("staging/*/*/*.parquet"))  # no stored year was rewritten
 
 
 def test_nationality_periods(spark):
