@@ -43,9 +43,9 @@ def warehouse_catalog(spark: SparkSession, tables_dir: str, root: str | None = N
 
 
 def refresh_output_check(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Build the warehouse and check that each fact table exists, holds rows and adds up to the staged rows."""
+    """Write the four fact tables and check that each exists, holds rows and adds up to the staged rows."""
     refresh.build_warehouse(spark, landed.chart_entries(spark, tables_dir), landed.author_origins(spark, tables_dir),
-                            root or fresh_dir(spark, "warehouse"))
+                            root or fresh_dir(spark, "warehouse"), tables=refresh.FACT_TABLES)
     return refresh.check_fact_totals(spark, spark.table(f"{refresh.NAMESPACE}.stg_bestsellers"))
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartwell.plans import staging, warehouse
+from chartwell.plans import staging
 from chartwell.plans.quality import reject_reason
+from chartwell.plans.refresh import FACT_TABLES, write_models
 from chartwell.schemas import (
     BOOK_HEADER,
     BOOK_SOURCE,
@@ -27,10 +28,10 @@ from chartwell.sources.csv_files import csv_records
 from chartwell.sources.tables import read_written, write_table
 
 
-def edition(files: DataFrame, source: str, latest: bool = True) -> DataFrame:
-    """The greatest (or least) version of every file of ``source``."""
+def latest_versions(files: DataFrame, source: str) -> DataFrame:
+    """The greatest version of every file of ``source``."""
     own = files.where(F.col("source") == source)
-    chosen = own.groupBy("file_name").agg((F.max if latest else F.min)("version").alias("version"))
+    chosen = own.groupBy("file_name").agg(F.max("version").alias("version"))
     return own.join(chosen, ["file_name", "version"], "left_semi")
 
 
@@ -46,7 +47,7 @@ def load_seeds(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     spark = files.sparkSession
 
     def load(name: str, source: str, header: str, schema: StructType) -> DataFrame:
-        records = csv_records(edition(files, source), schema.names, "file_name").where("line_no > 1")
+        records = csv_records(latest_versions(files, source), schema.names, "file_name").where("line_no > 1")
         reason = F.when(F.col("header_line") != header, "header").when(~F.col("is_whole"), "fields")
         if source == BOOK_SOURCE:
             reason = F.coalesce(reason, reject_reason(F.lit(True)))
@@ -63,50 +64,43 @@ def load_seeds(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
             load("lookup", LOOKUP_SOURCE, LOOKUP_HEADER, RAW_AUTHOR_NATIONALITY))
 
 
-#: Label and count of each fact table.
-FACTS = {
-    "fct_author_appearances": ("author", "bestseller_appearances"),
-    "fct_nationality_distribution": ("nationality", "bestseller_rows"),
-    "fct_genre_overall": ("genre", "bestseller_rows"),
-    "fct_genre_by_year": ("genre", "bestseller_rows"),
-}
-
-
-def facts_of(files: DataFrame, latest: bool, root: str) -> dict[str, DataFrame]:
-    """The four fact tables over one edition of the files, written beneath the new folder ``root``.
-
-    The lookup is joined by the author as it stands in the file, as in the warehouse.
-    """
-    spark = files.sparkSession
-    books = csv_records(edition(files, BOOK_SOURCE, latest), BOOK_TEXT_FIELDS, "file_name").where("line_no > 1")
-    write_table(staging.stg_bestsellers(books), f"{root}/staged")
-    staged = read_written(spark, f"{root}/staged")
-    lookup = csv_records(edition(files, LOOKUP_SOURCE, latest), RAW_AUTHOR_NATIONALITY.names, "file_name").where("line_no > 1")
-    facts = {
-        "fct_author_appearances": warehouse.fct_author_appearances(staged),
-        "fct_nationality_distribution": warehouse.fct_nationality_distribution(staged, staging.raw_lookup(lookup)),
-        "fct_genre_overall": warehouse.fct_genre_overall(staged),
-        "fct_genre_by_year": warehouse.fct_genre_by_year(staged),
-    }
-    for name, fact in facts.items():
-        write_table(fact, f"{root}/{name}")
-    return {name: read_written(spark, f"{root}/{name}") for name in facts}
+#: What each fact table counts by.
+LABELS = {"fct_author_appearances": "author", "fct_nationality_distribution": "nationality",
+          "fct_genre_overall": "genre", "fct_genre_by_year": "genre"}
 
 
 def restate_facts(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Write the facts of the first and the corrected exports, and list every count in which they differ.
 
-    The corrected tables lie beneath ``root/latest``. Restating again, without new
-    corrections, gives the same tables.
+    Each file version is parsed once, though most are both the first and the
+    latest. The lookup is joined by the author as it stands in the file, as in the
+    warehouse. The corrected tables lie beneath ``root/latest``. Restating again,
+    without new corrections, gives the same tables.
     """
-    first, latest = facts_of(files, False, f"{root}/first"), facts_of(files, True, f"{root}/latest")
+    versions = files.groupBy("source", "file_name").agg(F.min("version").alias("least"), F.max("version").alias("greatest"))
+    flagged = (files.join(versions, ["source", "file_name"])
+               .withColumn("first", F.col("version") == F.col("least")).withColumn("latest", F.col("version") == F.col("greatest"))
+               .where("first OR latest"))
+
+    def records(source: str, fields: list[str]) -> DataFrame:
+        return csv_records(flagged.where(F.col("source") == source), fields, "first", "latest").where("line_no > 1")
+
+    write_table(staging.stg_bestsellers(records(BOOK_SOURCE, BOOK_TEXT_FIELDS), "first", "latest"), f"{root}/staged")
+    write_table(records(LOOKUP_SOURCE, RAW_AUTHOR_NATIONALITY.names), f"{root}/lookup")
+    staged, lookup = read_written(spark, f"{root}/staged"), read_written(spark, f"{root}/lookup")
+    facts = {}
+    for edition_name in ("first", "latest"):
+        own, names = staged.where(edition_name), staging.raw_lookup(lookup.where(edition_name))
+        written = write_models(own, names, f"{root}/{edition_name}", FACT_TABLES)
+        facts[edition_name] = {name: read_written(spark, path) for name, (path, _) in written.items()}
+
     changes = []
-    for name, (label, measure) in FACTS.items():
-        counts = lambda table, n: table.select(
-            (F.col("year") if name == "fct_genre_by_year" else F.lit(None)).cast("long").alias("year"),
-            F.col(label).alias("label"), F.col(measure).alias(n))
-        both = counts(first[name], "first_rows").unionByName(counts(latest[name], "latest_rows"), allowMissingColumns=True)
-        changes.append(both.groupBy("year", "label").agg(
+    for name in FACT_TABLES:
+        label, measure = LABELS[name], "bestseller_appearances" if name == "fct_author_appearances" else "bestseller_rows"
+        year = (F.col("year") if name == "fct_genre_by_year" else F.lit(None)).cast("long").alias("year")
+        first, latest = (facts[e][name].select(year, F.col(label).alias("label"), F.col(measure).alias(f"{e}_rows"))
+                         for e in ("first", "latest"))
+        changes.append(first.unionByName(latest, allowMissingColumns=True).groupBy("year", "label").agg(
             F.coalesce(F.sum("first_rows"), F.lit(0)).alias("first_rows"),
             F.coalesce(F.sum("latest_rows"), F.lit(0)).alias("latest_rows"))
             .where("first_rows != latest_rows").select(F.lit(name).alias("table_name"), "*"))

@@ -10,6 +10,7 @@ blocked and failed tables keep their previous version.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -110,8 +111,9 @@ def write_all(root: str, frames: dict[str, DataFrame], parallel: int = 4) -> dic
         return dict(pool.map(one, frames))
 
 
-def write_models(spark: SparkSession, staged: DataFrame, lookup: DataFrame | None, root: str) -> dict[str, tuple[str, int]]:
-    """Write the tables built from stored staging; those that need the ``lookup`` only if there is one."""
+def write_models(staged: DataFrame, lookup: DataFrame | None, root: str,
+                 tables: Sequence[str] = ASSETS) -> dict[str, tuple[str, int]]:
+    """Write those of ``tables`` that are built from stored staging, the ones that need a ``lookup`` only if there is one."""
     frames = {
         "dim_authors": warehouse.dim_authors(staged),
         "fct_author_appearances": warehouse.fct_author_appearances(staged),
@@ -121,7 +123,7 @@ def write_models(spark: SparkSession, staged: DataFrame, lookup: DataFrame | Non
     if lookup is not None:
         frames["dim_author_nationality"] = warehouse.dim_author_nationality(staged, lookup)
         frames["fct_nationality_distribution"] = warehouse.fct_nationality_distribution(staged, lookup)
-    return write_all(root, frames)
+    return write_all(root, {name: frame for name, frame in frames.items() if name in tables})
 
 
 def publish_all(spark: SparkSession, written: dict[str, tuple[str, int]], namespace: str) -> None:
@@ -151,22 +153,22 @@ def refresh_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFram
         staged = read_written(spark, paths["stg_bestsellers"], STG_BESTSELLERS)
         lookup = (staging.raw_lookup(read_written(spark, paths["raw_author_nationality"]))
                   if "raw_author_nationality" in written else None)
-        written |= write_models(spark, staged, lookup, root)
+        written |= write_models(staged, lookup, root)
     publish_all(spark, written, namespace)
     status = {a: "built" if a in written else "blocked" if DEPENDS[a] else "failed" for a in ASSETS}
     return spark.createDataFrame([(a, status[a], written[a][1] if a in written else None) for a in ASSETS], STATUS_SCHEMA)
 
 
 def build_warehouse(spark: SparkSession, entries: DataFrame, origins: DataFrame, root: str,
-                    namespace: str = NAMESPACE) -> list[str]:
-    """Write staging, dimensions and facts whatever the source checks say; returns their qualified names.
+                    namespace: str = NAMESPACE, tables: Sequence[str] = ASSETS) -> list[str]:
+    """Write staging and those of ``tables`` built from it, whatever the source checks say; returns their qualified names.
 
     Every model reads the tables it needs by name.
     """
     path = new_version(root, "stg_bestsellers")
     rows = write_table(staging.stg_bestsellers(entries), path, *LAYOUT["stg_bestsellers"], ["name"])
     publish_all(spark, {"stg_bestsellers": (path, rows)}, namespace)
-    written = write_models(spark, spark.table(f"{namespace}.stg_bestsellers"), staging.raw_lookup(origins), root)
+    written = write_models(spark.table(f"{namespace}.stg_bestsellers"), staging.raw_lookup(origins), root, tables)
     publish_all(spark, written, namespace)
     return [f"{namespace}.{name}" for name in ASSETS if name == "stg_bestsellers" or name in written]
 

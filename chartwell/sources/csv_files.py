@@ -75,6 +75,10 @@ def csv_records(files: DataFrame, names: Sequence[str], *keep: str, content: str
     ``is_whole`` tells whether the record has exactly that many.
     """
     width = width or len(names)
+    # Parsing costs far more than moving the files, so files that few tasks would read are spread over all cores.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores)
     text = F.coalesce(strip_bom(F.col(content).cast("string")), F.lit(""))
     records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), F.lit(1)), lambda r: r != "")
     split = files.select(*keep, records.alias("__records")).withColumn(

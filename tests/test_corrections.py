@@ -47,7 +47,7 @@ def test_corrections_restate_the_counts_they_change(spark, tmp_path):
             ("fct_nationality_distribution", None, "Welsh", 2, 0), ("fct_genre_overall", None, "F", 3, 2),
             ("fct_genre_overall", None, None, 0, 1), ("fct_genre_by_year", 2019, "F", 2, 1),
             ("fct_genre_by_year", 2020, None, 0, 1)], key=repr)
-    facts = spark.read.parquet(str(tmp_path / "again/latest/fct_author_appearances"))
+    facts = spark.read.parquet(str(tmp_path / "again/latest/fct_author_appearances/*"))
     assert values(facts.select("author", "bestseller_appearances")) == [("A", 1), ("B", 2), ("C", 1)]
 
 

@@ -158,9 +158,9 @@ def test_incremental_merge_resumes_without_double_counting(spark, scratch):
     entries = reduce(DataFrame.unionByName, batches)
     merge = lambda **few: incremental.merge_appearances(entries, scratch, **few)
     assert merge(max_batches=2) == ["2025-01-01", "2025-01-02"]
-    # A merge that stopped before it listed its batch is repeated and replaces what it left.
-    (spark.createDataFrame([("Zed Ray", "Odd", 9, 1, 1, "2025-01-03")], incremental.APPEARANCES)
-     .write.mode("append").partitionBy("load_id").parquet(f"{scratch}/appearances"))
+    # What a merge left that stopped before it listed its batches is not read.
+    spark.createDataFrame([("Zed Ray", "Odd", 9, 1, 1)], incremental.APPEARANCES).write.parquet(
+        f"{scratch}/appearances/merge=stopped")
     assert merge() == ["2025-01-03", "2025-01-04"]
     assert merge() == []
     assert rows(incremental.author_appearances(spark, scratch)) == rows(

@@ -108,12 +108,12 @@ def test_year_partitions_grow_by_batch(spark, tmp_path):
     assert merge(spark.createDataFrame(early, ENTRIES), root) == ["d1"]
     everything = spark.createDataFrame(early + late, ENTRIES)
     assert merge(everything, root, max_batches=1) == ["d2"]
-    before = set(tmp_path.glob("staging/*/*/*.parquet"))
+    before = set(tmp_path.glob("staging/merge=*/*/*.parquet"))
     assert merge(everything, root) == ["d3"]
     assert merge(everything, root) == []
     assert values(incremental.partition_growth(spark, root)) == [
         ("d1", 2019, 2, 2), ("d1", None, 1, 1), ("d2", 2019, 1, 3), ("d2", 2021, 1, 1), ("d3", None, 1, 2)]
-    assert before < set(tmp_path.glob("staging/*/*/*.parquet"))  # no stored year was rewritten
+    assert before < set(tmp_path.glob("staging/merge=*/*/*.parquet"))  # no stored year was rewritten
 
 
 def test_nationality_periods(spark):
