@@ -1,11 +1,12 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Training compares how many toxic and harmless documents hold each token, with a
-Dirichlet prior spread over tokens by their overall use, so that rare tokens
-stay near zero. A token is a word or, for words never learned, its first
-letters. Tokens that lean to toxic documents score their log-odds; every other
-word costs a little. Near copies of one text share a single vote, so that the
-ordinary words of a toxic text spread many times do not look toxic.
+Training compares how many toxic and harmless documents hold each token. A
+Dirichlet prior (one document, shared out like the labels) stands behind both
+counts. A token scores its log-odds, drawn towards zero by twice their standard
+error, so a word seen in a document or two says little, and one never learned
+says nothing. On top of that every word costs the same small amount, which ends a
+passage where harmless text begins. Near copies of one text share a single vote,
+so that the ordinary words of a toxic text spread many times do not look toxic.
 
 In a text, a linear-time scan (Ruzzo and Tompa, ISMB 1999) finds all segments
 whose score no extension or part improves. As in sequence alignment, the best
@@ -21,7 +22,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from chartwell.llm.text import per_text
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LETTERS = 4
-_ORDINARY = -0.25  # what a word outside the lexicon adds to a segment
+_ORDINARY = -0.25  # what every word adds to a segment besides its log-odds
+_STANDARD_ERRORS = 2.0
 _MIXERS = np.random.default_rng(3).integers(1, 2**63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -42,53 +43,52 @@ def tokens(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def segments(hits: list[tuple[int, float]], gap: float = _ORDINARY) -> list[tuple[int, int, float]]:
+def segments(scored: list[tuple[int, float]], gap: float = _ORDINARY) -> list[tuple[int, int, float]]:
     """All maximal scoring segments ``(first, last, score)`` of a sequence of words.
 
-    ``hits`` lists the words with a positive score by position; all others score
-    ``gap`` (negative). Runs in time linear in the hits.
+    ``scored`` lists words by position with their scores; all others score ``gap``
+    (negative). Runs in time linear in the listed words.
     """
-    found: list[list[float]] = []  # first, last, cumulative score before and after
+    # First and last word, cumulative score before and after, and the nearest earlier segment that starts from less.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
-    for place, score in hits:
-        total += gap * (place - at)
-        first, before, after = place, total, total + score
-        total, at = after, place + 1
-        while found:
-            # The nearest earlier segment that starts from a lower total.
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= after:
+    for place, score in scored:
+        before = total + gap * (place - at)
+        total, at = before + score, place + 1
+        if score <= 0:
+            continue
+        first, earlier = place, len(found) - 1
+        while True:
+            while earlier >= 0 and found[earlier][2] >= before:
+                earlier = found[earlier][4]
+            if earlier < 0 or found[earlier][3] >= total:
                 break
-            first, before = int(found[k][0]), found[k][2]
-            del found[k:]
-        found.append([first, place, before, after])
-    return [(int(a), int(b), after - before) for a, b, before, after in found]
+            first, _, before, _, onward = found[earlier]
+            del found[earlier:]
+            earlier = onward
+        found.append((first, place, before, total, earlier))
+    return [(first, last, after - before) for first, last, before, after, _ in found]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Token scores and the calibration that turns segment scores into a probability."""
 
-    words: dict[str, float]
-    stems: dict[str, float]
+    words: dict[str, float]  # tokens whose log-odds differ from zero
     decay: float  # extreme-value parameters: expected chance segments = rate * words * exp(-decay * score)
     rate: float
     intercept: float = -3.0
     slope: float = 1.0
     max_expected: float = 0.05
 
-    def hits(self, found: list[str]) -> list[tuple[int, float]]:
-        words, stems = self.words.get, self.stems.get
-        scored = ((i, words(w) or stems(w[:_STEM_LETTERS])) for i, w in enumerate(found))
-        return [(i, s) for i, s in scored if s]
+    def scored(self, found: list[str]) -> list[tuple[int, float]]:
+        return [(i, s) for i, s in enumerate(map(self.words.get, found)) if s is not None]
 
     def passages(self, text: str | None) -> list[tuple[int, int, float, float]]:
         """Significant passages: first word, last word, score, segments as good expected by chance."""
         found = tokens(text or "")
         scale = self.rate * len(found)
-        scored = [(a, b, s, scale * math.exp(-self.decay * s)) for a, b, s in segments(self.hits(found))]
+        scored = [(a, b, s, scale * math.exp(-self.decay * s)) for a, b, s in segments(self.scored(found))]
         return [x for x in scored if x[3] <= self.max_expected]
 
     def evidence(self, text: str | None) -> float:
@@ -123,20 +123,17 @@ def votes(sketches: np.ndarray) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch], vote: dict[tuple[int, ...], float]) -> Iterator[pa.RecordBatch]:
-    """Votes of the documents holding each word and stem, by label, summed per batch."""
+    """Votes of the documents holding each token, by label, summed per batch."""
     for batch in batches:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, toxic, own in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "sketch"))):
-            words, weight, count = set(tokens(text or "")), vote.get((toxic, *own), 1.0), counts[toxic]
-            for w in words:
-                count["word", w] += weight
-            for w in {w[:_STEM_LETTERS] for w in words if len(w) >= _STEM_LETTERS}:
-                count["stem", w] += weight
-        keys = list(counts[0].keys() | counts[1].keys())
+            weight, count = vote.get((toxic, *own), 1.0), counts[toxic]
+            for w in set(tokens(text or "")):
+                count[w] += weight
+        found = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_pydict({
-            "kind": [k for k, _ in keys], "token": [t for _, t in keys],
-            "toxic": pa.array([counts[1][k] for k in keys], pa.float64()),
-            "clean": pa.array([counts[0][k] for k in keys], pa.float64())})
+            "token": pa.array(found, pa.string()), "toxic": pa.array([counts[1][w] for w in found], pa.float64()),
+            "clean": pa.array([counts[0][w] for w in found], pa.float64())})
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -150,19 +147,15 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior_documents: float = 10.0,
-          lexicon_size: int = 10_000, max_by_chance: float = 1.0, min_log_odds: float = 3.0, id_column: str = "doc_id",
-          text_column: str = "text") -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior_documents: float = 1.0,
+          id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """Learn from ``labels`` (``doc_id, toxic`` 0/1) and the texts of ``docs``.
 
     At most ``max_labelled`` labelled ids, chosen by hash, are used. Rows with a
-    null id or label are ignored and an id labelled both ways counts as toxic.
-    The lexicon holds the tokens whose log-odds are at least ``min_log_odds`` (3 is
-    twenty times the odds) and that lean to toxic documents so clearly that at most
-    ``max_by_chance`` of all tokens would do so by chance. Neither limit rises with
-    the number of labels faster than the evidence for a word. Texts repeated exactly
-    count once, and near copies with the same label count as one. Without toxic
-    examples the model finds nothing.
+    null id or label are ignored and an id labelled both ways counts as toxic. All
+    their tokens are learned, from whole texts. Texts repeated exactly count once,
+    and near copies with the same label count as one. Other columns of ``docs`` are
+    ignored. Without toxic or without harmless examples the model finds nothing.
     """
     sketches = per_text(lambda: lambda t: sketch(t.decode("utf-8", "replace") if t else ""), "array<long>",
                         pa.list_(pa.int64()))
@@ -182,65 +175,53 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior_
         vote.update({(toxic, *k): w for k, w in zip(rows.tolist(), weights.tolist()) if w < 1})
     n_toxic, n_clean = sizes.get(1, 0.0), sizes.get(0, 0.0)
     if not n_toxic or not n_clean:
-        return ToxicityModel({}, {}, 1.0, 1.0)
+        return ToxicityModel({}, 1.0, 1.0)
 
     shared_votes = docs.sparkSession.sparkContext.broadcast(vote)
     counts = (examples.mapInArrow(lambda batches: _count_tokens(batches, shared_votes.value),
-                                  "kind string, token string, toxic double, clean double")
-              .groupBy("kind", "token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .checkpoint(eager=True))
-    prior = prior_documents * (F.col("toxic") + F.col("clean")) / (n_toxic + n_clean)
-
-    def log_odds(count: Column, size: float) -> Column:
-        return F.log((count + prior) / (size + prior_documents - count))
-
-    def surprise(count: Column, share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / ((F.col("toxic") + F.col("clean")) * share))).otherwise(0.0)
-
-    # Chernoff's bound on the chance that a token without any leaning falls this unevenly.
-    share = n_toxic / (n_toxic + n_clean)
-    scored = counts.withColumn("score", log_odds(F.col("toxic"), n_toxic) - log_odds(F.col("clean"), n_clean))
-    # First letters speak for words never seen, so most known words that start with them must lean the same way.
-    stems = (scored.where("kind = 'word'").groupBy(F.substring("token", 1, _STEM_LETTERS).alias("stem"))
-             .agg(F.avg((F.col("score") > 0).cast("int")).alias("leaning")).where("leaning > 0.5"))
-    lexicon = (scored.withColumn("evidence", surprise(F.col("toxic"), share) + surprise(F.col("clean"), 1 - share))
-               .where((F.col("score") >= min_log_odds) & (F.col("evidence") >= math.log(max(1, counts.count()) / max_by_chance)))
-               .join(stems, (F.col("kind") == "stem") & (F.col("token") == F.col("stem")), "left")
-               .where((F.col("kind") == "word") | F.col("stem").isNotNull())
-               .orderBy(F.desc("evidence"), "kind", "token").limit(lexicon_size).collect())
-    words = {r["token"]: r["score"] for r in lexicon if r["kind"] == "word"}
-    stems = {r["token"]: r["score"] for r in lexicon if r["kind"] == "stem"}
-
-    # How often harmless text hits the lexicon by chance fixes the extreme-value distribution.
-    raw = ToxicityModel(words, stems, 1.0, 1.0)
+                                  "token string, toxic double, clean double")
+              .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    both = n_toxic + n_clean
+    toxic, clean = (F.col(name) + prior_documents * n / both for name, n in (("toxic", n_toxic), ("clean", n_clean)))
+    log_odds = (F.log(toxic / (n_toxic + prior_documents - F.col("toxic")))
+                - F.log(clean / (n_clean + prior_documents - F.col("clean"))))
+    certain = F.abs(log_odds) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)
+    # Only tokens with clear log-odds come back: fewer than the labelled sample has words.
+    learned = counts.select("token", (F.signum(log_odds) * certain).alias("score"), certain.alias("certain")).where("certain > 0")
+    words = {r["token"]: r["score"] + _ORDINARY for r in learned.select("token", "score").collect()}
+
+    # How the words of harmless text score fixes the extreme-value distribution.
+    raw = ToxicityModel(words, 1.0, 1.0)
 
     def chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = hit = score = 0.0
+            seen: Counter[int] = Counter()
             for text in batch["text"].to_pylist():
                 found = tokens(text or "")
-                own = raw.hits(found)
-                seen, hit, score = seen + len(found), hit + len(own), score + sum(s for _, s in own)
-            yield pa.RecordBatch.from_pydict({"seen": [seen], "hit": [hit], "score": [score]})
-
-    seen = (examples.where("toxic = 0").mapInArrow(chance, "seen double, hit double, score double")
-            .agg(F.sum("seen"), F.sum("hit"), F.sum("score")).first())
-    typical = float(np.mean([*words.values(), *stems.values()])) if lexicon else 1.0
-    share = ((seen[1] or 0.0) + 0.5) / ((seen[0] or 0.0) + 1.0)
-    typical = ((seen[2] or 0.0) + typical) / ((seen[1] or 0.0) + 1.0)
-    model = ToxicityModel(words, stems, _decay(share, typical), share)
+                own = [round(10 * s) for _, s in raw.scored(found)]
+                seen.update(own)
+                seen[round(10 * _ORDINARY)] += len(found) - len(own)
+            yield pa.RecordBatch.from_pydict({"score": pa.array(seen, pa.int64()), "n": pa.array(seen.values(), pa.int64())})
+
+    seen = (examples.where("toxic = 0").mapInArrow(chance, "score long, n long").groupBy("score").agg(F.sum("n").alias("n"))
+            .toPandas())  # one row per tenth of a score
+    scores, numbers = seen["score"].to_numpy(float) / 10, seen["n"].to_numpy(float)
+    # One more toxic word than was seen keeps the distribution defined.
+    scores = np.append(scores, np.mean([s for s in words.values() if s > 0] or [1.0]))
+    share = np.append(numbers, 1.0) / (numbers.sum() + 1)
+    model = ToxicityModel(words, _decay(scores, share), float(share[scores > 0].sum()))
 
     evidence = per_text(lambda: lambda t: model.evidence(t.decode("utf-8", "replace") if t else None), "double",
                         pa.float64())
     found = examples.select(evidence("text").alias("evidence"), "toxic").toPandas()  # at most max_labelled rows
     intercept, slope = _calibrate(found["evidence"].to_numpy(), found["toxic"].to_numpy())
-    return ToxicityModel(words, stems, model.decay, model.rate, intercept, slope)
+    return replace(model, intercept=intercept, slope=slope)
 
 
-def _decay(share: float, typical: float) -> float:
-    """The positive root of ``share * exp(x * typical) + (1 - share) * exp(x * gap) = 1``."""
-    low, high = 1e-6, 1.0
-    value = lambda x: share * math.exp(min(x * typical, 700)) + (1 - share) * math.exp(x * _ORDINARY) - 1
+def _decay(scores: np.ndarray, share: np.ndarray) -> float:
+    """The positive ``x`` at which the mean of ``exp(x * score)`` is one; small if harmless text scores above zero."""
+    low, high = 1e-3, 1.0
+    value = lambda x: float((share * np.exp(np.minimum(x * scores, 700))).sum()) - 1
     while value(high) < 0:
         high *= 2
     for _ in range(60):

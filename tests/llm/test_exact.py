@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -178,16 +179,25 @@ def test_segments_match_their_definition():
     def plain(scores, low, high):
         best = max(((sum(scores[a:b]), a - b, a, b) for a in range(low, high) for b in range(a + 1, high + 1)),
                    default=(0, 0, 0, 0))
-        if best[0] <= 1e-9:
+        if best[0] <= 0:
             return []
         return plain(scores, low, best[2]) + [(best[2], best[3] - 1)] + plain(scores, best[3], high)
 
     rng = random.Random(4)
-    for _ in range(300):
-        scores = [rng.choice([-0.25] * 5 + [0.31, 0.87, 1.93]) for _ in range(rng.randint(1, 25))]
-        got = toxicity.segments([(i, s) for i, s in enumerate(scores) if s > 0])
-        want = plain(scores, 0, len(scores))
-        assert abs(sum(s for *_, s in got) - sum(sum(scores[a:b + 1]) for a, b in want)) < 1e-6
+    for _ in range(400):
+        scores = [rng.choice([-0.25] * 3 + [rng.uniform(-1, 0), rng.uniform(0, 2)]) for _ in range(rng.randint(1, 25))]
+        got = toxicity.segments([(i, s) for i, s in enumerate(scores) if s != -0.25])
+        assert [(a, b) for a, b, _ in got] == plain(scores, 0, len(scores))
+        assert all(abs(s - sum(scores[a:b + 1])) < 1e-9 for a, b, s in got)
+
+
+def test_many_scattered_hits_are_scanned_in_linear_time():
+    rng = random.Random(5)
+    for step in (1, 9, 40):
+        hits = [(i * step, rng.uniform(0.1, 3)) for i in range(200_000)]
+        start = time.process_time()
+        toxicity.segments(hits)
+        assert time.process_time() - start < 4  # quadratic time would take hours
 
 
 def test_language_model_is_a_distribution():
