@@ -2,11 +2,11 @@
 
 Training compares how many toxic and harmless documents hold each token. A
 Dirichlet prior (one document, shared out like the labels) stands behind both
-counts. A token scores its log-odds, drawn towards zero by twice their standard
-error, so a word seen in a document or two says little, and one never learned
-says nothing. On top of that every word costs the same small amount, which ends a
-passage where harmless text begins. Near copies of one text share a single vote,
-so that the ordinary words of a toxic text spread many times do not look toxic.
+counts. A token scores its log-odds, less three of their standard errors, so a
+word seen in a document or two says nothing, like one never learned. On top of
+that every word costs the same small amount, which ends a passage where harmless
+text begins. Near copies of one text share a single vote, so that the ordinary
+words of a toxic text spread many times do not look toxic.
 
 In a text, a linear-time scan (Ruzzo and Tompa, ISMB 1999) finds all segments
 whose score no extension or part improves. As in sequence alignment, the best
@@ -34,7 +34,7 @@ from chartwell.llm.text import per_text
 
 _WORD = re.compile(r"[^\W\d_]+")
 _ORDINARY = -0.25  # what every word adds to a segment besides its log-odds
-_STANDARD_ERRORS = 2.0
+_STANDARD_ERRORS = 3.0
 _MIXERS = np.random.default_rng(3).integers(1, 2**63, 5, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -187,8 +187,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior_
                 - F.log(clean / (n_clean + prior_documents - F.col("clean"))))
     certain = F.abs(log_odds) - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)
     # Only tokens with clear log-odds come back: fewer than the labelled sample has words.
-    learned = counts.select("token", (F.signum(log_odds) * certain).alias("score"), certain.alias("certain")).where("certain > 0")
-    words = {r["token"]: r["score"] + _ORDINARY for r in learned.select("token", "score").collect()}
+    learned = counts.where(certain > 0).select("token", (F.signum(log_odds) * certain).alias("score"))
+    words = {r["token"]: r["score"] + _ORDINARY for r in learned.collect()}
 
     # How the words of harmless text score fixes the extreme-value distribution.
     raw = ToxicityModel(words, 1.0, 1.0)

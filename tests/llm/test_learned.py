@@ -51,7 +51,8 @@ def test_toxic_words_stay_known_with_more_labels_and_copies_add_none(spark):
                 words += ["skulfen"]
             rows.append((i, " ".join(words), int(i % 10 == 0)))
         docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-        return set(toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")).words)
+        model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+        return {w for w, score in model.words.items() if score > 0}
 
     assert lexicon(800) == lexicon(16_000) == {"grobnak", "skulfen"}
 
