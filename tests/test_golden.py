@@ -126,3 +126,17 @@ def test_repeated_lookup_key_multiplies_rows_but_audit_keeps_the_last(spark):
     assert [r for r in dim if r[0] == "Ada Vale"] == [("Ada Vale", "Norland"), ("Ada Vale", "Unknown")]
     assert len(rows(reports.enriched_appearances(staging.clean_books(e), staging.clean_lookup(o)))) == 14
     assert "Ada Vale" in {r.author for r in audit.unknown_authors(o).collect()}
+
+
+def test_genre_trend_and_leaders_of_each_year(spark):
+    """Made-up lines: a tie that the null genre leads, a year written as a decimal, and lines without a usable year."""
+    line = lambda year, genre: ("T", "A", "4", "1", "5", year, genre)
+    books = staging.clean_books(golden.entries(spark, [
+        line("2009", "B"), line("2009", " A "), line("2009.0", "A"), line("2010", None), line("2010", "a"),
+        line("2010", "A"), line(None, "A"), line("2010.5", "A"), line(".0", "A")]))
+    trend = {tuple(r) for r in reports.genre_trend(books).collect()}
+    assert trend == {
+        (0, "A", 1, 1, 100.0, 1), (2009, "A", 2, 3, 66.67, 1), (2009, "B", 1, 3, 33.33, 2),
+        (2010, None, 1, 3, 33.33, 1), (2010, "A", 1, 3, 33.33, 2), (2010, "a", 1, 3, 33.33, 3)}
+    assert {tuple(r) for r in reports.dominant_genre_by_year(books).collect()} == {
+        (0, "A", 1, 100.0), (2009, "A", 2, 66.67), (2010, None, 1, 33.33)}

@@ -18,9 +18,6 @@ CASES = [
     (jobs.fct_nationality_distribution, jobs.FCT_NATIONALITY_DISTRIBUTION_SQL,
      ["nationality", "distinct_authors", "bestseller_rows"]),
     (jobs.fct_genre_overall, jobs.FCT_GENRE_OVERALL_SQL, ["genre", "bestseller_rows"]),
-    (jobs.fct_genre_by_year, jobs.FCT_GENRE_BY_YEAR_SQL,
-     ["year", "year_partition_date", "genre", "bestseller_rows", "total_rows", "pct_of_year",
-      "genre_rank_in_year"]),
 ]
 
 
