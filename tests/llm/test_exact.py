@@ -57,6 +57,27 @@ def test_junk_sets_no_limit_for_itself(spark):
     assert dropped == {i for i, text, *_ in rows if "#" in text}
 
 
+def test_fences_match_plain_quantiles_and_move_smoothly(spark):
+    def plain(groups, own):
+        def fence(values):
+            low, mid = (sorted(values)[max(0, -(-len(values) * q // 100) - 1)] for q in (5, 50))
+            return mid + max(0.5, 5 * (mid - low)), len(values) / (len(values) + 20)
+        everything = [v for values in groups.values() for v in values]
+        (mine, weight), (wide, wide_weight) = fence(groups[own]), fence(everything)
+        return mine ** weight * (wide ** wide_weight * wide ** (1 - wide_weight)) ** (1 - weight)
+
+    def limits(sizes):
+        texts = {s: [prose(1000 * k + i) for i in range(n)] for k, (s, n) in enumerate(sizes.items())}
+        docs = spark.createDataFrame([(i, t, "en", s) for s, found in texts.items() for i, t in enumerate(found)],
+                                     "doc_id long, text string, lang string, source string")
+        got = {r["source"]: r["max_word_length"] for r in quality_rules.thresholds(quality_rules.measure(docs)).collect()}
+        lengths = {s: [sum(map(len, t.split())) / len(t.split()) for t in found] for s, found in texts.items()}
+        assert all(abs(got[s] - plain(lengths, s)) < 1e-9 for s in sizes)
+        return got["a"]
+
+    assert abs(limits({"a": 49, "b": 90, "c": 1}) - limits({"a": 50, "b": 90, "c": 1})) < 0.1
+
+
 def test_near_duplicates_match_all_pairs(spark):
     def plain(text):
         words = (text or "").encode().lower().split()
