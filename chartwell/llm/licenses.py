@@ -14,22 +14,48 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual short notices of each licence family.
+# Usual notices and main paragraphs of each licence family. "BSD" stands for the terms that its two forms share.
 NOTICES = {
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
+        "the License.",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         "SPDX-License-Identifier: Apache-2.0",
     ],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    ],
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
+        "Licensed under the Simplified BSD License.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
-        "Use of this source code is governed by a BSD-style license",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "CC-BY-4.0": [
@@ -44,28 +70,68 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide.",
+        "Released into the public domain under CC0 1.0.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
     "GPL-2.0": [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+        "later version.",
         "This work is licensed under the GNU General Public License, version 2.",
         "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "GPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+        "later version.",
         "This work is licensed under the GNU General Public License, version 3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version.",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "LGPL-3.0": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
+        "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+        "the Software.",
         "SPDX-License-Identifier: MIT",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
 }
 UNKNOWN = "unknown"
 _WORD = re.compile(r"[^\W_]+")
-_PARAGRAPH = re.compile(r"\n|(?<=[.!?;]) +")
+_PARAGRAPH = re.compile(r"\n(?:[^\w\n]*\n)+")  # lines without a word, such as bare comment marks, part paragraphs
+_SENTENCE = r"(?<=[.!?])\s+"
 RESULT_SCHEMA = "doc_id long, paragraph int, family string, probability double, similarity double"
 
 
@@ -99,8 +165,14 @@ class LicenseModel:
     min_probability: float = 0.5
     min_similarity: float = 0.6
     known: frozenset[str] = field(default_factory=frozenset)
+    telling: frozenset[str] = field(default_factory=frozenset)  # every text that resembles a notice holds one of these
     templates: dict[str, list[Counter]] = field(default_factory=dict)
 
+    @cached_property
+    def longest(self) -> int:
+        """Words of the longest notice."""
+        return max(t.total() for found in self.templates.values() for t in found)
+
     def vector(self, words: list[str]) -> tuple[list[int], list[float]]:
         """Columns and values: grams scaled by the root of the length, and the share of strange words."""
         found = [i for g in grams(words) if (i := self.vocabulary.get(g)) is not None]
@@ -119,11 +191,14 @@ class LicenseModel:
         own = Counter(words)
         return max(2 * sum((own & t).values()) / (len(words) + sum(t.values())) for t in self.templates[family])
 
-    def classify(self, paragraph: str) -> tuple[str, float, float] | None:
+    def may_match(self, words: list[str]) -> bool:
+        """False where no notice can be as similar as asked for: too long a text, or too few known words."""
+        part = self.min_similarity / (2 - self.min_similarity)  # of both texts' words must be shared
+        return 0 < len(words) <= self.longest / part and sum(w in self.known for w in words) >= part * len(words)
+
+    def classify(self, words: list[str]) -> tuple[str, float, float] | None:
         """Family, probability and similarity, or None where no licence is recognised."""
-        words = words_of(paragraph)
-        # Fewer than three known words in ten cannot reach the similarity asked for.
-        if 10 * sum(w in self.known for w in words) < 3 * len(words) or not words:
+        if not self.may_match(words):
             return None
         p = self.probabilities(words)
         best = int(p.argmax())
@@ -132,12 +207,36 @@ class LicenseModel:
         alike = self.similarity(words, self.families[best])
         return (self.families[best], float(p[best]), alike) if alike >= self.min_similarity else None
 
+    def notices(self, text: str) -> Iterator[tuple[str, float, float]]:
+        """The notice that a paragraph is, or else those among its sentences, or else among a sentence's lines."""
+        words = words_of(text)
+        if self.telling.isdisjoint(words):
+            return
+        if found := self.classify(words):
+            yield found
+            return
+        parts = re.split(_SENTENCE, text)
+        if len(parts) == 1:
+            parts = text.split("\n")
+        if len(parts) > 1:
+            for part in parts:
+                yield from self.notices(part)
+
+
+def _telling_words(templates: dict[str, list[Counter]], usual: Counter, min_similarity: float) -> frozenset[str]:
+    """Each notice's words but for the commonest, which are too few to make a text resemble it."""
+    part, found = min_similarity / (2 - min_similarity), set()
+    for notice in (t for notices in templates.values() for t in notices):
+        ranked = sorted(notice.elements(), key=lambda w: (-usual[w], w))
+        found.update(ranked[int(np.ceil(part * len(ranked))) - 1:])
+    return frozenset(found)
+
 
-def train(docs: DataFrame, notices: dict[str, list[str]] | None = None, copies: int = 40, max_ordinary: int = 2_000,
-          steps: int = 300, seed: int = 7, text_column: str = "text") -> LicenseModel:
-    """Learn the notices against ordinary sentences from at most ``max_ordinary`` documents of ``docs``.
+def train(docs: DataFrame, notices: dict[str, list[str]] | None = None, copies: int = 20, max_ordinary: int = 2_000,
+          max_sentences: int = 6_000, steps: int = 200, seed: int = 7, text_column: str = "text") -> LicenseModel:
+    """Learn the notices against at most ``max_sentences`` sentences from ``max_ordinary`` documents of ``docs``.
 
-    Sentences that resemble a notice are left out of the unknown class. An empty
+    Both are chosen by hash, from whole texts. Sentences that resemble a notice are left out of the unknown class. An empty
     ``docs`` leaves only words without meaning as ordinary text.
     """
     notices, rng = notices or NOTICES, random.Random(seed)
@@ -150,12 +249,18 @@ def train(docs: DataFrame, notices: dict[str, list[str]] | None = None, copies:
 
     key = F.xxhash64(F.col(text_column))
     wanted = docs.where(F.length(text_column) > 0).select(key.alias("key")).distinct().orderBy("key").limit(max_ordinary)
-    # At most max_ordinary keys are broadcast; examples of ordinary prose need no whole texts.
-    chosen = (docs.select(key.alias("key"), F.substring(F.col(text_column).cast("string"), 1, 2000).alias("text"))
-              .join(F.broadcast(wanted), "key").dropDuplicates(["key"]).orderBy("key").collect())
-    ordinary = [w for r in chosen for p in _PARAGRAPH.split(r["text"])[:4] if (w := words_of(p))]
-    ordinary = [w for w in ordinary if max(model.similarity(w, f) for f in templates) < model.min_similarity]
-    filler = sorted({w for s in ordinary[:200] for w in s}) or ["lorem", "ipsum"]
+    # At most max_ordinary keys are broadcast. Sentences much longer than any notice never reach the classifier.
+    sentence = F.explode(F.split(F.col("text"), r"\n|(?<=[.!?])\s+")).alias("sentence")
+    chosen = (docs.select(key.alias("key"), F.col(text_column).cast("string").alias("text"))
+              .join(F.broadcast(wanted), "key").dropDuplicates(["key"]).select(sentence)
+              .where(F.length("sentence").between(1, 2000)).distinct()
+              .orderBy(F.xxhash64("sentence"), "sentence").limit(max_sentences).collect())
+    ordinary = [w for r in chosen if (w := words_of(r["sentence"]))]
+    ordinary = [w for w in ordinary if not model.may_match(w)
+                or max(model.similarity(w, f) for f in templates) < model.min_similarity]
+    usual = Counter(w for s in ordinary for w in s)
+    model.telling = _telling_words(templates, usual, model.min_similarity)
+    filler = sorted(usual) or ["lorem", "ipsum"]
     ordinary += [[rng.choice(filler + sorted(known)) for _ in range(rng.randint(1, 15))] for _ in range(500)]
 
     examples = [(w, len(families) - 1) for w in ordinary]
@@ -171,17 +276,19 @@ def train(docs: DataFrame, notices: dict[str, list[str]] | None = None, copies:
 def _fit(model: LicenseModel, examples: list[tuple[list[str], int]], steps: int) -> None:
     """Multinomial logistic regression on sparse rows with adaptive gradient steps."""
     rows = [model.vector(w) for w, _ in examples]
-    row = np.repeat(np.arange(len(rows)), [len(a) for a, _ in rows])
-    column, value = np.concatenate([a for a, _ in rows]).astype(int), np.concatenate([v for _, v in rows])
+    sizes = [len(a) for a, _ in rows]
+    row, row_starts = np.repeat(np.arange(len(rows)), sizes), np.cumsum([0, *sizes[:-1]])
+    column, value = np.concatenate([a for a, _ in rows]).astype(int), np.concatenate([v for _, v in rows])[:, None]
+    by_column = np.argsort(column, kind="stable")
+    used, column_starts = np.unique(column[by_column], return_index=True)
     target = np.eye(len(model.families))[[k for _, k in examples]]
     seen = np.full_like(model.weights, 1e-6)
     for _ in range(steps):
-        logits = np.zeros_like(target)
-        np.add.at(logits, row, value[:, None] * model.weights[column])
+        logits = np.add.reduceat(value * model.weights[column], row_starts)
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         error = (odds / odds.sum(axis=1, keepdims=True) - target) / len(rows)
         gradient = 1e-5 * model.weights
-        np.add.at(gradient, column, value[:, None] * error[row])
+        gradient[used] += np.add.reduceat((value * error[row])[by_column], column_starts)
         seen += gradient ** 2
         model.weights -= 0.5 * gradient / np.sqrt(seen)
 
@@ -195,7 +302,8 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_column: str = "doc_id
                   text_column: str = "text") -> DataFrame:
     """One row per recognised notice: document, paragraph number, family, probability and similarity.
 
-    Paragraphs are lines, and sentences within them. Null and empty texts have
+    Paragraphs are parted by blank lines, so a notice may be wrapped. One that is
+    no notice as a whole may hold several, each a row. Null and empty texts have
     none; repeated rows are reported as often as they occur.
     """
 
@@ -203,7 +311,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_column: str = "doc_id
         kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64())
         for batch in batches:
             rows = [(d.as_py(), i, *found) for d, t in zip(batch["doc_id"], batch["text"])
-                    for i, p in enumerate(_PARAGRAPH.split(t.as_py() or "")) if (found := model.classify(p))]
+                    for i, p in enumerate(_PARAGRAPH.split(t.as_py() or "")) for found in model.notices(p)]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["doc_id", "paragraph", "family", "probability", "similarity"])

@@ -67,6 +67,27 @@ def test_licences_with_small_changes_and_without(spark):
     assert found == {0: "Apache-2.0", 1: "MIT", 2: "GPL-3.0"}
 
 
+def test_usual_licence_texts_wrapped_and_on_one_line(spark):
+    background = spark.createDataFrame([(i, prose(i)) for i in range(200)], "doc_id long, text string")
+    model, rng = licenses.train(background), random.Random(9)
+    cases = []
+    for family, notices in licenses.NOTICES.items():
+        for notice in notices:
+            words = notice.split()
+            if len(words) > 12:  # one word lost
+                del words[rng.randrange(4, 8)]
+            wrapped = "\n".join(" * " + " ".join(words[i:i + 11]) for i in range(0, len(words), 11))
+            gap = " " if notice[-1] in ".:" else "\n"  # without an end mark, a notice has a line of its own
+            cases += [(family, " ".join(words)), (family, f"{prose(5)}\n *\n{wrapped}\n *\n{prose(6)}"),
+                      (family, f"{prose(7, 27)}{gap}{notice}{gap}{prose(8, 27)}")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    found = {(r["doc_id"], r["family"]) for r in licenses.find_licenses(docs, model).collect()}
+    missed = [case for i, case in enumerate(cases) if (i, case[0]) not in found]
+    assert len(missed) <= 0.05 * len(cases), missed
+    assert {cases[i][0] for i, _ in found} == set(licenses.NOTICES)
+    assert licenses.find_licenses(background, model).count() == 0
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, data_root):
     docs = table(spark, os.path.join(data_root, "sf0.01"), "documents")
     scored = language_model.score_texts(docs, F.col("doc_id") % 10 == 0).where("held_out")
