@@ -1,27 +1,27 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-The model predicts a word's class from the class of the word before, then the
-word within its class; a class is set by a word's last two bytes. Each context
-is a Chinese restaurant whose customers are the classes seen there. Contexts
-share one parent restaurant, which serves what new tables order, and every class
-is a restaurant of its words. Gibbs sampling reseats all customers in turn, and
+Every word is a context: a Chinese restaurant whose customers are the words that
+follow it. A new table there orders from the parent restaurants, which all
+contexts share: the class of the next word given the class of the last one, then
+the word within its class (a class is set by a word's last two bytes). Only tables
+are customers of the parents. Gibbs sampling reseats customers in turn, and
 predictions are averaged over the sampled seatings.
 
-The corpus is reduced to statistics whose size does not follow its length:
-counts for each pair of classes, and for each class how many words occur once,
-twice and so on (words seen equally often in a class are exchangeable, so one
-seating stands for them). These are gathered over all training texts.
+Word pairs and their counts grow with the corpus and never meet in one place. Each
+chunk of documents lists its distinct words and pairs as keys, split over buckets
+whose number follows the size of the corpus. A bucket sums what the chunks sent for
+each key and returns the totals to the chunks that asked. However frequent a word
+is, a chunk sends each of its pairs once.
 
-Word counts do grow with the corpus. They reach the texts through chunks: every
-chunk of documents lists its distinct words, so a frequent word crosses the
-network once per chunk instead of once per occurrence.
+The parents see the corpus through statistics of bounded size: tables for each pair
+of classes, and for each class how many words have one table, two and so on.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,51 +34,58 @@ from chartwell.llm.text import lower_words, stored
 
 CLASSES = 512
 END = b"\n"  # the token that ends every text and stands before its first word; no word is white space
+SEATINGS = 4  # sampled seatings of each context that predictions average
+STRENGTH = 1.0
 _CHUNK_BYTES = 16 << 20
+_BUCKET_BYTES = 32 << 20  # text whose keys share a bucket
+_KEY_BITS = 56
 _EXACT_COUNTS = 256  # larger counts share cells that grow by about a twentieth
-CHUNK_SCHEMA = ("kind int, chunk long, doc_id long, held_out boolean, codes binary, place int, word long, "
-                "class int, n long")
-DOCUMENT, WORD, PAIR = 0, 1, 2
+_CELLS = 1 << 12
+CHUNK_SCHEMA = "chunk long, doc_ids array<long>, held_out array<boolean>, sizes binary, tokens binary, words binary"
+WORD, PAIR, TABLES, CLASS_PAIR = range(4)  # kinds of keys
+ASKED = "kind int, bucket int, chunk long, keys binary, amounts binary, place long, n long"
+TOTALS = "kind int, bucket int, chunk long, totals binary, place long, words long, n long"
 
 
 def word_class(word: bytes) -> int:
     return (word[-1] * 257 + (word[-2] if len(word) > 1 else 0)) % CLASSES
 
 
-def _rows(kind: int, chunk: int, **columns: pa.Array) -> pa.RecordBatch:
-    """Rows of one kind in the common schema; columns not given are null."""
-    n = len(next(iter(columns.values())))
-    columns |= {"kind": pa.array(np.full(n, kind), pa.int32()), "chunk": pa.array(np.full(n, chunk), pa.int64())}
-    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in _CHUNK_ARROW],
-                                      schema=_CHUNK_ARROW)
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers from zero up as compressed bytes, their first bytes together, then their second ones."""
+    planes = np.ascontiguousarray(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-_CHUNK_ARROW = pa.schema([
-    ("kind", pa.int32()), ("chunk", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()),
-    ("codes", pa.binary()), ("place", pa.int32()), ("word", pa.int64()), ("class", pa.int32()), ("n", pa.int64())])
+def unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
 
 
-def _encode_chunk(docs: list[tuple[int | None, bool, bytes | None]]) -> Iterator[pa.RecordBatch]:
-    """Rows for documents as word numbers, for their distinct words, and for the class pairs of training texts."""
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit numbers, the same for the same input."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _encode_chunk(docs: list[tuple[int | None, bool, bytes | None]]) -> pa.RecordBatch:
+    """One row: the texts as word numbers, each ended by END, and the keys of the distinct words."""
     place: dict[bytes, int] = {END: 0}
-    codes = []
+    tokens, sizes = [], []
     for _, _, text in docs:
         words = lower_words(text)
-        codes.append(np.fromiter((place.setdefault(w, len(place)) for w in words), np.uint32, len(words)))
-    classes = np.fromiter(map(word_class, place), np.int64, len(place))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, place), np.uint64, len(place)).view(np.int64)
-    # Texts in a row, each ended by END, which is also what stands before the next one's first word.
-    end = np.zeros(1, np.uint32)
-    training = np.concatenate([end[:0]] + [x for c, (_, held, _) in zip(codes, docs) if not held for x in (c, end)])
-    pairs = np.bincount(classes[np.roll(training, 1)] * CLASSES + classes[training])
-    chunk = uuid.uuid4().int >> 65
-    yield _rows(DOCUMENT, chunk, doc_id=pa.array([d for d, _, _ in docs], pa.int64()),
-                held_out=pa.array([h for _, h, _ in docs], pa.bool_()), codes=pa.array([c.tobytes() for c in codes]))
-    yield _rows(WORD, chunk, place=pa.array(np.arange(len(place)), pa.int32()), word=pa.array(hashes),
-                n=pa.array(np.bincount(training, minlength=len(place)), pa.int64()),
-                **{"class": pa.array(classes, pa.int32())})
-    seen = np.flatnonzero(pairs)
-    yield _rows(PAIR, chunk, place=pa.array(seen, pa.int32()), n=pa.array(pairs[seen], pa.int64()))
+        tokens += np.fromiter((place.setdefault(w, len(place)) for w in words), np.uint32, len(words)), [0]
+        sizes.append(len(words) + 1)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, place), np.uint64, len(place)) >> np.uint64(64 - _KEY_BITS)
+    classes = np.fromiter(map(word_class, place), np.uint64, len(place))
+    keys = hashes // np.uint64(CLASSES) * np.uint64(CLASSES) + classes  # a key's last bits are the word's class
+    return pa.RecordBatch.from_pydict({
+        "chunk": pa.array([uuid.uuid4().int >> 65], pa.int64()),
+        "doc_ids": pa.array([[d for d, _, _ in docs]], pa.list_(pa.int64())),
+        "held_out": pa.array([[h for _, h, _ in docs]], pa.list_(pa.bool_())),
+        "sizes": [pack(np.array(sizes))], "tokens": [pack(np.concatenate(tokens))], "words": [pack(keys)]})
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,26 +95,107 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs.append((doc_id.as_py(), held.as_py(), text.as_py()))
             size += len(docs[-1][2] or b"")
             if size >= _CHUNK_BYTES:
-                yield from _encode_chunk(docs)
+                yield _encode_chunk(docs)
                 docs, size = [], 0
     if docs:
-        yield from _encode_chunk(docs)
-
-
-def seat(customers: np.ndarray, order: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+        yield _encode_chunk(docs)
+
+
+class _Chunk:
+    """A chunk's tokens, distinct words and distinct pairs of neighbours, words and pairs in the order of their keys."""
+
+    def __init__(self, row: dict):
+        self.id, self.doc_ids, self.held_out = row["chunk"], row["doc_ids"], np.array(row["held_out"], bool)
+        self.sizes, tokens, words = (unpack(row[c]) for c in ("sizes", "tokens", "words"))
+        by_key = np.argsort(words)
+        self.words, rank = words[by_key], np.empty_like(by_key)
+        rank[by_key] = np.arange(len(words))
+        self.tokens = rank[tokens]
+        self.classes = self.words % CLASSES
+        # Every text ends with END, which is also what stands before the next one's first word.
+        pairs, of_token = np.unique(np.roll(self.tokens, 1) * len(words) + self.tokens, return_inverse=True)
+        context, word = np.divmod(pairs, len(words))
+        keys = (_mixed(_mixed(self.words[context].astype(np.uint64)) + self.words[word].astype(np.uint64))
+                >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
+        by_key = np.argsort(keys)
+        self.pairs, self.context, self.word = keys[by_key], context[by_key], word[by_key]
+        rank = np.empty_like(by_key)
+        rank[by_key] = np.arange(len(keys))
+        self.pair_of_token = rank[of_token]
+
+
+def _ask(kind: int, chunk: int, keys: np.ndarray, amounts: list[np.ndarray], buckets: int) -> dict[str, list]:
+    """Rows that ask for the totals of sorted ``keys``, one for each bucket that holds any."""
+    bucket = (keys >> (_KEY_BITS - 32)) * buckets >> 32
+    found, start = np.unique(bucket, return_index=True)
+    spans = [slice(a, b) for a, b in zip(start, [*start[1:], len(keys)])]
+    return {"kind": [kind] * len(found), "bucket": found.tolist(), "chunk": [chunk] * len(found),
+            "keys": [pack(np.diff(keys[s], prepend=0)) for s in spans],
+            "amounts": [pack(np.concatenate([a[s] for a in amounts])) for s in spans],
+            "place": [None] * len(found), "n": [None] * len(found)}
+
+
+_ASKED_ARROW = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()),
+                          ("amounts", pa.binary()), ("place", pa.int64()), ("n", pa.int64())])
+_TOTALS_ARROW = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("chunk", pa.int64()), ("totals", pa.binary()),
+                           ("place", pa.int64()), ("words", pa.int64()), ("n", pa.int64())])
+
+
+def _total(asked: pa.Table) -> pa.Table:
+    """Totals of one bucket for every chunk that asked, and how many keys have which total.
+
+    Each reply holds, for the chunk's keys, whether this chunk is the one that
+    answers for the key, then the totals of the amounts.
+    """
+    asked = asked.sort_by("chunk")
+    kind, bucket, chunks = asked["kind"][0].as_py(), asked["bucket"][0].as_py(), asked["chunk"].to_pylist()
+    keys = [np.cumsum(unpack(k.as_py())) for k in asked["keys"]]
+    amounts = [unpack(a.as_py()).reshape(-1, len(k)) for a, k in zip(asked["amounts"], keys)]
+    distinct, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    totals = [np.bincount(place, a, len(distinct)).astype(np.int64) for a in np.concatenate(amounts, axis=1)]
+    answers = np.zeros(len(place), np.int64)
+    answers[first] = 1
+    ends = np.cumsum([len(k) for k in keys])
+    replies = [pack(np.concatenate([answers[e - len(k):e], *(t[place[e - len(k):e]] for t in totals)]))
+               for k, e in zip(keys, ends)]
+    n = mean_tables(totals[-1]) if kind == TABLES else totals[-1]
+    classes = distinct % CLASSES if kind != PAIR else np.zeros(len(distinct), np.int64)
+    cells, of_key = np.unique((classes * _CELLS + count_cell(n))[n > 0], return_inverse=True)
+    words, tokens = np.bincount(of_key, minlength=len(cells)), np.bincount(of_key, n[n > 0], len(cells)).astype(np.int64)
+    rows, extra = [None] * len(chunks), [None] * len(cells)
+    return pa.table({"kind": [kind] * (len(chunks) + len(cells)), "bucket": [bucket] * (len(chunks) + len(cells)),
+                     "chunk": chunks + extra, "totals": replies + extra, "place": rows + cells.tolist(),
+                     "words": rows + words.tolist(), "n": rows + tokens.tolist()}, schema=_TOTALS_ARROW)
+
+
+def _replies(rows: pa.Table, kind: int, keys: int) -> np.ndarray:
+    """What the buckets returned for a chunk's keys of one kind, in the order of the keys."""
+    found = sorted((b, t) for k, b, t in zip(*(rows[c].to_pylist() for c in ("kind", "bucket", "totals"))) if k == kind)
+    amounts = 3 if kind == TABLES else 2
+    return np.concatenate([unpack(t).reshape(amounts, -1) for _, t in found], axis=1).reshape(amounts, keys)
+
+
+def mean_tables(sampled: np.ndarray) -> np.ndarray:
+    return (sampled + SEATINGS // 2) // SEATINGS
+
+
+def seat(customers: np.ndarray, order: np.ndarray, discount: float,
+         uniform: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Tables taken when ``customers`` of one dish sit down one after another, for many dishes at once.
 
     A customer opens a table with a probability in proportion to ``order``, the
     weight of new tables times the parent's probability of the dish, and joins
-    one in proportion to those seated. Beyond the first ten, customers arrive in
-    groups of a tenth of those seated.
+    one in proportion to those seated. Beyond the first twenty, customers arrive in
+    groups of a tenth of those seated, and a group opens its expected number of
+    tables, rounded at random. ``uniform`` gives a random number from 0 to 1 for
+    each of the dishes whose places it gets.
     """
     tables = (customers > 0).astype(float)
     seated, active = 1, np.flatnonzero(customers > 1)
     while len(active):
         group = max(1, seated // 10)
         opens = order[active] / (seated - discount * tables[active] + order[active])
-        tables[active] += rng.binomial(np.minimum(group, customers[active] - seated).astype(np.int64), opens)
+        tables[active] += np.floor(np.minimum(group, customers[active] - seated) * opens + uniform(active))
         seated += group
         active = active[customers[active] > seated]
     return np.minimum(tables, customers)
@@ -121,18 +209,18 @@ def count_cell(n: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """Averaged predictions; all arrays are bounded by the number of classes and count cells."""
+    """Averaged predictions of the shared parents, whose customers are the contexts' tables; all arrays are bounded by the number of classes and count cells."""
 
     next_class: np.ndarray  # log10 probability of a class after a class
     tables: np.ndarray  # tables of a word by class and count cell
-    customers: np.ndarray  # training tokens by class
+    customers: np.ndarray  # customers by class
     escape: np.ndarray  # weight of new tables by class
     distinct: np.ndarray  # training words by class
     discount: float
     strength: float
 
     def word_given_class(self, n: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """log10 probability of words with ``n`` training tokens within their class.
+        """log10 probability of words with ``n`` customers within their class.
 
         Half of what new tables order goes to the class's known words in equal
         parts, half to words never seen.
@@ -147,6 +235,7 @@ def sample_model(pairs: np.ndarray, cells: np.ndarray, sweeps: int = 12, burn_in
                  class_discount: float = 0.5, seed: int = 11) -> PitmanYorModel:
     """Gibbs sampling from class-pair counts and cells ``class, cell, words, tokens``."""
     rng = np.random.default_rng(seed)
+    uniform = lambda dishes: rng.random(len(dishes))
     n, d = pairs.astype(float), class_discount
     total = n.sum(axis=1, keepdims=True)
     tables, shared, mean = (n > 0).astype(float), np.full(CLASSES, 1 / CLASSES), np.zeros_like(n)
@@ -161,12 +250,12 @@ def sample_model(pairs: np.ndarray, cells: np.ndarray, sweeps: int = 12, burn_in
     for sweep in range(sweeps):
         # The parent restaurant's customers are the tables of all contexts; its own new tables order evenly.
         ordered = tables.sum(axis=0)
-        parent = seat(ordered, np.full(CLASSES, (strength + d * np.count_nonzero(ordered)) / CLASSES), d, rng)
+        parent = seat(ordered, np.full(CLASSES, (strength + d * np.count_nonzero(ordered)) / CLASSES), d, uniform)
         shared = (ordered - d * parent + (strength + d * parent.sum()) / CLASSES) / (ordered.sum() + strength)
         new = strength + d * tables.sum(axis=1, keepdims=True)
-        tables = seat(n.ravel(), (new * shared).ravel(), d, rng).reshape(n.shape)
+        tables = seat(n.ravel(), (new * shared).ravel(), d, uniform).reshape(n.shape)
         open_word = strength + discount * by_class(words * word_tables)
-        word_tables = seat(count, open_word[klass] * 0.5 / np.maximum(distinct[klass], 1), discount, rng)
+        word_tables = seat(count, open_word[klass] * 0.5 / np.maximum(distinct[klass], 1), discount, uniform)
         if sweep >= burn_in:
             new = strength + d * tables.sum(axis=1, keepdims=True)
             mean += (n - d * tables + new * shared) / (total + strength) / (sweeps - burn_in)
@@ -178,6 +267,42 @@ def sample_model(pairs: np.ndarray, cells: np.ndarray, sweeps: int = 12, burn_in
                           strength + discount * by_class(words * mean_tables), distinct, discount, strength)
 
 
+@dataclass(frozen=True)
+class Counts:
+    """Figures of all training texts."""
+
+    tokens: int
+    words: int
+    discount: float  # of the word contexts
+
+    def single(self, n: np.ndarray) -> np.ndarray:
+        """Smoothed probability of words with ``n`` tokens, whatever stands before them."""
+        return (n + 0.1) / (self.tokens + 0.1 * (self.words + 1))
+
+    def sampled_tables(self, keys: np.ndarray, pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Tables of each pair, summed over the seatings.
+
+        ``pairs``, ``contexts`` and ``words`` are the tokens of a pair and of its
+        two words. New tables are weighted by the expected number of tables in the
+        context and by the single word's probability. Random numbers follow from
+        the key, so every chunk finds the same tables for a pair.
+        """
+        d = self.discount
+        expected = math.gamma(STRENGTH + 1) / (d * math.gamma(STRENGTH + d)) * np.maximum(contexts, 1.0) ** d
+        order = (STRENGTH + d * np.minimum(expected, np.maximum(contexts, 1))) * self.single(words)
+        tables = (pairs > 0).astype(np.int64) * SEATINGS
+        many = np.flatnonzero(pairs > 1)
+        for seating in range(SEATINGS):
+            state = _mixed(keys[many].astype(np.uint64) + np.uint64(seating + 1 << _KEY_BITS))
+
+            def uniform(dishes: np.ndarray) -> np.ndarray:
+                state[dishes] = _mixed(state[dishes] + np.uint64(0x9E3779B97F4A7C15))
+                return (state[dishes] >> np.uint64(11)) / 2.0 ** 53
+
+            tables[many] += seat(pairs[many], order[many], d, uniform).astype(np.int64) - 1
+        return tables
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every row of ``docs`` with a model of the rows that are not ``held_out``.
 
@@ -189,41 +314,80 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), held_out.alias("held_out"),
                         F.col(text_column).cast("string").cast("binary").alias("text"))
+    buckets = max(8, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _BUCKET_BYTES)
     # Written once, so all steps see the same chunks even if a task is repeated.
     chunks = stored(texts.mapInArrow(_encode, CHUNK_SCHEMA), "language-chunks")
-    words = chunks.where(F.col("kind") == WORD).select("chunk", "place", "word", "class", "n")
-    vocabulary = stored(words.groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n")), "language-words")
-
-    large = _EXACT_COUNTS + F.floor(F.log(F.col("n") / _EXACT_COUNTS) / math.log(1.05))
-    cells = (vocabulary.where("n > 0").groupBy("class", F.when(F.col("n") <= _EXACT_COUNTS, F.col("n")).otherwise(large)
-                                               .alias("cell"))
-             .agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).toPandas().to_numpy(np.int64))
-    pairs = np.zeros(CLASSES * CLASSES, np.int64)
-    counted = chunks.where(F.col("kind") == PAIR).groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    pairs[counted["place"].to_numpy(np.int64)] = counted["n"]
-    model = docs.sparkSession.sparkContext.broadcast(sample_model(pairs.reshape(CLASSES, CLASSES), cells))
-    train_tokens, distinct = int(cells[:, 3].sum()), int(cells[:, 2].sum())
-
-    def score(documents: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["place"].to_numpy())
-        n, classes = known["n"].to_numpy()[order], known["class"].to_numpy()[order]
-        by_word = model.value.word_given_class(n, classes)
-        base = np.log10((n + 0.1) / (train_tokens + 0.1 * (distinct + 1)))
-        out = []
-        for codes in documents["codes"]:
-            tokens = np.append(np.frombuffer(codes.as_py(), np.uint32), np.uint32(0))
-            follows = model.value.next_class[classes[np.roll(tokens, 1)], classes[tokens]]
-            out.append((len(tokens), int(np.count_nonzero(n[tokens])), base[tokens].sum(),
-                        by_word[tokens].sum() + follows.sum()))
-        size, seen, single, whole = (np.array(x) for x in zip(*out)) if out else (np.zeros(0),) * 4
+
+    def ask_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                c = _Chunk(batch.slice(i, 1).to_pylist()[0])
+                training = np.repeat(~c.held_out, c.sizes)
+                for kind, keys, of_token in (WORD, c.words, c.tokens), (PAIR, c.pairs, c.pair_of_token):
+                    n = np.bincount(of_token[training], minlength=len(keys))
+                    yield pa.RecordBatch.from_pydict(_ask(kind, c.id, keys, [n], buckets), schema=_ASKED_ARROW)
+
+    def totals(asked: DataFrame, label: str) -> DataFrame:
+        return stored(asked.groupBy("kind", "bucket").applyInArrow(_total, TOTALS), label)
+
+    def cells(found: DataFrame, kind: int) -> np.ndarray:
+        """Rows ``class, cell, keys, their total`` for keys of one kind; their number is bounded."""
+        rows = (found.where((F.col("kind") == kind) & F.col("chunk").isNull()).groupBy("place")
+                .agg(F.sum("words").alias("words"), F.sum("n").alias("n")).toPandas().sort_values("place").to_numpy(np.int64))
+        return np.column_stack([rows[:, 0] // _CELLS, rows[:, 0] % _CELLS, rows[:, 1:]])
+
+    counted = totals(chunks.mapInArrow(ask_counts, ASKED), "language-counts")
+    words, pairs = cells(counted, WORD), cells(counted, PAIR)
+    once, twice = (int(pairs[pairs[:, 1] == n, 2].sum()) for n in (1, 2))
+    counts = Counts(int(words[:, 3].sum()), int(words[:, 2].sum()), min(max(once / max(1, once + 2 * twice), 0.1), 0.95))
+
+    def seated(chunk: pa.Table, replies: pa.Table) -> tuple[_Chunk, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        c = _Chunk(chunk.to_pylist()[0])
+        (_, n), (answers, together) = _replies(replies, WORD, len(c.words)), _replies(replies, PAIR, len(c.pairs))
+        return c, n, answers, together, counts.sampled_tables(c.pairs, together, n[c.context], n[c.word])
+
+    def ask_tables(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        c, _, answers, _, tables = seated(chunk, replies)
+        tables = tables * answers  # each pair counts in one chunk only
+        amounts = [np.bincount(side, tables, len(c.words)).astype(np.int64) for side in (c.context, c.word)]
+        asked = pa.table(_ask(TABLES, c.id, c.words, amounts, buckets), schema=_ASKED_ARROW)
+        by_class = np.bincount(c.classes[c.context] * CLASSES + c.classes[c.word], tables).astype(np.int64)
+        seen = np.flatnonzero(by_class)
+        blank = {f.name: pa.nulls(len(seen), f.type) for f in _ASKED_ARROW}
+        return pa.concat_tables([asked, pa.table(blank | {
+            "kind": pa.array(np.full(len(seen), CLASS_PAIR), pa.int32()), "place": pa.array(seen, pa.int64()),
+            "n": pa.array(by_class[seen], pa.int64())}, schema=_ASKED_ARROW)])
+
+    def by_chunk(found: DataFrame) -> DataFrame:
+        return found.where("chunk is not null").select("kind", "bucket", F.col("chunk").alias("of_chunk"), "totals")
+
+    asked = stored(chunks.groupBy("chunk").cogroup(by_chunk(counted).groupBy("of_chunk")).applyInArrow(
+        ask_tables, ASKED), "language-tables")
+    tabled = totals(asked.where(F.col("kind") == TABLES), "language-parents")
+    class_pairs = np.zeros(CLASSES * CLASSES)
+    summed = asked.where(F.col("kind") == CLASS_PAIR).groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    class_pairs[summed["place"].to_numpy(np.int64)] = mean_tables(summed["n"].to_numpy(np.int64))
+    model = docs.sparkSession.sparkContext.broadcast(
+        sample_model(class_pairs.reshape(CLASSES, CLASSES), cells(tabled, TABLES), strength=STRENGTH))
+
+    def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        c, n, _, together, tables = seated(chunk, replies)
+        _, in_context, as_word = _replies(replies, TABLES, len(c.words))
+        parents = model.value.next_class[c.classes[c.context], c.classes[c.word]] + model.value.word_given_class(
+            mean_tables(as_word), c.classes)[c.word]
+        opened = STRENGTH + counts.discount * in_context[c.context] / SEATINGS
+        by_pair = np.log10((together - counts.discount * tables / SEATINGS + opened * 10 ** parents)
+                           / (STRENGTH + n[c.context]))
+        starts = np.cumsum(c.sizes) - c.sizes
+        by_text = lambda values: np.add.reduceat(values, starts)
+        whole = by_text(by_pair[c.pair_of_token])
         return pa.table({
-            "doc_id": documents["doc_id"], "held_out": documents["held_out"], "n_tokens": pa.array(size, pa.int64()),
-            "n_known": pa.array(seen, pa.int64()), "train_tokens": pa.array(np.full(len(size), train_tokens), pa.int64()),
-            "base_score": pa.array(single, pa.float64()), "score": pa.array(whole, pa.float64()),
-            "perplexity": pa.array(10 ** np.minimum(-whole / np.maximum(size, 1), 300), pa.float64())})
-
-    found = words.select(F.col("chunk").alias("of_chunk"), "place", "word", "class").join(vocabulary.select("word", "n"), "word").drop("word")
-    documents = chunks.where(F.col("kind") == DOCUMENT).select("chunk", "doc_id", "held_out", "codes")
-    return documents.groupBy("chunk").cogroup(found.groupBy("of_chunk")).applyInArrow(
+            "doc_id": pa.array(c.doc_ids, pa.int64()), "held_out": pa.array(c.held_out), "n_tokens": pa.array(c.sizes),
+            "n_known": by_text((n[c.tokens] > 0).astype(np.int64)),
+            "train_tokens": pa.array(np.full(len(whole), counts.tokens), pa.int64()),
+            "base_score": by_text(np.log10(counts.single(n))[c.tokens]), "score": whole,
+            "perplexity": 10 ** np.minimum(-whole / c.sizes, 300)})
+
+    return chunks.groupBy("chunk").cogroup(by_chunk(counted.unionByName(tabled)).groupBy("of_chunk")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double, perplexity double")

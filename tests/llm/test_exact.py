@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import time
@@ -10,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from chartwell.llm import (decontamination, language_model, near_duplicates, packing, quality_rules, sharding,
                            token_counts, toxicity)
@@ -230,3 +232,52 @@ def test_language_model_is_a_distribution():
     classes = np.zeros(4, int)
     one, two, nine, new = 10 ** model.word_given_class(np.array([1, 2, 9, 0]), classes)
     assert abs(5 * (one + two + nine) + new - 1) < 1e-6 and one < two < nine
+
+
+def test_tables_of_a_pair_follow_the_exact_seating_distribution():
+    counts = language_model.Counts(tokens=1000, words=50, discount=0.7)
+    context, word, d = 60, 200, 0.7
+    expected = math.gamma(2) / (d * math.gamma(1 + d)) * context ** d
+    order = (1 + d * expected) * float(counts.single(np.array(word)))
+    for customers in (1, 2, 5, 15):
+        chance = {1: 1.0}  # of each number of tables, one customer after another
+        for seated in range(1, customers):
+            after: dict[int, float] = {}
+            for tables, p in chance.items():
+                opens = order / (seated - d * tables + order)
+                after[tables + 1] = after.get(tables + 1, 0) + p * opens
+                after[tables] = after.get(tables, 0) + p * (1 - opens)
+            chance = after
+        full = lambda n: np.full(40_000, n)
+        sampled = counts.sampled_tables(np.arange(40_000), full(customers), full(context), full(word))
+        assert abs(sampled.mean() / language_model.SEATINGS - sum(t * p for t, p in chance.items())) < 0.02
+
+
+def test_language_model_matches_a_plain_one(spark):
+    # Every pair of neighbours occurs once, so each has one table in every seating.
+    end, classes = language_model.END, language_model.CLASSES
+    training = {i: f"s{i} the m{i} of e{i}" for i in range(60)}
+    held = {100: "s3 THE m9 of", 101: "some new words", 102: "", 103: "the the of e5", 104: None}
+    neighbours = lambda text: list(zip([end, *(words := [*(text or "").lower().encode().split(), end])], words))
+    pairs = Counter(p for text in training.values() for p in neighbours(text))
+    assert set(pairs.values()) == {1}
+    n = Counter(word for _, word in pairs)
+
+    matrix = np.zeros((classes, classes))
+    for context, word in pairs:
+        matrix[language_model.word_class(context), language_model.word_class(word)] += 1
+    cells = Counter((language_model.word_class(w), count) for w, count in n.items())
+    parents = language_model.sample_model(matrix, np.array([[k, c, words, words * c] for (k, c), words in sorted(cells.items())]))
+
+    def probability(context, word):
+        before, own = language_model.word_class(context), language_model.word_class(word)
+        parent = 10 ** (parents.next_class[before, own] + parents.word_given_class(np.array([n[word]]), np.array([own]))[0])
+        return (pairs[context, word] * (1 - 0.95) + (1 + 0.95 * n[context]) * parent) / (1 + n[context])
+
+    docs = spark.createDataFrame([*training.items(), *held.items()], "doc_id long, text string").repartition(6)
+    scored = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert len(scored) == 65
+    for doc_id, text in (training | held).items():
+        found, expected = scored[doc_id], neighbours(text)
+        assert (found["n_tokens"], found["n_known"]) == (len(expected), sum(n[w] > 0 for _, w in expected))
+        assert abs(found["score"] - sum(math.log10(probability(*p)) for p in expected)) < 1e-6
