@@ -42,7 +42,7 @@ _KEY_BITS = 56
 _EXACT_COUNTS = 256  # larger counts share cells that grow by about a twentieth
 _CELLS = 1 << 12
 CHUNK_SCHEMA = "chunk long, doc_ids array<long>, held_out array<boolean>, sizes binary, tokens binary, words binary"
-WORD, PAIR, TABLES, CLASS_PAIR = range(4)  # kinds of keys
+WORD, PAIR, TABLES, CLASS_PAIR, SEATED = range(5)  # kinds of rows
 ASKED = "kind int, bucket int, chunk long, keys binary, amounts binary, place long, n long"
 TOTALS = "kind int, bucket int, chunk long, totals binary, place long, words long, n long"
 
@@ -171,7 +171,7 @@ def _total(asked: pa.Table) -> pa.Table:
 def _replies(rows: pa.Table, kind: int, keys: int) -> np.ndarray:
     """What the buckets returned for a chunk's keys of one kind, in the order of the keys."""
     found = sorted((b, t) for k, b, t in zip(*(rows[c].to_pylist() for c in ("kind", "bucket", "totals"))) if k == kind)
-    amounts = 3 if kind == TABLES else 2
+    amounts = {SEATED: 1, TABLES: 3}.get(kind, 2)
     return np.concatenate([unpack(t).reshape(amounts, -1) for _, t in found], axis=1).reshape(amounts, keys)
 
 
@@ -209,7 +209,10 @@ def count_cell(n: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """Averaged predictions of the shared parents, whose customers are the contexts' tables; all arrays are bounded by the number of classes and count cells."""
+    """Averaged predictions of the shared parents, whose customers are the contexts' tables.
+
+    All arrays are bounded by the number of classes and count cells.
+    """
 
     next_class: np.ndarray  # log10 probability of a class after a class
     tables: np.ndarray  # tables of a word by class and count cell
@@ -341,20 +344,19 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     once, twice = (int(pairs[pairs[:, 1] == n, 2].sum()) for n in (1, 2))
     counts = Counts(int(words[:, 3].sum()), int(words[:, 2].sum()), min(max(once / max(1, once + 2 * twice), 0.1), 0.95))
 
-    def seated(chunk: pa.Table, replies: pa.Table) -> tuple[_Chunk, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def ask_tables(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         c = _Chunk(chunk.to_pylist()[0])
         (_, n), (answers, together) = _replies(replies, WORD, len(c.words)), _replies(replies, PAIR, len(c.pairs))
-        return c, n, answers, together, counts.sampled_tables(c.pairs, together, n[c.context], n[c.word])
-
-    def ask_tables(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        c, _, answers, _, tables = seated(chunk, replies)
+        tables = counts.sampled_tables(c.pairs, together, n[c.context], n[c.word])
+        kept = pa.table({"kind": [SEATED], "bucket": [0], "chunk": [c.id], "keys": [None], "amounts": [pack(tables)],
+                         "place": [None], "n": [None]}, schema=_ASKED_ARROW)
         tables = tables * answers  # each pair counts in one chunk only
         amounts = [np.bincount(side, tables, len(c.words)).astype(np.int64) for side in (c.context, c.word)]
         asked = pa.table(_ask(TABLES, c.id, c.words, amounts, buckets), schema=_ASKED_ARROW)
         by_class = np.bincount(c.classes[c.context] * CLASSES + c.classes[c.word], tables).astype(np.int64)
         seen = np.flatnonzero(by_class)
         blank = {f.name: pa.nulls(len(seen), f.type) for f in _ASKED_ARROW}
-        return pa.concat_tables([asked, pa.table(blank | {
+        return pa.concat_tables([kept, asked, pa.table(blank | {
             "kind": pa.array(np.full(len(seen), CLASS_PAIR), pa.int32()), "place": pa.array(seen, pa.int64()),
             "n": pa.array(by_class[seen], pa.int64())}, schema=_ASKED_ARROW)])
 
@@ -371,7 +373,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         sample_model(class_pairs.reshape(CLASSES, CLASSES), cells(tabled, TABLES), strength=STRENGTH))
 
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        c, n, _, together, tables = seated(chunk, replies)
+        c = _Chunk(chunk.to_pylist()[0])
+        (_, n), (_, together) = _replies(replies, WORD, len(c.words)), _replies(replies, PAIR, len(c.pairs))
+        (tables,) = _replies(replies, SEATED, len(c.pairs))
         _, in_context, as_word = _replies(replies, TABLES, len(c.words))
         parents = model.value.next_class[c.classes[c.context], c.classes[c.word]] + model.value.word_given_class(
             mean_tables(as_word), c.classes)[c.word]
@@ -388,6 +392,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             "base_score": by_text(np.log10(counts.single(n))[c.tokens]), "score": whole,
             "perplexity": 10 ** np.minimum(-whole / c.sizes, 300)})
 
-    return chunks.groupBy("chunk").cogroup(by_chunk(counted.unionByName(tabled)).groupBy("of_chunk")).applyInArrow(
+    seated = asked.where(F.col("kind") == SEATED).withColumnRenamed("amounts", "totals")
+    replies = by_chunk(counted).unionByName(by_chunk(tabled)).unionByName(by_chunk(seated))
+    return chunks.groupBy("chunk").cogroup(replies.groupBy("of_chunk")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                "score double, perplexity double")
