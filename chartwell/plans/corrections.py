@@ -25,7 +25,7 @@ from chartwell.schemas import (
     RAW_BESTSELLERS,
 )
 from chartwell.sources.csv_files import csv_records
-from chartwell.sources.tables import read_written, write_table
+from chartwell.sources.tables import read_written, write_split, write_table
 
 
 def latest_versions(files: DataFrame, source: str) -> DataFrame:
@@ -57,7 +57,7 @@ def load_seeds(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
                               "reason", F.when(~accepted, F.col("record")).alias("record"),
                               F.when(accepted, "accepted").otherwise("rejected").alias("outcome"))
         path = f"{root}/{name}"
-        rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+        write_split(rows, path, "outcome")
         return read_written(spark, path, rows.schema)
 
     return (load("books", BOOK_SOURCE, BOOK_HEADER, RAW_BESTSELLERS),

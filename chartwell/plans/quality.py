@@ -24,6 +24,7 @@ from chartwell.schemas import (
     LOOKUP_SOURCE,
     RAW_BESTSELLERS,
 )
+from chartwell.sources.tables import write_split
 
 REJECT_REASONS = ["header", "user_rating", "reviews", "price", "year"]
 
@@ -57,11 +58,11 @@ def reject_reason(header_ok: F.Column, signed_year: bool = False) -> F.Column:
 def flag_book_lines(entries: DataFrame, files: DataFrame, signed_year: bool = False) -> DataFrame:
     """Book lines with ``reason``: the first failed rule, null when the line conforms.
 
-    The per-file header verdict is joined by file name; it has one row per
-    file, so the optimizer broadcasts it whenever its measured size allows.
+    The per-file header verdict is joined by file name. It has one short row per
+    file, so it is broadcast and the lines themselves are never shuffled.
     """
     headers = file_header_ok(files, BOOK_SOURCE, BOOK_HEADER)
-    return (entries.join(headers, "source_file", "left")
+    return (entries.join(F.broadcast(headers), "source_file", "left")
             .withColumn("reason", reject_reason(F.col("header_ok"), signed_year))
             .drop("header_ok"))
 
@@ -89,7 +90,7 @@ def write_strict_load(flagged: DataFrame, path: str) -> None:
     """
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias(LOAD_OUTCOME)
     stored = flagged.select("source_file", "line_no", "load_id", "reason", *BOOK_TEXT_FIELDS, outcome)
-    (stored.write.mode("errorifexists").partitionBy(LOAD_OUTCOME).parquet(path))
+    write_split(stored, path, LOAD_OUTCOME)
 
 
 def read_strict_load(spark, path: str) -> tuple[DataFrame, DataFrame]:

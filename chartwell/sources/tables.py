@@ -49,6 +49,21 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), clus
     return n
 
 
+def write_split(df: DataFrame, path: str, column: str, most: int = 2) -> None:
+    """Write ``df`` to the new folder ``path``, partitioned by a ``column`` of at most ``most`` values.
+
+    Each task keeps a file open per value. By default Spark would first sort all
+    rows of the task by ``column``, which spills once they outgrow its memory.
+    """
+    conf, writers = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(writers)
+    conf.set(writers, most)
+    try:
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    finally:
+        conf.set(writers, before)
+
+
 def read_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a written table back; with a schema, an empty partitioned write reads as empty."""
     reader = spark.read

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartwell.plans import incremental, refresh, staging, warehouse
+from chartwell.plans import incremental, quality, refresh, staging, warehouse
 from chartwell.schemas import BOOK_SOURCE
 from chartwell.sources import raw_zone
 from chartwell.sources.csv_files import load_books_csv, load_lookup_csv, read_csv_columns, read_csv_text
-from chartwell.sources.tables import read_batches, write_table
+from chartwell.sources.tables import read_batches, write_split, write_table
 from chartwell.streaming import jobs as streaming
 from tests import golden
 
@@ -136,6 +136,32 @@ def test_files_cover_ranges_of_authors(spark, scratch):
     assert sum(f.low <= "hot" <= f.high for f in files) > 2 and max(f.n for f in files) < 10_000
 
 
+def test_split_write_does_not_sort(spark, scratch):
+    df = spark.range(100).selectExpr("id", "if(id % 3 = 0, 'a', 'b') AS side")
+    write_split(df, f"{scratch}/t", "side")
+    assert spark.read.parquet(f"{scratch}/t").groupBy("side").count().orderBy("side").collect() == [("a", 34), ("b", 66)]
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    written = [p for p in plans if f"{scratch}/t" in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert written and not any("Sort" in p for p in written)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_header_verdicts_reach_the_lines_without_a_shuffle(spark, tables_dir):
+    from chartwell.sources import landed
+
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, -1)  # as if the file list were larger than Spark broadcasts by itself
+    try:
+        flagged = quality.flag_book_lines(landed.chart_entries(spark, tables_dir), landed.landed_files(spark, tables_dir))
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_raw_landing_replaces_only_the_relanded_batch(spark, scratch):
     first = golden.entries(spark, golden.BOOKS[:6], load_id="2025-01-01")
     second = golden.entries(spark, golden.BOOKS[6:], load_id="2025-01-02")
