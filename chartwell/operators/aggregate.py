@@ -17,6 +17,16 @@ def dedupe_last_wins(df: DataFrame, key: str, value: str, order: Sequence[str])
     return df.groupBy(key).agg(F.max_by(F.col(value), F.struct(*order)).alias(value))
 
 
+def without_known(groups: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows of the aggregated ``groups`` whose ``key`` is not in ``known``; a null key is never known.
+
+    An anti join would do, but Spark may move it before the aggregation, where it
+    shuffles and sorts every single input row instead of one row per group.
+    """
+    marked = known.select(key).distinct().withColumn("__known", F.lit(True))
+    return groups.join(marked, key, "left").where(F.col("__known").isNull()).drop("__known")
+
+
 def attach_total(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Add the grand total of ``measure`` to every row.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwell.functions import trim_text
-from chartwell.operators.aggregate import dedupe_last_wins
+from chartwell.operators.aggregate import dedupe_last_wins, without_known
 from chartwell.operators.ranking import number_rows
 from chartwell.schemas import UNKNOWN
 
@@ -42,8 +42,7 @@ def lookup_dedupe_last_wins(origins: DataFrame) -> DataFrame:
 
 def missing_authors(entries: DataFrame, origins: DataFrame) -> DataFrame:
     """Charting authors without a lookup line, numbered in code-point order."""
-    missing = book_authors(entries).join(
-        lookup_rows(origins).select("author"), "author", "left_anti")
+    missing = without_known(book_authors(entries), lookup_rows(origins), "author")
     return number_rows(missing, [F.asc("author")]).select("position", "author")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwell.functions import percent, percent_hundredths, trim_text, variant_key
+from chartwell.operators.aggregate import without_known
 from chartwell.operators.ranking import rank_in_group, top_per_group
 from chartwell.plans.warehouse import author_rows_with_nationality, genre_year_counts
 
@@ -244,7 +245,7 @@ def nationality_suggestions(entries: DataFrame, origins: DataFrame) -> DataFrame
         F.sort_array(F.collect_set("nationality")).alias("nationalities"))
     authors = (entries.select(trim_text("author").alias("author")).where("author != ''")
                .groupBy("author").agg(F.count("*").alias("appearances")))
-    return (authors.join(curated, "author", "left_anti").withColumn("spelling", variant_key("author"))
+    return (without_known(authors, curated, "author").withColumn("spelling", variant_key("author"))
             .join(alike, "spelling").select("author", "appearances", "nationalities"))
 
 

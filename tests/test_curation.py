@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chartwell.jobs import maintenance, reports
-from chartwell.plans import insights, staging
+from chartwell.plans import audit, insights, staging
 
 
 def entries(spark, *rows):
@@ -40,6 +40,18 @@ def test_nationality_suggestions(spark):
     assert values(insights.nationality_suggestions(df, origins)) == [("A. B. Cee", 2, ["Irish", "Welsh"])]
 
 
+def test_book_lines_are_counted_before_any_join(spark, tmp_path):
+    entries(spark, *[(a, "2019", "F", "1", "b") for a in ("A.B", "AB", "C")]).write.parquet(f"{tmp_path}/lines")
+    spark.createDataFrame([("f", 2, "1", "AB", "Irish")], "source_file string, line_no long, load_id string, "
+                          "author string, nationality string").write.parquet(f"{tmp_path}/lookup")
+    lines, lookup = spark.read.parquet(f"{tmp_path}/lines"), spark.read.parquet(f"{tmp_path}/lookup")
+    for found in (insights.nationality_suggestions(lines, lookup), audit.missing_authors(lines, lookup)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "LeftAnti" not in plan
+    assert values(insights.nationality_suggestions(lines, lookup)) == [("A.B", 1, ["Irish"])]
+    assert values(audit.missing_authors(lines, lookup).select("author")) == [("A.B",), ("C",)]
+
+
 def test_fact_totals_match_the_staged_rows(spark, tables_dir):
     rows = {r["table_name"]: r for r in maintenance.refresh_output_check(spark, tables_dir).collect()}
     assert len(rows) == 4 and all(r["present"] and r["passed"] for r in rows.values())
