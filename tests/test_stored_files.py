@@ -100,6 +100,15 @@ def test_comparison_with_landed_lines(spark):
         ("b2.v1", 1, 0, 0, 1, 0, 1), ("n1.v1", 2, 1, 1, 0, 0, 2)]
 
 
+def test_lines_are_compared_by_short_digests(spark):
+    book = lambda n, name, author: ("b1", n, "d", None, name, author, "4.5", "1", "5", "2019", "F")
+    # Texts that only differ in where a field ends, and in null, empty and '-'; all made up for the test.
+    texts = [("T" * 5000, "A"), ("TA", "B"), ("T", "AB"), (None, "A"), ("", "A"), ("-", "A"), ("A", None), ("1:A", None)]
+    df = spark.createDataFrame([book(n, *t) for n, t in enumerate(texts)], ENTRIES)
+    lines = [bytes(r.line) for r in stored_files.landed_lines(df, spark.createDataFrame([], ORIGINS)).collect()]
+    assert {len(x) for x in lines} == {16} and len(set(lines)) == len(texts)
+
+
 def test_year_partitions_grow_by_batch(spark, tmp_path):
     book = lambda load, year, name="T": ("f", 2, load, None, name, "A", "4", "1", "5", year, "F")
     early = [book("d1", "2019"), book("d1", "2019"), book("d1", None), book("d1", "2020", None)]
