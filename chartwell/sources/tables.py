load_books_typed: stop sorting and spilling while splitting the load

Symptom: With large input splits, the strict load spilled to disk while writing accepted and rejected lines.
Evidence: Spark sorts the rest of a task's rows once as many files are open as its limit allows. The limit was two, so the first rejected line started the sort. On 46 million lines (8 cores, 3 GB heap, default split size) that spilled 10788 MB of memory, 4345 MB on disk.
Fix: Allow one file more than there are outcomes, so the sort never starts. csv_seed_load and fact_restatement write their loads the same way.
Effect: at 1 GB of input CPU 649 -> 710 s, shuffle 0.00 -> 0.00 GB, spill 3.72 -> 0.00 GB, read 2.01 -> 1.98 GB, longest task 41 -> 52 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3065 -> 3272 s, shuffle 0.00 -> 0.00 GB, spill 22.30 -> 0.00 GB, read 12.10 -> 11.96 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 714 -> 621 s, shuffle 0.00 -> 0.00 GB, spill 3.59 -> 0.00 GB, read 1.84 -> 1.83 GB, longest task 45 -> 34 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -53,11 +53,13 @@ def write_split(df: DataFrame, path: str, column: str, most: int = 2) -> None:
     """Write ``df`` to the new folder ``path``, partitioned by a ``column`` of at most ``most`` values.
 
     Each task keeps a file open per value. By default Spark would first sort all
-    rows of the task by ``column``, which spills once they outgrow its memory.
+    rows of the task by ``column``, which spills once they outgrow its memory. It
+    also sorts a task's remaining rows as soon as the set number of files is open,
+    so that number is one more than the values need.
     """
     conf, writers = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
     before = conf.get(writers)
-    conf.set(writers, most)
+    conf.set(writers, most + 1)
     try:
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
     finally:

@@ -148,6 +148,22 @@ def test_split_write_does_not_sort(spark, scratch):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_split_write_holds_no_rows_back(spark, scratch):
+    """A task that sorts would spill here after every ten rows."""
+    context, limit = spark.sparkContext, "spark.shuffle.spill.numElementsForceSpillThreshold"
+    conf, tracker, store = context._jsc.sc().conf(), context.statusTracker(), context._jsc.sc().statusStore()
+    conf.set(limit, "10")
+    context.setJobGroup(scratch, "split write")
+    try:
+        write_split(spark.range(0, 100, 1, 1).selectExpr("id", "if(id % 3 = 0, 'a', 'b') AS side"), f"{scratch}/t", "side")
+    finally:
+        conf.remove(limit)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = [s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and [store.lastStageAttempt(s).memoryBytesSpilled() for s in stages] == [0] * len(stages)
+
+
 def test_header_verdicts_reach_the_lines_without_a_shuffle(spark, tables_dir):
     from chartwell.sources import landed
 
